@@ -18,9 +18,12 @@ def micros_to_timestamp(micros: Column | str) -> Column:
 
 
 def millis_to_timestamp(millis: Column) -> Column:
-    """Epoch milliseconds (integer or fractional) as a timestamp, NULL when out of range."""
-    micros = F.round(millis.cast("double") * 1000).cast("long")
-    return micros_to_timestamp(micros)
+    """Epoch milliseconds as a timestamp; fractional milliseconds round to the nearest.
+
+    NULL when out of range.
+    """
+    whole = F.round(millis.cast("double")).cast("long")
+    return micros_to_timestamp(F.when(whole.between(-(2**53), 2**53), whole * 1000))
 
 
 def session_uid(user: Column | str, session: Column | str) -> Column:

@@ -218,3 +218,79 @@ def daily_error_anomalies(errors: DataFrame, days: int = 7, sigmas: float = 3.0)
         "anomaly",
         F.coalesce(F.col("errors") > F.col("baseline_mean") + sigmas * F.col("baseline_std"), F.lit(False)),
     )
+
+
+def _errors_sql() -> dict[str, str]:
+    from tagtrail.functions.duck import dpath, dstring, dtext, dts
+
+    ts = dts("event_timestamp")
+    errors = f"""
+SELECT {ts} AS event_timestamp, date_trunc('day', {ts}) AS event_date,
+  device.web_info.browser AS device_browser, device.web_info.browser_version AS device_browser_version,
+  device.category AS device_category, device.mobile_marketing_name AS device_mobile_marketing_name,
+  device.mobile_brand_name AS device_mobile_brand_name, device.mobile_model_name AS device_mobile_model_name,
+  device.operating_system AS device_operating_system,
+  device.operating_system_version AS device_operating_system_version,
+  {dstring('page_location')} AS page_location, {dtext('page_type')} AS page_type,
+  {dstring('error_message')} AS error_message, {dstring('error_type')} AS error_type,
+  {dstring('error_filename')} AS error_filename, {dstring('error_lineno')} AS error_lineno,
+  {dstring('error_colno')} AS error_colno, {dstring('error_object_type')} AS error_object_type
+FROM export_events WHERE event_name = 'exception'"""
+    views = f"""
+SELECT {ts} AS event_timestamp, date_trunc('day', {ts}) AS event_date,
+  {dstring('source')} AS source, {dstring('medium')} AS medium, {dstring('campaign')} AS campaign,
+  {dstring('page_location')} AS page_location, {dtext('page_type')} AS page_type,
+  {dstring('page_referrer')} AS page_referrer
+FROM export_events WHERE event_name = 'page_view'"""
+    return {
+        "website_errors": errors,
+        "missing_pages": views,
+        "error_trend_by_day": f"""
+WITH e AS ({errors})
+SELECT CAST(event_timestamp AS DATE) AS day, error_type, count(*) AS errors,
+  count(DISTINCT page_location) AS pages
+FROM e GROUP BY 1, 2""",
+        "top_error_messages": f"""
+WITH e AS ({errors}),
+c AS (SELECT CAST(event_timestamp AS DATE) AS day, error_message, count(*) AS occurrences,
+  count(DISTINCT page_location) AS pages FROM e WHERE error_message IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY occurrences DESC, error_message) AS INTEGER) AS rank FROM c)
+SELECT day, rank, error_message, occurrences, pages FROM r WHERE rank <= 10""",
+        "error_issue_list": f"""
+WITH e AS ({errors})
+SELECT error_type, error_message, count(*) AS occurrences, min(event_timestamp) AS first_seen,
+  max(event_timestamp) AS last_seen, count(DISTINCT page_location) AS pages,
+  count(DISTINCT device_browser) AS browsers
+FROM e GROUP BY 1, 2""",
+        "page_error_rates": f"""
+WITH v AS (SELECT {dpath('page_location')} AS page_path, count(*) AS page_views FROM ({views})
+           WHERE page_location IS NOT NULL GROUP BY 1),
+e AS (SELECT {dpath('page_location')} AS page_path, count(*) AS errors FROM ({errors})
+      WHERE page_location IS NOT NULL GROUP BY 1)
+SELECT coalesce(v.page_path, e.page_path) AS page_path, coalesce(page_views, 0) AS page_views,
+  coalesce(errors, 0) AS errors,
+  CASE WHEN coalesce(page_views, 0) > 0 THEN 1000.0 * coalesce(errors, 0) / page_views END AS errors_per_1000_views
+FROM v FULL OUTER JOIN e ON v.page_path = e.page_path""",
+        "not_found_pages": f"""
+SELECT page_location, page_referrer, count(*) AS views, min(event_timestamp) AS first_seen,
+  max(event_timestamp) AS last_seen
+FROM ({views}) WHERE page_type = '404' GROUP BY 1, 2""",
+        "error_browser_matrix": f"""
+WITH c AS (SELECT device_browser, device_browser_version, error_type, count(*) AS errors
+           FROM ({errors}) GROUP BY 1, 2, 3)
+SELECT *, errors / sum(errors) OVER (PARTITION BY device_browser, device_browser_version) AS share FROM c""",
+        "daily_error_anomalies": f"""
+WITH d AS (SELECT CAST(event_timestamp AS DATE) AS day, count(*) AS errors FROM ({errors}) GROUP BY 1),
+cal AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM d),
+s AS (SELECT cal.day, CAST(coalesce(d.errors, 0) AS BIGINT) AS errors FROM cal LEFT JOIN d USING (day)),
+w AS (SELECT day, errors,
+  count(errors) OVER win AS n, avg(errors) OVER win AS m, stddev_pop(errors) OVER win AS sd
+  FROM s WINDOW win AS (ORDER BY day RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING))
+SELECT day, errors, CASE WHEN n >= 7 THEN m END AS baseline_mean, CASE WHEN n >= 7 THEN sd END AS baseline_std,
+  coalesce(errors > CASE WHEN n >= 7 THEN m END + 3 * CASE WHEN n >= 7 THEN sd END, false) AS anomaly
+FROM w""",
+    }
+
+
+# What each error job returns, restated in DuckDB SQL.
+SQL = _errors_sql()

@@ -460,3 +460,167 @@ def poor_vitals_debug_targets(events: DataFrame, top_n: int = 10) -> DataFrame:
         .where(F.col("rank") <= top_n)
         .select("metric_name", "rank", "debug_target", "poor_instances")
     )
+
+
+def _vitals_sql() -> dict[str, str]:
+    from tagtrail.functions.duck import dflag, dint, dnumber, dpath, dstring, dtext, dts, ddouble
+
+    metrics = ", ".join(f"'{m}'" for m in METRICS)
+    every = ", ".join(f"'{m}'" for m in METRICS + LABEL_EVENTS)
+
+    def ms_ts(c: str) -> str:
+        return f"make_timestamp(CAST(round({c}) AS BIGINT) * 1000)"
+
+    def summary(per_user: bool) -> str:
+        key = "user_pseudo_id, ga_session_id" if per_user else "ga_session_id"
+        pick = [
+            "country", "call_ms", "call_sequence", "page_ms", "device_category", "device_os",
+            "traffic_medium", "traffic_name", "traffic_source", "page_location", "debug_target",
+            "debug_target2", *([] if per_user else ["user_pseudo_id"]), "metric_rating", "page_type",
+            "continent", "region", "device_browser", "effective_connection_type", "save_data",
+            "width", "height",
+        ]
+        user_filter = "AND user_pseudo_id IS NOT NULL" if per_user else ""
+        return f"""
+WITH r AS (
+  SELECT {dint('ga_session_id')} AS ga_session_id, {dstring('metric_id')} AS metric_id, event_name,
+    user_pseudo_id, event_timestamp, event_date, {dnumber('metric_value')} AS v,
+    {dflag('session_engaged')} AS engaged, ecommerce.purchase_revenue AS pr,
+    {dint('call_timestamp')} AS call_ms, {dint('call_sequence')} AS call_sequence,
+    {dnumber('page_timestamp')} AS page_ms, device.category AS device_category,
+    device.operating_system AS device_os, device.web_info.browser AS device_browser,
+    traffic_source.medium AS traffic_medium, traffic_source.name AS traffic_name,
+    traffic_source.source AS traffic_source, geo.country AS country, geo.continent AS continent,
+    geo.region AS region, {dstring('page_location')} AS page_location,
+    {dstring('debug_target')} AS debug_target, {dstring('debug_target2')} AS debug_target2,
+    {dstring('metric_rating')} AS metric_rating, {dtext('page_type')} AS page_type,
+    {dstring('effective_connection_type')} AS effective_connection_type,
+    {dstring('save_data')} AS save_data, {dint('width')} AS width, {dint('height')} AS height
+  FROM export_events WHERE event_name IN ({every}) {user_filter}
+), r2 AS (SELECT * FROM r WHERE ga_session_id IS NOT NULL),
+i AS (
+  SELECT {key}, metric_id,
+    max(CASE WHEN event_name IN ('first_visit', 'purchase') THEN 1 ELSE 0 END) AS has_label,
+    min(CASE WHEN event_name NOT IN ('first_visit', 'purchase') THEN event_name END) AS metric_name,
+    max(v) AS metric_value, max(event_timestamp) AS max_ts, max(event_date) AS max_date,
+    sum(pr) AS session_revenue, {', '.join(f'max({c}) AS {c}' for c in pick)}
+  FROM r2 GROUP BY {key}, metric_id
+), l AS (
+  SELECT {key}, max(CASE WHEN event_name = 'first_visit' THEN 1 ELSE 0 END) AS fv, max(engaged) AS eng
+  FROM r2 GROUP BY {key}
+)
+SELECT current_timestamp AS last_updated, ga_session_id,
+  CASE WHEN fv = 1 THEN 'New user' ELSE 'Returning user' END AS user_type,
+  CASE WHEN eng > 0 THEN 'Engaged' ELSE 'Not engaged' END AS session_engagement,
+  country, make_timestamp(call_ms * 1000) AS call_timestamp, call_sequence,
+  {ms_ts('page_ms')} AS page_timestamp, device_category, device_os, traffic_medium, traffic_name,
+  traffic_source, {dpath('page_location')} AS page_path,
+  debug_target || coalesce(debug_target2, '') AS debug_target,
+  {dts('max_ts')} AS event_timestamp, CAST(strptime(max_date, '%Y%m%d') AS DATE) AS event_date,
+  metric_id, metric_value, user_pseudo_id, session_revenue, metric_rating, page_location, page_type,
+  continent, region, device_browser, effective_connection_type, save_data, width, height, metric_name,
+  CASE WHEN metric_rating = 'good' THEN 'Good'
+       WHEN metric_rating IN ('ni', 'needs-improvement') THEN 'Needs Improvement'
+       WHEN metric_rating = 'poor' THEN 'Poor' ELSE metric_rating END AS metric_status
+FROM i JOIN l USING ({key})
+WHERE has_label = 0 AND metric_name IS NOT NULL"""
+
+    def histogram(value: str) -> str:
+        return f"""
+WITH v AS (SELECT {value} AS v FROM export_events WHERE event_name = 'TTFB'),
+b AS (SELECT CAST(CAST(CASE WHEN v < 0 THEN ceil(v / 100.0) ELSE floor(v / 100.0) END AS BIGINT) AS DOUBLE) AS b
+      FROM v WHERE v IS NOT NULL)
+SELECT b * 100 AS TTFB_from_ms, (b + 1) * 100 AS TTFB_to_ms, count(*) AS page_views
+FROM b GROUP BY b ORDER BY 1"""
+
+    def instances(with_user: bool) -> str:
+        user = "user_pseudo_id, " if with_user else ""
+        user_filter = "AND user_pseudo_id IS NOT NULL" if with_user else ""
+        return f"""
+r AS (
+  SELECT user_pseudo_id, event_name AS metric_name, {dint('ga_session_id')} AS ga_session_id,
+    {dstring('metric_id')} AS metric_id, event_timestamp, {dnumber('metric_value')} AS v,
+    {dstring('page_location')} AS page_location,
+    CASE WHEN lower(trim({dstring('metric_rating')})) = 'good' THEN 'good'
+         WHEN lower(trim({dstring('metric_rating')})) IN ('ni', 'needs-improvement') THEN 'needs_improvement'
+         WHEN lower(trim({dstring('metric_rating')})) = 'poor' THEN 'poor' ELSE 'other' END AS rating,
+    {dstring('effective_connection_type')} AS ect, {dstring('save_data')} AS save_data,
+    device.category AS device_category, device.web_info.browser AS browser,
+    {dstring('debug_target')} || coalesce({dstring('debug_target2')}, '') AS target
+  FROM export_events WHERE event_name IN ({metrics}) {user_filter}
+), r2 AS (SELECT * FROM r WHERE ga_session_id IS NOT NULL AND metric_id IS NOT NULL),
+a AS (
+  SELECT {user}metric_name, ga_session_id, metric_id, max(v) AS value, max(event_timestamp) AS max_ts,
+    min(page_location) AS page_location,
+    (min(struct_pack(nv := -v, rk := CASE rating WHEN 'poor' THEN 0 WHEN 'needs_improvement' THEN 1
+                                         WHEN 'good' THEN 2 ELSE 3 END, r := rating))
+       FILTER (WHERE v IS NOT NULL)).r AS rating,
+    min(struct_pack(nv := -v, a := struct_pack(n := ect IS NULL, x := ect),
+                    b := struct_pack(n := save_data IS NULL, x := save_data))) FILTER (WHERE v IS NOT NULL) AS conn,
+    min(struct_pack(nv := -v, a := struct_pack(n := device_category IS NULL, x := device_category),
+                    b := struct_pack(n := browser IS NULL, x := browser))) FILTER (WHERE v IS NOT NULL) AS dev,
+    min(struct_pack(nv := -v, a := struct_pack(n := target IS NULL, x := target))) FILTER (WHERE v IS NOT NULL) AS tgt
+  FROM r2 GROUP BY ALL
+), inst AS (
+  SELECT {user}metric_name, ga_session_id, metric_id, value, max_ts, {dpath('page_location')} AS page_path,
+    rating, conn.a.x AS effective_connection_type, conn.b.x AS save_data, dev.a.x AS device_category,
+    dev.b.x AS browser, tgt.a.x AS debug_target
+  FROM a WHERE value IS NOT NULL
+)"""
+
+    p75 = "list_sort(list(value))[CAST(ceil(0.75 * count(*)) AS BIGINT)]"
+    return {
+        "web_vitals_summary": summary(False),
+        "ttfb_distribution": histogram(ddouble("metric_value")),
+        "ttfb_distribution_coerced": histogram(dnumber("metric_value")),
+        "ttfb_null_report": f"""
+SELECT device.browser AS browser, device.category AS category,
+  device.operating_system_version AS operating_system_version, count(*) AS page_views
+FROM export_events WHERE event_name = 'TTFB' AND {ddouble('metric_value')} IS NULL
+GROUP BY 1, 2, 3 ORDER BY page_views DESC""",
+        "web_vitals_summary_per_user": f"""
+SELECT {', '.join(PER_USER_COLUMNS)} FROM ({summary(True)})""",
+        "vitals_p75_by_page": f"""
+WITH {instances(False)}
+SELECT page_path, metric_name, count(*) AS instances, {p75} AS p75 FROM inst GROUP BY 1, 2""",
+        "vitals_rating_share_by_day": f"""
+WITH {instances(False)}
+SELECT CAST({dts('max_ts')} AS DATE) AS day, metric_name, count(*) AS instances,
+  count_if(rating = 'good') AS good, count_if(rating = 'needs_improvement') AS needs_improvement,
+  count_if(rating = 'poor') AS poor, count_if(rating = 'other') AS other
+FROM inst GROUP BY 1, 2""",
+        "cwv_assessment_by_page": f"""
+WITH {instances(False)},
+p AS (SELECT page_path,
+  count_if(metric_name = 'LCP') AS lcp_instances, count_if(metric_name = 'LCP' AND rating = 'good') AS lg,
+  count_if(metric_name = 'INP') AS inp_instances, count_if(metric_name = 'INP' AND rating = 'good') AS ig,
+  count_if(metric_name = 'CLS') AS cls_instances, count_if(metric_name = 'CLS' AND rating = 'good') AS cg
+  FROM inst WHERE metric_name IN ('LCP', 'INP', 'CLS') GROUP BY 1)
+SELECT page_path,
+  lcp_instances, CASE WHEN lcp_instances > 0 THEN lg / lcp_instances END AS lcp_good_share,
+  inp_instances, CASE WHEN inp_instances > 0 THEN ig / inp_instances END AS inp_good_share,
+  cls_instances, CASE WHEN cls_instances > 0 THEN cg / cls_instances END AS cls_good_share,
+  (lcp_instances = 0 OR lg / lcp_instances >= 0.75) AND (inp_instances = 0 OR ig / inp_instances >= 0.75)
+    AND (cls_instances = 0 OR cg / cls_instances >= 0.75) AS passes
+FROM p""",
+        "vitals_by_connection": f"""
+WITH {instances(False)}
+SELECT effective_connection_type, save_data, metric_name, count(*) AS instances, {p75} AS p75,
+  avg(value) AS mean_value
+FROM inst GROUP BY 1, 2, 3""",
+        "vitals_by_device": f"""
+WITH {instances(False)}
+SELECT device_category, browser, metric_name, count(*) AS instances, {p75} AS p75
+FROM inst GROUP BY 1, 2, 3""",
+        "poor_vitals_debug_targets": f"""
+WITH {instances(False)},
+c AS (SELECT metric_name, debug_target, count(*) AS poor_instances FROM inst
+      WHERE metric_name IN ('LCP', 'CLS', 'INP') AND rating = 'poor' GROUP BY 1, 2),
+k AS (SELECT *, CAST(row_number() OVER (PARTITION BY metric_name
+        ORDER BY poor_instances DESC, debug_target ASC NULLS LAST) AS INTEGER) AS rank FROM c)
+SELECT metric_name, rank, debug_target, poor_instances FROM k WHERE rank <= 10""",
+    }
+
+
+# What each vitals job returns, restated in DuckDB SQL.
+SQL = _vitals_sql()

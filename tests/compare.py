@@ -31,12 +31,14 @@ def duck(root: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
+        return None
+    if not isinstance(v, (list, tuple, dict)) and not hasattr(v, "__len__") and pd.isna(v):
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -56,7 +58,25 @@ def rows(df: pd.DataFrame, ignore=()) -> list[tuple]:
     out = []
     for rec in df[cols].itertuples(index=False, name=None):
         out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple((x is None, _key(x)) for x in r))
+
+
+def _key(x):
+    if isinstance(x, float):
+        return f"{x:.5g}"
+    return str(x)
+
+
+def _close(x, y) -> bool:
+    if len(x) != len(y):
+        return False
+    for a, b in zip(x, y):
+        if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+            if not math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif a != b:
+            return False
+    return True
 
 
 def assert_same(spark_df, root: str, sql: str, ignore=("last_updated",)):
@@ -66,4 +86,4 @@ def assert_same(spark_df, root: str, sql: str, ignore=("last_updated",)):
     a, b = rows(left, ignore), rows(right, ignore)
     assert len(a) == len(b), (len(a), len(b))
     for x, y in zip(a, b):
-        assert x == y, (x, y)
+        assert _close(x, y), (x, y)
