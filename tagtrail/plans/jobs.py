@@ -138,3 +138,67 @@ def error_browser_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_error_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return err.daily_error_anomalies(err.website_errors(export(spark, root)))
+
+
+# ---------------------------------------------------------------- telemetry
+
+
+def normalize_vitals(spark: SparkSession, root: str) -> DataFrame:
+    from tagtrail.operators.telemetry import normalize_vitals as run
+
+    return run(read_table(spark, root, "vital_beacons"))
+
+
+def round_vitals(spark: SparkSession, root: str) -> DataFrame:
+    from tagtrail.operators.telemetry import round_vitals as run
+
+    return run(read_table(spark, root, "vital_beacons"))
+
+
+def client_context(spark: SparkSession, root: str) -> DataFrame:
+    from tagtrail.operators.telemetry import client_context as run
+
+    return run(read_table(spark, root, "client_beacons"))
+
+
+def resource_errors(spark: SparkSession, root: str) -> DataFrame:
+    from tagtrail.operators.telemetry import resource_errors as run
+
+    return run(read_table(spark, root, "raw_errors"))
+
+
+def script_errors(spark: SparkSession, root: str) -> DataFrame:
+    from tagtrail.operators.telemetry import script_errors as run
+
+    return run(read_table(spark, root, "raw_errors"))
+
+
+def console_errors(spark: SparkSession, root: str) -> DataFrame:
+    from tagtrail.operators.telemetry import console_errors as run
+
+    return run(read_table(spark, root, "console_calls"))
+
+
+def network_errors(spark: SparkSession, root: str) -> DataFrame:
+    from tagtrail.operators.telemetry import network_errors as run
+
+    return run(read_table(spark, root, "net_requests"))
+
+
+def client_error_events(spark: SparkSession, root: str) -> DataFrame:
+    from tagtrail.operators.telemetry import client_error_events as run
+
+    ensure_utc(spark)
+    return run(
+        read_table(spark, root, "raw_errors"),
+        read_table(spark, root, "console_calls"),
+        read_table(spark, root, "net_requests"),
+    )
+
+
+def telemetry_to_export(spark: SparkSession, root: str) -> DataFrame:
+    from tagtrail.operators.telemetry import telemetry_to_export as run
+
+    ensure_utc(spark)
+    return run(*(read_table(spark, root, t) for t in
+                 ("vital_beacons", "client_beacons", "raw_errors", "console_calls", "net_requests")))

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 
 def statements() -> dict[str, str]:
-    from tagtrail.operators import errors, sessions, vitals
+    from tagtrail.operators import errors, sessions, telemetry, vitals
 
     out: dict[str, str] = {"user_sessions": sessions.USER_SESSIONS_SQL}
-    for module in (errors, vitals):
+    for module in (errors, vitals, telemetry):
         out.update(getattr(module, "SQL", {}))
     return out
 
