@@ -202,3 +202,126 @@ def telemetry_to_export(spark: SparkSession, root: str) -> DataFrame:
     ensure_utc(spark)
     return run(*(read_table(spark, root, t) for t in
                  ("vital_beacons", "client_beacons", "raw_errors", "console_calls", "net_requests")))
+
+
+# ---------------------------------------------------------------- pages
+
+
+def jsonld_errors(spark: SparkSession, root: str) -> DataFrame:
+    from tagtrail.operators.jsonld import jsonld_errors as run
+
+    return run(read_table(spark, root, "stored_pages"))
+
+
+def jsonld_page_audit(spark: SparkSession, root: str) -> DataFrame:
+    from tagtrail.operators.jsonld import jsonld_page_audit as run
+
+    return run(read_table(spark, root, "stored_pages"))
+
+
+# ---------------------------------------------------------------- streams
+#
+# Each streaming job reads its table as a file stream, runs until all
+# available input is processed (availableNow), and returns the sink's
+# contents. Sinks and checkpoints live in a fresh folder below the shared
+# folder, so every call starts from an empty checkpoint.
+
+
+def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    from tagtrail.session import fresh_path
+
+    base = fresh_path(spark, name)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def _stream(spark: SparkSession, root: str, table: str) -> DataFrame:
+    from tagtrail.sources.telemetry import stream_table
+
+    ensure_utc(spark)
+    return stream_table(spark, root, table)
+
+
+def _appended(spark: SparkSession, stream: DataFrame, name: str) -> DataFrame:
+    from tagtrail.streaming.runner import append_to_folder, drain
+
+    out, ck = _stream_paths(spark, name)
+    drain(append_to_folder(stream, out, ck))
+    return spark.read.schema(stream.schema).parquet(out)
+
+
+def _snapshot(spark: SparkSession, stream: DataFrame, name: str, finish) -> DataFrame:
+    from tagtrail.streaming.runner import drain, snapshot_to_folder, use_rocksdb_state
+
+    use_rocksdb_state(spark)
+    out, ck = _stream_paths(spark, name)
+    drain(snapshot_to_folder(stream, out, ck, finish))
+    return spark.read.parquet(out)
+
+
+def notification_resources(spark: SparkSession, root: str) -> DataFrame:
+    from tagtrail.streaming.notifications import notification_resources as run
+
+    return _appended(spark, run(_stream(spark, root, "notifications")), "notification_resources")
+
+
+# Callback target of the outbox job; the delivering service reads the outbox.
+WEBHOOK_URL = "https://hooks.shop.example/export-complete"
+WEBHOOK_ID = "shop analytics&reports"
+
+
+def notification_outbox(spark: SparkSession, root: str) -> DataFrame:
+    from tagtrail.streaming.notifications import notification_outbox as run
+
+    stream = run(_stream(spark, root, "notifications"), WEBHOOK_URL, WEBHOOK_ID)
+    return _appended(spark, stream, "notification_outbox")
+
+
+def shard_refresh_requests(spark: SparkSession, root: str) -> DataFrame:
+    from tagtrail.streaming.notifications import shard_refresh_requests as run
+
+    return _snapshot(spark, run(_stream(spark, root, "notifications")), "shard_refresh_requests", None)
+
+
+def stream_normalize_vitals(spark: SparkSession, root: str) -> DataFrame:
+    from tagtrail.streaming.telemetry import stream_normalize_vitals as run
+
+    return _appended(spark, run(_stream(spark, root, "vital_beacons")), "stream_normalize_vitals")
+
+
+def stream_dedup_beacons(spark: SparkSession, root: str) -> DataFrame:
+    from tagtrail.streaming.runner import use_rocksdb_state
+    from tagtrail.streaming.telemetry import stream_dedup_beacons as run
+
+    use_rocksdb_state(spark)
+    return _appended(spark, run(_stream(spark, root, "vital_beacons")), "stream_dedup_beacons")
+
+
+def _error_streams(spark: SparkSession, root: str) -> DataFrame:
+    from tagtrail.streaming.telemetry import stream_client_errors as run
+
+    return run(*(_stream(spark, root, t) for t in ("raw_errors", "console_calls", "net_requests")))
+
+
+def stream_client_errors(spark: SparkSession, root: str) -> DataFrame:
+    return _appended(spark, _error_streams(spark, root), "stream_client_errors")
+
+
+def stream_error_counts_5min(spark: SparkSession, root: str) -> DataFrame:
+    from tagtrail.streaming.telemetry import finish_error_counts, stream_error_counts
+
+    stream = stream_error_counts(_error_streams(spark, root))
+    return _snapshot(spark, stream, "stream_error_counts_5min", finish_error_counts)
+
+
+def stream_vitals_p75_hourly(spark: SparkSession, root: str) -> DataFrame:
+    from tagtrail.streaming.telemetry import finish_vitals_p75, stream_vitals_p75_hourly as run
+
+    stream = run(_stream(spark, root, "vital_beacons"))
+    return _snapshot(spark, stream, "stream_vitals_p75_hourly", finish_vitals_p75)
+
+
+def realtime_active_users(spark: SparkSession, root: str) -> DataFrame:
+    from tagtrail.streaming.export import finish_active_users, realtime_active_users as run
+
+    stream = run(_stream(spark, root, "export_events"))
+    return _snapshot(spark, stream, "realtime_active_users", finish_active_users)

@@ -20,7 +20,22 @@ def stream_table(
     spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Table ``name`` read as a file stream with its declared schema."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    return stream_path(spark, table_root(root, name), TABLE_SCHEMAS[name], max_files_per_trigger)
+
+
+def stream_path(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A file stream over ``path``, which may be one Parquet file or a folder of them.
+
+    The path is passed as a one-name glob, which the file source accepts for
+    a single file as well as for a folder (it lists the folder's files).
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_root(root, name))
+    return reader.parquet(as_glob(path))
+
+
+def as_glob(path: str) -> str:
+    """``path`` written as a glob that matches only itself."""
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
