@@ -33,29 +33,60 @@ def finish_active_users(batch: DataFrame) -> DataFrame:
 
 
 def shard_refresher(spark: SparkSession, sessions_table: str, errors_table: str, export_path: str):
-    """``foreachBatch`` body: refresh both tables once per arriving shard, in suffix order.
+    """``foreachBatch`` body: refresh both tables up to the newest daily shard of the batch.
 
     The batch only says which daily shards arrived; the refreshes read the
-    export folder itself (with partition pruning on the suffix), so a
-    re-exported shard simply reprocesses its days.
+    export folder itself (with partition pruning on the suffix). A batch
+    holding several shards (a catch-up after a stop) is refreshed once with
+    ``as_of`` the day after its newest shard, which leaves the same tables
+    as refreshing after each shard in turn, since a refresh over several new
+    shards equals one after each of them. A re-exported shard simply
+    reprocesses its days.
     """
     from tagtrail.sources.export import read_export
 
     def run(batch: DataFrame, _batch_id: int) -> None:
-        suffixes = sorted(
-            r[0]
-            for r in batch.where(F.col("table_suffix").rlike("^[0-9]{8}$"))
-            .select("table_suffix")
-            .distinct()
-            .collect()
+        newest = (
+            batch.where(F.col("table_suffix").rlike("^[0-9]{8}$"))
+            .agg(F.max("table_suffix"))
+            .first()[0]
         )
-        for suffix in suffixes:
-            day = dt.datetime.strptime(suffix, "%Y%m%d").date()
-            as_of = day + dt.timedelta(days=1)
-            events = read_export(spark, export_path).where(
-                F.col("table_suffix").rlike("^[0-9]{8}$") & (F.col("table_suffix") <= suffix)
-            )
-            refresh_sessions(spark, events, sessions_table, as_of)
-            refresh_errors(spark, events, errors_table, as_of)
+        if newest is None:
+            return
+        as_of = dt.datetime.strptime(newest, "%Y%m%d").date() + dt.timedelta(days=1)
+        events = read_export(spark, export_path).where(
+            F.col("table_suffix").rlike("^[0-9]{8}$") & (F.col("table_suffix") <= newest)
+        )
+        refresh_sessions(spark, events, sessions_table, as_of)
+        refresh_errors(spark, events, errors_table, as_of)
 
     return run
+
+
+def late_data_refresh(
+    spark: SparkSession,
+    arrivals: str,
+    checkpoint: str,
+    sessions_table: str,
+    errors_table: str,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Refresh the sessions and error tables for every shard that arrived since the last run.
+
+    ``arrivals`` is the export folder (partitioned by ``table_suffix``) that
+    new or re-exported shards are written into. The file stream's checkpoint
+    records which files were processed, so a stopped run resumes with the
+    shards it had not seen, and a re-exported shard (new files) is processed
+    again. Runs until all current input is handled.
+    """
+    from tagtrail.schema import EXPORT_SCHEMA
+    from tagtrail.streaming.runner import drain
+
+    reader = spark.readStream.schema(EXPORT_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    arrived = reader.parquet(arrivals).select("table_suffix")
+    writer = arrived.writeStream.foreachBatch(
+        shard_refresher(spark, sessions_table, errors_table, arrivals)
+    ).option("checkpointLocation", checkpoint)
+    drain(writer)
