@@ -100,6 +100,7 @@ def session_rows(events: DataFrame) -> DataFrame:
             F.col("geo.country").alias("country"),
             F.when(name == "session_start", param_string("page_location")).alias("landing_page"),
             F.when(name == "page_view", param_text("page_type")).alias("view_page_type"),
+            F.when(name == "page_view", param_string("page_location")).alias("view_location"),
             F.when(name == "session_start", param_string("page_referrer")).alias("referrer"),
             param_string("campaign").alias("campaign"),
             param_string("source").alias("source"),

@@ -325,3 +325,72 @@ def realtime_active_users(spark: SparkSession, root: str) -> DataFrame:
 
     stream = run(_stream(spark, root, "export_events"))
     return _snapshot(spark, stream, "realtime_active_users", finish_active_users)
+
+
+# ---------------------------------------------------------------- export quality
+
+
+def export_shard_inventory(spark: SparkSession, root: str) -> DataFrame:
+    from tagtrail.operators.quality import export_shard_inventory as run
+
+    return run(export(spark, root))
+
+
+def export_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    from tagtrail.operators.quality import export_quality_report as run
+
+    return run(export(spark, root))
+
+
+def quarantine_bad_events(spark: SparkSession, root: str) -> DataFrame:
+    """Write clean rows and quarantined rows to their own tables; return the quarantine."""
+    from tagtrail.operators.quality import split_quarantine
+    from tagtrail.schema import EXPORT_SCHEMA
+
+    clean, bad = split_quarantine(export(spark, root))
+    clean_path = work_path(spark, "tables", "export_clean")
+    bad_path = work_path(spark, "tables", "export_quarantine")
+    clean.write.mode("overwrite").parquet(clean_path)
+    bad.write.mode("overwrite").parquet(bad_path)
+    return spark.read.schema(bad.schema).parquet(bad_path)
+
+
+def flatten_event_params(spark: SparkSession, root: str) -> DataFrame:
+    from tagtrail.operators.quality import flatten_event_params as run
+
+    return run(export(spark, root))
+
+
+def flat_events(spark: SparkSession, root: str) -> DataFrame:
+    from tagtrail.operators.quality import flat_events as run
+
+    return run(export(spark, root))
+
+
+# ---------------------------------------------------------------- session reports
+
+
+def _report(name: str):
+    def job(spark: SparkSession, root: str) -> DataFrame:
+        from tagtrail.operators import reports
+
+        return getattr(reports, name)(export(spark, root))
+
+    job.__name__ = name
+    job.__doc__ = f"The ``{name}`` report over all shards of the export under ``root``."
+    return job
+
+
+daily_session_kpis = _report("daily_session_kpis")
+funnel_conversion_by_day = _report("funnel_conversion_by_day")
+traffic_source_performance = _report("traffic_source_performance")
+landing_page_report = _report("landing_page_report")
+new_vs_returning_conversion = _report("new_vs_returning_conversion")
+device_breakdown = _report("device_breakdown")
+session_duration_histogram = _report("session_duration_histogram")
+user_value_snapshot = _report("user_value_snapshot")
+retention_cohorts = _report("retention_cohorts")
+revenue_by_country_currency = _report("revenue_by_country_currency")
+engagement_time_by_page = _report("engagement_time_by_page")
+error_impact_on_conversion = _report("error_impact_on_conversion")
+vitals_vs_conversion = _report("vitals_vs_conversion")

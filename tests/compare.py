@@ -67,10 +67,19 @@ def _key(x):
     return str(x)
 
 
-def _close(x, y) -> bool:
+def _as_number(v):
+    try:
+        return float(v)
+    except (TypeError, ValueError):
+        return v
+
+
+def _close(x, y, numeric_text=()) -> bool:
     if len(x) != len(y):
         return False
-    for a, b in zip(x, y):
+    for i, (a, b) in enumerate(zip(x, y)):
+        if i in numeric_text:
+            a, b = _as_number(a), _as_number(b)
         if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
             if not math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9):
                 return False
@@ -79,11 +88,14 @@ def _close(x, y) -> bool:
     return True
 
 
-def assert_same(spark_df, root: str, sql: str, ignore=("last_updated",)):
+def assert_same(spark_df, root: str, sql: str, ignore=("last_updated",), numeric_text=()):
+    """Same rows as the DuckDB statement; ``numeric_text`` columns compare as numbers."""
     left = spark_df.toPandas()
     right = duck(root, sql)
     assert list(left.columns) == list(right.columns), (list(left.columns), list(right.columns))
     a, b = rows(left, ignore), rows(right, ignore)
     assert len(a) == len(b), (len(a), len(b))
+    cols = [c for c in left.columns if c not in ignore]
+    idx = {cols.index(c) for c in numeric_text}
     for x, y in zip(a, b):
-        assert _close(x, y), (x, y)
+        assert _close(x, y, idx), (x, y)
