@@ -259,6 +259,16 @@ def network_errors(requests: DataFrame) -> DataFrame:
     )
 
 
+def failing_endpoints(requests: DataFrame) -> DataFrame:
+    """Failing request endpoints (URL before '?') by error message, with affected users."""
+    failures = network_errors(requests)
+    url = F.substring_index(F.col("error_filename"), "?", 1)
+    endpoint = F.when(F.coalesce(url, F.lit("")) == "", F.lit("(none)")).otherwise(url)
+    return failures.groupBy(endpoint.alias("endpoint"), "error_message").agg(
+        F.count(F.lit(1)).alias("failures"), F.countDistinct("user_pseudo_id").alias("users")
+    )
+
+
 CLIENT_ERROR_COLUMNS = [
     "source",
     "beacon_id",
@@ -542,6 +552,10 @@ FROM client_beacons""",
         "script_errors": script,
         "console_errors": console,
         "network_errors": network,
+        "failing_endpoints": f"""
+WITH f AS ({network}), e AS (SELECT CASE WHEN coalesce(split_part(error_filename, '?', 1), '') = '' THEN '(none)'
+  ELSE split_part(error_filename, '?', 1) END AS endpoint, error_message, user_pseudo_id FROM f)
+SELECT endpoint, error_message, count(*) AS failures, count(DISTINCT user_pseudo_id) AS users FROM e GROUP BY 1, 2""",
         "client_error_events": " UNION ALL ".join(
             [
                 client(resource, "raw_errors", True, True),

@@ -185,6 +185,12 @@ def network_errors(spark: SparkSession, root: str) -> DataFrame:
     return run(read_table(spark, root, "net_requests"))
 
 
+def failing_endpoints(spark: SparkSession, root: str) -> DataFrame:
+    from tagtrail.operators.telemetry import failing_endpoints as run
+
+    return run(read_table(spark, root, "net_requests"))
+
+
 def client_error_events(spark: SparkSession, root: str) -> DataFrame:
     from tagtrail.operators.telemetry import client_error_events as run
 
@@ -394,3 +400,67 @@ revenue_by_country_currency = _report("revenue_by_country_currency")
 engagement_time_by_page = _report("engagement_time_by_page")
 error_impact_on_conversion = _report("error_impact_on_conversion")
 vitals_vs_conversion = _report("vitals_vs_conversion")
+
+
+# ---------------------------------------------------------------- sequences, graph, sketches, model
+
+
+def gap_sessions(spark: SparkSession, root: str) -> DataFrame:
+    from tagtrail.operators.sequences import gap_sessions as run
+
+    return run(export(spark, root))
+
+
+def page_transitions(spark: SparkSession, root: str) -> DataFrame:
+    from tagtrail.operators.sequences import page_transitions as run
+
+    return run(export(spark, root))
+
+
+def session_id_collisions(spark: SparkSession, root: str) -> DataFrame:
+    from tagtrail.operators.sequences import session_id_collisions as run
+
+    return run(export(spark, root))
+
+
+def identity_stitching(spark: SparkSession, root: str) -> DataFrame:
+    from tagtrail.operators.sequences import identity_stitching as run
+    from tagtrail.session import shared_dir
+
+    shared_dir(spark)
+    return run(export(spark, root))
+
+
+def approx_daily_users(spark: SparkSession, root: str) -> DataFrame:
+    from tagtrail.operators.approx import approx_daily_users as run
+
+    return run(export(spark, root))
+
+
+def approx_top_pages(spark: SparkSession, root: str) -> DataFrame:
+    from tagtrail.operators.approx import approx_top_pages as run
+
+    return run(export(spark, root))
+
+
+def approx_sessions_by_page(spark: SparkSession, root: str) -> DataFrame:
+    from tagtrail.operators.approx import approx_sessions_by_page as run
+
+    return run(export(spark, root))
+
+
+PROPENSITY_TRAIN_UNTIL = "2024-01-20"
+PROPENSITY_SCORE_FROM = "2024-01-21"
+
+
+def purchase_propensity(spark: SparkSession, root: str) -> DataFrame:
+    """Train on sessions up to 2024-01-20, save the model, score sessions from 2024-01-21."""
+    import datetime as dt
+
+    from tagtrail.operators.propensity import score_propensity, train_propensity
+    from tagtrail.session import fresh_path
+
+    sessions = ses.user_sessions(export(spark, root))
+    path = fresh_path(spark, "models/purchase_propensity")
+    train_propensity(sessions, dt.date.fromisoformat(PROPENSITY_TRAIN_UNTIL), path)
+    return score_propensity(sessions, dt.date.fromisoformat(PROPENSITY_SCORE_FROM), path)

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 
 def statements() -> dict[str, str]:
-    from tagtrail.operators import errors, quality, reports, sessions, telemetry, vitals
+    from tagtrail.operators import errors, quality, reports, sequences, sessions, telemetry, vitals
 
     out: dict[str, str] = {"user_sessions": sessions.USER_SESSIONS_SQL}
-    for module in (errors, vitals, telemetry, quality, reports):
+    for module in (errors, vitals, telemetry, quality, reports, sequences):
         out.update(getattr(module, "SQL", {}))
     return out
 
