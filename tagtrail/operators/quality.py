@@ -1,10 +1,7 @@
 """Shape and quality of the export: shard inventory, quality checks, quarantine, flat views.
 
-All of these are single-pass projections or per-shard aggregates. Exact
-repeat counts need the distinct rows of each shard: one aggregate keyed by
-(shard, whole row), which also carries the row's flags, then a per-shard
-sum. Exact repeats share every flag, so the flags are counted once per
-distinct row and weighted by its multiplicity.
+All of these are single-pass projections or per-shard aggregates; the
+quality report's exact repeat count is described at its function.
 """
 
 from __future__ import annotations
@@ -56,39 +53,53 @@ EXPORT_OFFSET_MICROS = 10 * 3600 * 1_000_000
 
 
 def export_quality_report(events: DataFrame) -> DataFrame:
-    """Per shard: repeats, missing identities, late rows, repeated keys, unreadable engagement."""
+    """Per shard: repeats, missing identities, late rows, repeated keys, unreadable engagement.
+
+    Repeats are counted exactly without shuffling whole rows: rows are first
+    grouped by a 96-bit fingerprint of the row (``xxhash64`` and ``hash``),
+    which moves a few bytes per row; only fingerprint groups holding two or
+    more rows (the candidates, about the share of repeats) are checked
+    against their full rows, so a fingerprint collision cannot hide a
+    distinct row.
+    """
+    cols = events.columns
     day_start = (
         F.unix_micros(F.to_timestamp(F.col("event_date"), "yyyyMMdd")) - F.lit(EXPORT_OFFSET_MICROS)
     )
-    flags = events.select(
-        "table_suffix",
-        F.struct(*events.columns).alias("_row"),
-        F.col("user_pseudo_id").isNull().alias("no_user"),
-        param_int("ga_session_id").isNull().alias("no_session_id"),
-        (F.col("event_timestamp") < day_start).alias("late"),
-        _has_repeated_key().alias("repeated_key"),
-        _bad_engaged().alias("bad_engaged"),
+    fingerprint = [F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2")]
+    keys = ["table_suffix", "_h1", "_h2"]
+    flags = {
+        "no_user": F.col("user_pseudo_id").isNull(),
+        "no_session_id": param_int("ga_session_id").isNull(),
+        "late_rows": F.col("event_timestamp") < day_start,
+        "repeated_key_rows": _has_repeated_key(),
+        "bad_engaged_rows": _bad_engaged(),
+    }
+    groups = events.select(
+        "table_suffix", *fingerprint, *[c.cast("int").alias(k) for k, c in flags.items()]
+    ).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *[F.sum(k).alias(k) for k in flags])
+
+    candidates = groups.where(F.col("n") >= 2).select(*keys)
+    checked = (
+        events.select("table_suffix", *fingerprint, F.struct(*cols).alias("_row"))
+        .join(candidates, keys, "left_semi")
+        .groupBy(*keys)
+        .agg(F.countDistinct("_row").alias("_distinct"))
+        .groupBy("table_suffix")
+        .agg(F.sum(F.col("_distinct") - 1).alias("_extra"))
     )
-    per_row = flags.groupBy("table_suffix", "_row").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.first("no_user").alias("no_user"),
-        F.first("no_session_id").alias("no_session_id"),
-        F.first("late").alias("late"),
-        F.first("repeated_key").alias("repeated_key"),
-        F.first("bad_engaged").alias("bad_engaged"),
+    per_shard = groups.groupBy("table_suffix").agg(
+        F.sum("n").alias("rows"),
+        F.count(F.lit(1)).alias("_groups"),
+        *[F.sum(k).cast("long").alias(k) for k in flags],
     )
-
-    def weighted(flag: str) -> Column:
-        return F.sum(F.when(F.col(flag), F.col("n")).otherwise(0)).cast("long").alias(f"{flag}")
-
-    return per_row.groupBy("table_suffix").agg(
-        F.sum("n").cast("long").alias("rows"),
-        (F.sum("n") - F.count(F.lit(1))).cast("long").alias("repeat_rows"),
-        weighted("no_user"),
-        weighted("no_session_id"),
-        weighted("late").alias("late_rows"),
-        weighted("repeated_key").alias("repeated_key_rows"),
-        weighted("bad_engaged").alias("bad_engaged_rows"),
+    out = per_shard.join(checked, "table_suffix", "left")
+    distinct_rows = F.col("_groups") + F.coalesce(F.col("_extra"), F.lit(0))
+    return out.select(
+        "table_suffix",
+        F.col("rows").cast("long").alias("rows"),
+        (F.col("rows") - distinct_rows).cast("long").alias("repeat_rows"),
+        *flags.keys(),
     )
 
 

@@ -131,8 +131,12 @@ def web_vitals_summary(events: DataFrame, per_user: bool = False, seconds: bool
     name = F.col("event_name")
     is_label = name.isin(LABEL_EVENTS)
 
-    instances = rows.groupBy(*group_key).agg(
+    # One aggregate over the rows; the session labels are then derived from
+    # its (much smaller) output, so the export is scanned once.
+    groups = rows.groupBy(*group_key).agg(
         F.max(F.when(is_label, 1).otherwise(0)).alias("_has_label_row"),
+        F.max((name == "first_visit").cast("int")).alias("_fv"),
+        F.max("engaged").alias("_eng"),
         F.min(F.when(~is_label, name)).alias("metric_name"),
         F.max("value").alias("metric_value"),
         F.max("event_timestamp").alias("_max_ts"),
@@ -166,11 +170,10 @@ def web_vitals_summary(events: DataFrame, per_user: bool = False, seconds: bool
             ]
         ],
     )
-    labels = rows.groupBy(*session_key).agg(
-        F.max((name == "first_visit").cast("int")).alias("_first_visit"),
-        F.max("engaged").alias("_engaged"),
+    labels = groups.groupBy(*session_key).agg(
+        F.max("_fv").alias("_first_visit"), F.max("_eng").alias("_engaged")
     )
-    joined = instances.where(
+    joined = groups.where(
         (F.col("_has_label_row") == 0) & F.col("metric_name").isNotNull()
     ).join(labels, session_key, "inner")
 

@@ -27,6 +27,12 @@ def _as_date(d: dt.date | str) -> dt.date:
     return dt.date.fromisoformat(d) if isinstance(d, str) else d
 
 
+def _ensure_namespace_of(spark: SparkSession, name: str) -> None:
+    """Create the namespace of a qualified table name when absent."""
+    if "." in name:
+        tables.ensure_namespace(spark, name.rsplit(".", 1)[0])
+
+
 def refresh_cutoff(spark: SparkSession, name: str, column: str, days: int) -> dt.date | None:
     """Newest stored ``column`` day minus ``days``; None for an empty table."""
     row = spark.table(name).agg(F.date_sub(F.to_date(F.max(column)), days).alias("c")).first()
@@ -88,6 +94,7 @@ def refresh_sessions(
     or from the last ``initial_days`` days.
     """
     as_of = _as_date(as_of)
+    _ensure_namespace_of(spark, name)
     tables.versioned_table(spark, name, SESSIONS_SCHEMA, "session_date_pt", version)
     tables.replay_staged(spark, name, "session_date_pt")
     cutoff = refresh_cutoff(spark, name, "session_date", lookback_days)
@@ -163,6 +170,7 @@ def refresh_errors(
     candidate day on.
     """
     as_of = _as_date(as_of)
+    _ensure_namespace_of(spark, name)
     tables.ensure_table(spark, name, ERRORS_SCHEMA, "event_day")
     cutoff = refresh_cutoff(spark, name, "event_date", lookback_days)
 
