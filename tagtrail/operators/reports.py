@@ -259,7 +259,7 @@ def error_impact_on_conversion(events: DataFrame) -> DataFrame:
 
 def vitals_vs_conversion(events: DataFrame) -> DataFrame:
     """Vitals percentiles for instances of sessions that purchased against those that did not."""
-    from tagtrail.operators.vitals import metric_instances, nearest_rank
+    from tagtrail.operators.vitals import metric_instances, p75_by
 
     inst = metric_instances(events, with_user=True)
     buyers = user_sessions(events).where(_purchasing()).select(
@@ -268,11 +268,9 @@ def vitals_vs_conversion(events: DataFrame) -> DataFrame:
     j = inst.join(buyers, ["user_pseudo_id", "ga_session_id"], "left").withColumn(
         "converted", F.coalesce(F.col("_bought"), F.lit(False))
     )
-    return j.groupBy("metric_name", "converted").agg(
-        F.count(F.lit(1)).alias("instances"),
-        F.countDistinct("user_pseudo_id", "ga_session_id").alias("sessions"),
-        nearest_rank("value", 0.75).alias("p75"),
-    )
+    keys = ["metric_name", "converted"]
+    sessions = j.groupBy(*keys).agg(F.countDistinct("user_pseudo_id", "ga_session_id").alias("sessions"))
+    return p75_by(j, keys).join(sessions, keys).select(*keys, "instances", "sessions", "p75")
 
 
 def _reports_sql() -> dict[str, str]:

@@ -373,17 +373,16 @@ def metric_instances(events: DataFrame, with_user: bool = False) -> DataFrame:
     )
 
 
-def nearest_rank(col_name: str, p: float) -> Column:
-    """Nearest-rank percentile: the value at position ceil(p n) in ascending order."""
-    return F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY {col_name})")
+def p75_by(inst: DataFrame, group: list[str]) -> DataFrame:
+    """Instances and exact nearest-rank p75 of ``value`` per group (skew-safe selection)."""
+    from tagtrail.operators.quantiles import exact_quantile
+
+    return exact_quantile(inst, group, "value", 0.75, "p75").withColumnRenamed("n", "instances")
 
 
 def vitals_p75_by_page(events: DataFrame) -> DataFrame:
     """Exact nearest-rank p75 per page path and metric."""
-    inst = metric_instances(events)
-    return inst.groupBy("page_path", "metric_name").agg(
-        F.count(F.lit(1)).alias("instances"), nearest_rank("value", 0.75).alias("p75")
-    )
+    return p75_by(metric_instances(events), ["page_path", "metric_name"])
 
 
 def vitals_p75_approx_by_page(events: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -432,19 +431,16 @@ def cwv_assessment_by_page(events: DataFrame, threshold: float = 0.75) -> DataFr
 def vitals_by_connection(events: DataFrame) -> DataFrame:
     """Percentiles by connection type and save-data mode."""
     inst = metric_instances(events)
-    return inst.groupBy("effective_connection_type", "save_data", "metric_name").agg(
-        F.count(F.lit(1)).alias("instances"),
-        nearest_rank("value", 0.75).alias("p75"),
-        F.avg("value").alias("mean_value"),
-    )
+    keys = ["effective_connection_type", "save_data", "metric_name"]
+    means = inst.groupBy(*keys).agg(F.avg("value").alias("mean_value"))
+    p75 = p75_by(inst, keys).withColumn("_g", F.struct(*keys))
+    means = means.select(F.struct(*keys).alias("_g"), "mean_value")
+    return p75.join(means, "_g").select(*keys, "instances", "p75", "mean_value")
 
 
 def vitals_by_device(events: DataFrame) -> DataFrame:
     """Percentiles by device category and browser."""
-    inst = metric_instances(events)
-    return inst.groupBy("device_category", "browser", "metric_name").agg(
-        F.count(F.lit(1)).alias("instances"), nearest_rank("value", 0.75).alias("p75")
-    )
+    return p75_by(metric_instances(events), ["device_category", "browser", "metric_name"])
 
 
 def poor_vitals_debug_targets(events: DataFrame, top_n: int = 10) -> DataFrame:
@@ -465,6 +461,12 @@ def poor_vitals_debug_targets(events: DataFrame, top_n: int = 10) -> DataFrame:
     )
 
 
+def _sessions_sql() -> str:
+    from tagtrail.operators.sessions import USER_SESSIONS_SQL
+
+    return USER_SESSIONS_SQL
+
+
 def _vitals_sql() -> dict[str, str]:
     from tagtrail.functions.duck import dflag, dint, dnumber, dpath, dstring, dtext, dts, ddouble
 
@@ -615,6 +617,14 @@ FROM inst GROUP BY 1, 2, 3""",
 WITH {instances(False)}
 SELECT device_category, browser, metric_name, count(*) AS instances, {p75} AS p75
 FROM inst GROUP BY 1, 2, 3""",
+        "vitals_vs_conversion": f"""
+WITH {instances(True)},
+s AS ({_sessions_sql()}),
+j AS (SELECT i.*, coalesce(s.session_purchase_count > 0, false) AS converted
+      FROM inst i LEFT JOIN s USING (user_pseudo_id, ga_session_id))
+SELECT metric_name, converted, count(*) AS instances, count(DISTINCT (user_pseudo_id, ga_session_id)) AS sessions,
+  {p75} AS p75
+FROM j GROUP BY 1, 2""",
         "poor_vitals_debug_targets": f"""
 WITH {instances(False)},
 c AS (SELECT metric_name, debug_target, count(*) AS poor_instances FROM inst
