@@ -182,6 +182,24 @@ def not_found_pages(page_views: DataFrame) -> DataFrame:
     )
 
 
+def not_found_by_source(page_views: DataFrame) -> DataFrame:
+    """Views of '404' pages by the campaign source, medium and campaign of the view.
+
+    Says which traffic sources send visitors to missing pages (a broken ad
+    or e-mail link shows up as one source with many 404 views).
+    """
+    return (
+        page_views.where(F.col("page_type") == "404")
+        .groupBy("source", "medium", "campaign")
+        .agg(
+            F.count(F.lit(1)).alias("views"),
+            F.countDistinct("page_location").alias("pages"),
+            F.min("event_timestamp").alias("first_seen"),
+            F.max("event_timestamp").alias("last_seen"),
+        )
+    )
+
+
 def error_browser_matrix(errors: DataFrame) -> DataFrame:
     """Errors by browser, version and type, with the share of that browser version."""
     counts = errors.groupBy("device_browser", "device_browser_version", "error_type").agg(
@@ -275,6 +293,10 @@ FROM v FULL OUTER JOIN e ON v.page_path = e.page_path""",
 SELECT page_location, page_referrer, count(*) AS views, min(event_timestamp) AS first_seen,
   max(event_timestamp) AS last_seen
 FROM ({views}) WHERE page_type = '404' GROUP BY 1, 2""",
+        "not_found_by_source": f"""
+SELECT source, medium, campaign, count(*) AS views, count(DISTINCT page_location) AS pages,
+  min(event_timestamp) AS first_seen, max(event_timestamp) AS last_seen
+FROM ({views}) WHERE page_type = '404' GROUP BY 1, 2, 3""",
         "error_browser_matrix": f"""
 WITH c AS (SELECT device_browser, device_browser_version, error_type, count(*) AS errors
            FROM ({errors}) GROUP BY 1, 2, 3)

@@ -394,6 +394,12 @@ def vitals_p75_approx_by_page(events: DataFrame, accuracy: int = 10000) -> DataF
     )
 
 
+def vitals_p75_by_day(events: DataFrame) -> DataFrame:
+    """Daily exact nearest-rank p75 per metric (UTC day of the instance's last report): the trend line."""
+    inst = metric_instances(events).withColumn("day", F.to_date(micros_to_timestamp(F.col("max_ts"))))
+    return p75_by(inst, ["day", "metric_name"])
+
+
 def vitals_rating_share_by_day(events: DataFrame) -> DataFrame:
     """Daily count of instances per metric by rating class."""
     inst = metric_instances(events)
@@ -617,6 +623,9 @@ FROM inst GROUP BY 1, 2, 3""",
 WITH {instances(False)}
 SELECT device_category, browser, metric_name, count(*) AS instances, {p75} AS p75
 FROM inst GROUP BY 1, 2, 3""",
+        "vitals_p75_by_day": f"""
+WITH {instances(False)}
+SELECT CAST({dts('max_ts')} AS DATE) AS day, metric_name, count(*) AS instances, {p75} AS p75 FROM inst GROUP BY 1, 2""",
         "vitals_vs_conversion": f"""
 WITH {instances(True)},
 s AS ({_sessions_sql()}),

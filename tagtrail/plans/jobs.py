@@ -76,6 +76,10 @@ def vitals_p75_approx_by_page(spark: SparkSession, root: str) -> DataFrame:
     return vit.vitals_p75_approx_by_page(export(spark, root))
 
 
+def vitals_p75_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return vit.vitals_p75_by_day(export(spark, root))
+
+
 def vitals_rating_share_by_day(spark: SparkSession, root: str) -> DataFrame:
     return vit.vitals_rating_share_by_day(export(spark, root))
 
@@ -132,6 +136,10 @@ def not_found_pages(spark: SparkSession, root: str) -> DataFrame:
     return err.not_found_pages(err.missing_pages(export(spark, root)))
 
 
+def not_found_by_source(spark: SparkSession, root: str) -> DataFrame:
+    return err.not_found_by_source(err.missing_pages(export(spark, root)))
+
+
 def error_browser_matrix(spark: SparkSession, root: str) -> DataFrame:
     return err.error_browser_matrix(err.website_errors(export(spark, root)))
 
