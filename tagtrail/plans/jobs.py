@@ -15,7 +15,7 @@ from tagtrail.operators import errors as err
 from tagtrail.operators import sessions as ses
 from tagtrail.operators import vitals as vit
 from tagtrail.plans import tables
-from tagtrail.session import ensure_utc, table_root, work_path
+from tagtrail.session import ensure_utc, table_root
 from tagtrail.sources.export import read_export
 from tagtrail.sources.telemetry import read_table
 
@@ -26,10 +26,9 @@ def export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _rebuilt(spark: SparkSession, df: DataFrame, name: str, day, cluster_by=None, day_name="event_day"):
-    path = work_path(spark, "tables", name)
-    tables.replace_table(df, path, day, day_name=day_name, cluster_by=cluster_by)
-    schema = df.schema if day_name in df.columns else df.withColumn(day_name, day).schema
-    return tables.read_table_at(spark, path, schema, df.columns)
+    table = f"{tables.report_namespace(spark)}.{name}"
+    tables.replace_table(df, table, day, day_name=day_name, cluster_by=cluster_by)
+    return spark.table(table).select(*df.columns)
 
 
 # ---------------------------------------------------------------- sessions
@@ -264,12 +263,12 @@ def _appended(spark: SparkSession, stream: DataFrame, name: str) -> DataFrame:
 
 
 def _snapshot(spark: SparkSession, stream: DataFrame, name: str, finish) -> DataFrame:
-    from tagtrail.streaming.runner import drain, snapshot_to_folder, use_rocksdb_state
+    from tagtrail.streaming.runner import drain, latest_snapshot, snapshot_to_folder, use_rocksdb_state
 
     use_rocksdb_state(spark)
     out, ck = _stream_paths(spark, name)
     drain(snapshot_to_folder(stream, out, ck, finish))
-    return spark.read.parquet(out)
+    return latest_snapshot(spark, out)
 
 
 def notification_resources(spark: SparkSession, root: str) -> DataFrame:
@@ -362,11 +361,10 @@ def quarantine_bad_events(spark: SparkSession, root: str) -> DataFrame:
     from tagtrail.schema import EXPORT_SCHEMA
 
     clean, bad = split_quarantine(export(spark, root))
-    clean_path = work_path(spark, "tables", "export_clean")
-    bad_path = work_path(spark, "tables", "export_quarantine")
-    clean.write.mode("overwrite").parquet(clean_path)
-    bad.write.mode("overwrite").parquet(bad_path)
-    return spark.read.schema(bad.schema).parquet(bad_path)
+    ns = tables.report_namespace(spark)
+    clean.write.mode("overwrite").format("parquet").partitionBy("table_suffix").saveAsTable(f"{ns}.export_clean")
+    bad.write.mode("overwrite").format("parquet").saveAsTable(f"{ns}.export_quarantine")
+    return spark.table(f"{ns}.export_quarantine").select(*bad.columns)
 
 
 def flatten_event_params(spark: SparkSession, root: str) -> DataFrame:

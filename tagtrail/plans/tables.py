@@ -3,7 +3,7 @@
 Two kinds of tables are written:
 
 * **Rebuilt tables** (web vitals, errors, page views, sessions): replaced
-  whole on every run, as day-partitioned Parquet at a path. Rows are range
+  whole on every run, as day-partitioned Parquet catalog tables. Rows are range
   partitioned by (day, clustering column) first, so each write task produces
   files for one or two days only and a skewed day is split over several
   tasks instead of landing in one.
@@ -31,26 +31,23 @@ def _write_parallelism(df: DataFrame) -> int:
 
 def replace_table(
     df: DataFrame,
-    path: str,
+    name: str,
     day: Column,
     day_name: str = "event_day",
     cluster_by: list[str] | None = None,
 ) -> str:
-    """Replace the table at ``path`` with ``df``, partitioned by ``day``.
+    """Replace catalog table ``name`` with ``df``, partitioned by ``day``.
 
-    ``cluster_by`` columns are co-located inside each day (sorted within the
-    files), which keeps per-metric reads of a day to few row groups.
+    The table is replaced whole through the catalog (``saveAsTable`` in
+    overwrite mode), so Spark swaps its contents; ``cluster_by`` columns are
+    co-located inside each day (sorted within the files), which keeps
+    per-metric reads of a day to few row groups.
     """
     keys = [day_name, *(cluster_by or [])]
     staged = df.withColumn(day_name, day) if day_name not in df.columns else df
     out = staged.repartitionByRange(_write_parallelism(df), *keys).sortWithinPartitions(*keys)
-    out.write.mode("overwrite").partitionBy(day_name).parquet(path)
-    return path
-
-
-def read_table_at(spark: SparkSession, path: str, schema: T.StructType, columns: list[str]) -> DataFrame:
-    """Read a written table back with its known schema, in report column order."""
-    return spark.read.schema(schema).parquet(path).select(*columns)
+    out.write.mode("overwrite").format("parquet").partitionBy(day_name).saveAsTable(name)
+    return name
 
 
 # ---------------------------------------------------------------------------
@@ -58,6 +55,15 @@ def read_table_at(spark: SparkSession, path: str, schema: T.StructType, columns:
 # ---------------------------------------------------------------------------
 
 
+def report_namespace(spark: SparkSession, namespace: str = "tagtrail") -> str:
+    """The namespace of the report tables, created below the shared folder when absent."""
+    from tagtrail.session import fresh_path
+
+    if not spark.catalog.databaseExists(namespace):
+        ensure_namespace(spark, namespace, fresh_path(spark, f"{namespace}.db"))
+    return namespace
+
+
 def ensure_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
     """Create the namespace (database) when absent."""
     loc = f" LOCATION '{location}'" if location else ""

@@ -2,9 +2,10 @@
 
 Append-only results go to a Parquet file sink, whose commit log makes the
 output exactly-once across restarts. Aggregates kept in state are emitted in
-complete mode through ``foreachBatch`` as a snapshot folder rewritten each
-batch; rewriting a whole snapshot is idempotent, so replaying a batch after a
-crash cannot double-count.
+complete mode through ``foreachBatch``: every batch writes the full result
+as a new snapshot folder named by its batch id, and readers take the newest
+complete one. A replayed batch rewrites only its own folder, so replaying
+after a crash cannot double-count, and earlier snapshots are never removed.
 """
 
 from __future__ import annotations
@@ -45,12 +46,30 @@ def snapshot_to_folder(stream: DataFrame, path: str, checkpoint: str, finish=Non
     ``finish`` may reshape each batch's full result before it is written.
     """
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         out = finish(batch) if finish else batch
-        out.write.mode("overwrite").parquet(path)
+        out.write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
 
     return (
         stream.writeStream.outputMode("complete")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
     )
+
+
+def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete snapshot written by :func:`snapshot_to_folder`."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(conf)
+    done = sorted(
+        status.getPath().getName()
+        for status in fs.listStatus(root)
+        if status.isDirectory()
+        and status.getPath().getName().startswith("batch=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+    )
+    if not done:
+        raise RuntimeError(f"no complete snapshot under {path}")
+    return spark.read.parquet(f"{path}/{done[-1]}")
