@@ -358,7 +358,6 @@ def export_quality_report(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_bad_events(spark: SparkSession, root: str) -> DataFrame:
     """Write clean rows and quarantined rows to their own tables; return the quarantine."""
     from tagtrail.operators.quality import split_quarantine
-    from tagtrail.schema import EXPORT_SCHEMA
 
     clean, bad = split_quarantine(export(spark, root))
     ns = tables.report_namespace(spark)

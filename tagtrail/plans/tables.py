@@ -21,7 +21,6 @@ staging table, which a later run replays if the overwrite did not finish.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 

@@ -1,6 +1,5 @@
 import pytest
 from compare import assert_same, duck
-from pyspark.sql import functions as F
 
 from tagtrail.operators import sequences
 from tagtrail.plans import jobs

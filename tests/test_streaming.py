@@ -7,8 +7,8 @@ import urllib.parse
 from pyspark.sql import functions as F
 
 from tagtrail.plans import jobs
-from tagtrail.schema import NOTIFICATIONS, VITAL_BEACONS
-from tagtrail.sources.telemetry import read_table, stream_path
+from tagtrail.schema import NOTIFICATIONS
+from tagtrail.sources.telemetry import read_table
 from tagtrail.streaming import notifications as notes
 from tagtrail.streaming.runner import append_to_folder, drain
 

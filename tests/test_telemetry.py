@@ -1,7 +1,6 @@
 import pytest
 from compare import assert_same
 
-from tagtrail.operators import telemetry
 from tagtrail.operators.telemetry import SQL
 from tagtrail.plans import jobs
 
