@@ -3,10 +3,11 @@
 Two kinds of tables are written:
 
 * **Rebuilt tables** (web vitals, errors, page views, sessions): replaced
-  whole on every run, as day-partitioned Parquet catalog tables. Rows are range
-  partitioned by (day, clustering column) first, so each write task produces
-  files for one or two days only and a skewed day is split over several
-  tasks instead of landing in one.
+  whole on every run, as day-partitioned Parquet catalog tables. Rows are
+  rebalanced by day before writing (the ``rebalance`` hint): adaptive
+  execution sizes the write tasks from the measured shuffle, splitting a
+  heavy day over several tasks and merging small days, so files come out
+  near the advisory partition size without a sampling pass.
 * **Maintained tables** (incremental sessions and errors): catalog tables in
   a namespace, partitioned by day, whose partitions are replaced, appended
   to or dropped with Spark SQL (``INSERT OVERWRITE`` in dynamic partition
@@ -24,10 +25,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def _write_parallelism(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def replace_table(
     df: DataFrame,
     name: str,
@@ -44,7 +41,7 @@ def replace_table(
     """
     keys = [day_name, *(cluster_by or [])]
     staged = df.withColumn(day_name, day) if day_name not in df.columns else df
-    out = staged.repartitionByRange(_write_parallelism(df), *keys).sortWithinPartitions(*keys)
+    out = staged.hint("rebalance", day_name).sortWithinPartitions(*keys)
     out.write.mode("overwrite").format("parquet").partitionBy(day_name).saveAsTable(name)
     return name
 
@@ -178,6 +175,7 @@ def replace_partitions(
     target_cols = spark.table(name).columns
     (
         rows.select(*target_cols)
+        .hint("rebalance", partition_col)
         .write.format("parquet")
         .partitionBy(partition_col)
         .saveAsTable(staging)
