@@ -51,12 +51,14 @@ def _event_time() -> list[Column]:
     return [ts.alias("event_timestamp"), F.date_trunc("day", ts).alias("event_date")]
 
 
-def website_errors(events: DataFrame) -> DataFrame:
+def website_errors(events: DataFrame, coerce: bool = False) -> DataFrame:
     """Every ``exception`` event as one 18-column row, repeats included.
 
-    Error fields read the string slot only, as the collector stores them:
-    a line number sent as an integer reads as NULL.
+    Error fields read the string slot only, as the log has always stored
+    them: a line number sent as an integer reads as NULL. ``coerce=True``
+    reads the integer slot as text when the string slot is empty.
     """
+    read = param_text if coerce else param_string
     return events.where(F.col("event_name") == "exception").select(
         *_event_time(),
         F.col("device.web_info.browser").alias("device_browser"),
@@ -70,7 +72,7 @@ def website_errors(events: DataFrame) -> DataFrame:
         param_string("page_location").alias("page_location"),
         param_text("page_type").alias("page_type"),
         *[
-            param_string(k).alias(k)
+            read(k).alias(k)
             for k in (
                 "error_message",
                 "error_type",
