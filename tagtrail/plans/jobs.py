@@ -320,10 +320,11 @@ def stream_client_errors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_error_counts_5min(spark: SparkSession, root: str) -> DataFrame:
-    from tagtrail.streaming.telemetry import finish_error_counts, stream_error_counts
+    from tagtrail.streaming.telemetry import finish_error_counts, stream_error_counts, stream_error_users
 
-    stream = stream_error_counts(_error_streams(spark, root))
-    return _snapshot(spark, stream, "stream_error_counts_5min", finish_error_counts)
+    counts = _snapshot(spark, stream_error_counts(_error_streams(spark, root)), "error_counts_5min", None)
+    users = _snapshot(spark, stream_error_users(_error_streams(spark, root)), "error_users_5min", None)
+    return finish_error_counts(counts, users)
 
 
 def stream_vitals_p75_hourly(spark: SparkSession, root: str) -> DataFrame:
@@ -334,10 +335,11 @@ def stream_vitals_p75_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def realtime_active_users(spark: SparkSession, root: str) -> DataFrame:
-    from tagtrail.streaming.export import finish_active_users, realtime_active_users as run
+    from tagtrail.streaming.export import active_user_counts, active_user_rows, finish_active_users
 
-    stream = run(_stream(spark, root, "export_events"))
-    return _snapshot(spark, stream, "realtime_active_users", finish_active_users)
+    users = _snapshot(spark, active_user_counts(_stream(spark, root, "export_events")), "active_users", None)
+    rows = _snapshot(spark, active_user_rows(_stream(spark, root, "export_events")), "active_rows", None)
+    return finish_active_users(users, rows)
 
 
 # ---------------------------------------------------------------- export quality

@@ -16,18 +16,32 @@ from pyspark.sql import functions as F
 from tagtrail.plans.incremental import refresh_errors, refresh_sessions
 
 
-def realtime_active_users(events: DataFrame, window_minutes: int = 30, slide_minutes: int = 1) -> DataFrame:
-    """Distinct users and rows per sliding window of event time."""
+def _sliding(window_minutes: int, slide_minutes: int) -> F.Column:
     ts = F.timestamp_micros("event_timestamp")
-    w = F.window(ts, f"{window_minutes} minutes", f"{slide_minutes} minutes")
-    return events.groupBy(w.alias("w")).agg(
-        F.size(F.collect_set("user_pseudo_id")).cast("long").alias("active_users"),
-        F.count(F.lit(1)).alias("events"),
+    return F.window(ts, f"{window_minutes} minutes", f"{slide_minutes} minutes")
+
+
+def active_user_rows(events: DataFrame, window_minutes: int = 30, slide_minutes: int = 1) -> DataFrame:
+    """Rows per sliding window of event time."""
+    w = _sliding(window_minutes, slide_minutes)
+    return events.groupBy(w.alias("w")).agg(F.count(F.lit(1)).alias("events"))
+
+
+def active_user_counts(events: DataFrame, window_minutes: int = 30, slide_minutes: int = 1) -> DataFrame:
+    """Distinct users per sliding window; state is keyed by (window, user), not a set per window."""
+    w = _sliding(window_minutes, slide_minutes)
+    return (
+        events.where(F.col("user_pseudo_id").isNotNull())
+        .select(w.alias("w"), "user_pseudo_id")
+        .dropDuplicates(["w", "user_pseudo_id"])
+        .groupBy("w")
+        .agg(F.count(F.lit(1)).alias("active_users"))
     )
 
 
-def finish_active_users(batch: DataFrame) -> DataFrame:
-    return batch.where(F.col("active_users") > 0).select(
+def finish_active_users(users: DataFrame, rows: DataFrame) -> DataFrame:
+    """Windows holding at least one user, with their distinct users and rows."""
+    return users.join(rows, "w").select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "active_users", "events"
     )
 

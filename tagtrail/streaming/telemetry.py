@@ -4,7 +4,12 @@ The per-row classifiers of ``tagtrail.operators.telemetry`` are stateless,
 so the streaming jobs are the same column expressions over a file stream,
 appended exactly once to a folder. Windowed counts keep their state in the
 checkpoint; no watermark is set because late rows must still be counted,
-so state grows with the number of windows (use RocksDB state for long runs).
+so state grows with the number of windows (RocksDB state).
+
+Exact distinct users per window are counted without holding a set per
+window: one stream de-duplicates (window, key, user) triples, whose state is
+spread over all tasks by hash, and then counts them per window; a second
+stream counts rows per window. The two small results are joined on read.
 """
 
 from __future__ import annotations
@@ -41,22 +46,38 @@ def stream_client_errors(raw: DataFrame, calls: DataFrame, requests: DataFrame)
     return client_error_events(raw, calls, requests)
 
 
-def stream_error_counts(errors: DataFrame, minutes: int = 5) -> DataFrame:
-    """Errors and distinct users per ``minutes`` window and error type."""
-    w = F.window("ts", f"{minutes} minutes")
-    return errors.groupBy(w.alias("w"), "error_type").agg(
-        F.count(F.lit(1)).alias("errors"),
-        F.size(F.collect_set("user_pseudo_id")).cast("long").alias("users"),
+def _error_window() -> F.Column:
+    return F.window("ts", "5 minutes")
+
+
+def stream_error_counts(errors: DataFrame) -> DataFrame:
+    """Errors per five-minute window and error type."""
+    return errors.groupBy(_error_window().alias("w"), "error_type").agg(F.count(F.lit(1)).alias("errors"))
+
+
+def stream_error_users(errors: DataFrame) -> DataFrame:
+    """Distinct users per five-minute window and error type (state keyed by window, type and user)."""
+    return (
+        errors.where(F.col("user_pseudo_id").isNotNull())
+        .select(_error_window().alias("w"), "error_type", "user_pseudo_id")
+        .dropDuplicates(["w", "error_type", "user_pseudo_id"])
+        .groupBy("w", "error_type")
+        .agg(F.count(F.lit(1)).alias("users"))
     )
 
 
-def finish_error_counts(batch: DataFrame) -> DataFrame:
-    return batch.select(
+def finish_error_counts(counts: DataFrame, users: DataFrame) -> DataFrame:
+    """Join the two snapshots: one row per window and error type with errors and users."""
+    key = ["w", "error_type"]
+    j = counts.select(F.struct(*key).alias("_k"), "w", "error_type", "errors").join(
+        users.select(F.struct(*key).alias("_k"), "users"), "_k", "left"
+    )
+    return j.select(
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),
         "error_type",
         "errors",
-        "users",
+        F.coalesce(F.col("users"), F.lit(0)).cast("long").alias("users"),
     )
 
 

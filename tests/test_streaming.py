@@ -124,3 +124,48 @@ def test_stream_vitals_p75_rank_error(spark, medium):
         F.count_if(F.col("value") >= F.col("p75")).alias("ge"))
     assert j.where("n != m OR le < 0.74 * n OR ge < 0.24 * n").count() == 0
     assert got.count() == b.select("hour_start", "name").distinct().count()
+
+
+def _waves(spark, table_path, schema, folder, waves=2):
+    """Write the table into ``folder`` in ``waves`` parts split by row position, not by key."""
+    df = spark.read.schema(schema).parquet(table_path).withColumn("_i", F.monotonically_increasing_id())
+    for k in range(waves):
+        part = df.where(F.pmod(F.col("_i"), F.lit(waves)) == k).drop("_i")
+        yield lambda part=part, k=k: part.coalesce(1).write.parquet(os.path.join(folder, f"wave{k}"))
+
+
+def test_dedup_state_survives_restart(spark, medium):
+    from tagtrail.schema import VITAL_BEACONS
+    from tagtrail.streaming.runner import use_rocksdb_state
+    from tagtrail.streaming.telemetry import stream_dedup_beacons
+
+    use_rocksdb_state(spark)
+    base = tempfile.mkdtemp(prefix="dedup-")
+    incoming, out, ck = (os.path.join(base, d) for d in ("in", "out", "ck"))
+    os.makedirs(incoming)
+    for arrive in _waves(spark, os.path.join(medium, "vital_beacons.parquet"), VITAL_BEACONS, incoming):
+        arrive()
+        stream = stream_dedup_beacons(
+            spark.readStream.schema(VITAL_BEACONS).option("recursiveFileLookup", "true").parquet(incoming))
+        drain(append_to_folder(stream, out, ck))
+    got = spark.read.parquet(out)
+    src = read_table(spark, medium, "vital_beacons")
+    assert got.count() == src.select("beacon_id").distinct().count() == got.select("beacon_id").distinct().count()
+
+
+def test_announcement_counts_survive_restart(spark, medium):
+    from tagtrail.streaming.runner import latest_snapshot, snapshot_to_folder, use_rocksdb_state
+
+    use_rocksdb_state(spark)
+    base = tempfile.mkdtemp(prefix="announce-")
+    incoming, out, ck = (os.path.join(base, d) for d in ("in", "out", "ck"))
+    os.makedirs(incoming)
+    src = os.path.join(medium, "notifications.parquet")
+    for arrive in _waves(spark, src, NOTIFICATIONS, incoming, waves=3):
+        arrive()
+        stream = notes.shard_refresh_requests(
+            spark.readStream.schema(NOTIFICATIONS).option("recursiveFileLookup", "true").parquet(incoming))
+        drain(snapshot_to_folder(stream, out, ck))
+    got = latest_snapshot(spark, out)
+    expected = notes.shard_refresh_requests(spark.read.schema(NOTIFICATIONS).parquet(src))
+    assert _same(got, expected.select(*got.columns))
