@@ -11,7 +11,10 @@ def statements() -> dict[str, str]:
     from tagtrail.operators import errors, quality, reports, sequences, sessions, telemetry, vitals
 
     out: dict[str, str] = {"user_sessions": sessions.USER_SESSIONS_SQL}
-    for module in (errors, vitals, telemetry, quality, reports, sequences):
+    from tagtrail.streaming import export as export_streams
+    from tagtrail.streaming import telemetry as telemetry_streams
+
+    for module in (errors, vitals, telemetry, quality, reports, sequences, telemetry_streams, export_streams):
         out.update(getattr(module, "SQL", {}))
     return out
 

@@ -104,3 +104,17 @@ def late_data_refresh(
         shard_refresher(spark, sessions_table, errors_table, arrivals)
     ).option("checkpointLocation", checkpoint)
     drain(writer)
+
+
+def _export_streams_sql() -> str:
+    minute = 60_000_000
+    return f"""
+WITH r AS (SELECT user_pseudo_id, event_timestamp - (event_timestamp % {minute}) - k * {minute} AS s
+           FROM export_events, range(0, 30) t(k)),
+w AS (SELECT s, count(DISTINCT user_pseudo_id) AS active_users, count(*) AS events FROM r GROUP BY s)
+SELECT make_timestamp(s) AS window_start, make_timestamp(s + 30 * {minute}) AS window_end, active_users, events
+FROM w WHERE active_users > 0"""
+
+
+# What the active-users stream's final result holds, restated in DuckDB SQL.
+SQL = {"realtime_active_users": _export_streams_sql()}

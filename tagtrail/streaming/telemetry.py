@@ -95,3 +95,25 @@ def stream_vitals_p75_hourly(beacons: DataFrame, accuracy: int = 10000) -> DataF
 
 def finish_vitals_p75(batch: DataFrame) -> DataFrame:
     return batch.select(F.col("w.start").alias("hour_start"), "name", "reports", "p75")
+
+
+def _streams_sql() -> dict[str, str]:
+    from tagtrail.operators.telemetry import SQL as BATCH
+
+    cols = ", ".join(BEACON_COLUMNS)
+    return {
+        "stream_normalize_vitals": BATCH["normalize_vitals"],
+        "stream_client_errors": BATCH["client_error_events"],
+        "stream_dedup_beacons": f"SELECT DISTINCT ON (beacon_id) {cols} FROM vital_beacons",
+        "stream_error_counts_5min": f"""
+WITH e AS ({BATCH['client_error_events']}),
+b AS (SELECT time_bucket(INTERVAL 5 MINUTE, ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start, error_type,
+  user_pseudo_id FROM e)
+SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, error_type, count(*) AS errors,
+  count(DISTINCT user_pseudo_id) AS users
+FROM b GROUP BY window_start, error_type""",
+    }
+
+
+# What each stream's final result holds, restated in DuckDB SQL.
+SQL = _streams_sql()

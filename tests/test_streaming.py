@@ -4,13 +4,19 @@ import os
 import tempfile
 import urllib.parse
 
+import pytest
+from compare import assert_same
 from pyspark.sql import functions as F
 
 from tagtrail.plans import jobs
 from tagtrail.schema import NOTIFICATIONS
 from tagtrail.sources.telemetry import read_table
 from tagtrail.streaming import notifications as notes
+from tagtrail.streaming.export import SQL as EXPORT_STREAM_SQL
 from tagtrail.streaming.runner import append_to_folder, drain
+from tagtrail.streaming.telemetry import SQL as TELEMETRY_STREAM_SQL
+
+STREAM_SQL = {**TELEMETRY_STREAM_SQL, **EXPORT_STREAM_SQL}
 
 
 def _same(a, b):
@@ -169,3 +175,8 @@ def test_announcement_counts_survive_restart(spark, medium):
     got = latest_snapshot(spark, out)
     expected = notes.shard_refresh_requests(spark.read.schema(NOTIFICATIONS).parquet(src))
     assert _same(got, expected.select(*got.columns))
+
+
+@pytest.mark.parametrize("name", sorted(set(STREAM_SQL)))
+def test_streams_match_sql(spark, small, name):
+    assert_same(getattr(jobs, name)(spark, small), small, STREAM_SQL[name])
