@@ -68,3 +68,24 @@ def param_text(key: str, bag: str = "event_params") -> Column:
 def user_property(key: str) -> Column:
     """String slot of a user property."""
     return param_string(key, "user_properties")
+
+
+# Slot readers by name, for specs of wanted parameters.
+READERS = {
+    "string": param_string,
+    "int": param_int,
+    "double": param_double,
+    "number": param_number,
+    "flag": param_flag,
+    "text": param_text,
+}
+
+
+def pivot_params(spec: dict[str, tuple[str, str]], bag: str = "event_params") -> list[Column]:
+    """One typed column per wanted parameter: ``{column: (key, reader)}``.
+
+    ``reader`` is one of ``string``, ``int``, ``double``, ``number``,
+    ``flag`` or ``text``. All lookups are expressions over the row's own bag,
+    so the pivot is a single projection (no explode, join or shuffle).
+    """
+    return [READERS[reader](key, bag).alias(column) for column, (key, reader) in spec.items()]

@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtrail.functions.params import param, param_flag, param_int, param_number, param_string, param_text
-from tagtrail.functions.params import text_as_number, user_property
+from tagtrail.functions.params import param, param_int, pivot_params, text_as_number, user_property
 from tagtrail.functions.web import micros_to_timestamp
 
 BOUNDED_SCAN = ("20240101", "20240131")
@@ -151,6 +150,19 @@ def flatten_event_params(events: DataFrame) -> DataFrame:
     )
 
 
+# The commonly used parameters of the wide view: column -> (key, slot reader).
+FLAT_PARAMS = {
+    "ga_session_id": ("ga_session_id", "int"),
+    "page_location": ("page_location", "string"),
+    "page_type": ("page_type", "text"),
+    "metric_id": ("metric_id", "string"),
+    "metric_value": ("metric_value", "number"),
+    "metric_rating": ("metric_rating", "string"),
+    "currency": ("currency", "string"),
+    "session_engaged": ("session_engaged", "flag"),
+}
+
+
 def flat_events(events: DataFrame) -> DataFrame:
     """One row per export row with the common parameters as typed columns."""
     return events.select(
@@ -158,14 +170,7 @@ def flat_events(events: DataFrame) -> DataFrame:
         "event_timestamp",
         "event_name",
         "user_pseudo_id",
-        param_int("ga_session_id").alias("ga_session_id"),
-        param_string("page_location").alias("page_location"),
-        param_text("page_type").alias("page_type"),
-        param_string("metric_id").alias("metric_id"),
-        param_number("metric_value").alias("metric_value"),
-        param_string("metric_rating").alias("metric_rating"),
-        param_string("currency").alias("currency"),
-        param_flag("session_engaged").alias("session_engaged"),
+        *pivot_params(FLAT_PARAMS),
         user_property("customer_group_name").alias("customer_group_name"),
     )
 
