@@ -45,6 +45,8 @@ def train_propensity(sessions: DataFrame, train_until: dt.date, model_path: str)
     """Fit on sessions with ``session_date <= train_until`` and save the pipeline."""
     data = session_features(sessions).where(F.col("session_date") <= F.lit(train_until))
     data = data.withColumn("y", F.col("label").cast("double"))
+    if data.isEmpty():
+        raise ValueError(f"no sessions up to {train_until} to train on")
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="features"),
@@ -56,6 +58,9 @@ def train_propensity(sessions: DataFrame, train_until: dt.date, model_path: str)
     return model
 
 
+SCORES_SCHEMA = "unique_session_id string, label boolean, probability double"
+
+
 def score_propensity(sessions: DataFrame, score_from: dt.date, model_path: str) -> DataFrame:
     """Purchase probability of sessions with ``session_date >= score_from`` from the saved model."""
     model = PipelineModel.load(model_path)

@@ -157,6 +157,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     folder so that lineage stays short and lost executors recompute only
     the last round.
     """
+    from tagtrail.session import shared_dir
+
+    shared_dir(edges.sparkSession)
     current = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()

@@ -155,6 +155,18 @@ def merge_insert_only(source: DataFrame, target: DataFrame, keys: list[str]) ->
     return source.join(target.select(*keys), cond, "left_anti")
 
 
+def ensure_session_table(spark: SparkSession, name: str, version: str = SESSIONS_VERSION) -> None:
+    """Create the sessions table (and its namespace) when absent, at schema ``version``."""
+    _ensure_namespace_of(spark, name)
+    tables.versioned_table(spark, name, SESSIONS_SCHEMA, "session_date_pt", version)
+
+
+def ensure_error_table(spark: SparkSession, name: str) -> None:
+    """Create the incremental error table (and its namespace) when absent."""
+    _ensure_namespace_of(spark, name)
+    tables.ensure_table(spark, name, ERRORS_SCHEMA, "event_day")
+
+
 def refresh_errors(
     spark: SparkSession, events: DataFrame, name: str, as_of: dt.date | str, lookback_days: int = 2
 ) -> dict:

@@ -255,11 +255,11 @@ def _stream(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def _appended(spark: SparkSession, stream: DataFrame, name: str) -> DataFrame:
-    from tagtrail.streaming.runner import append_to_folder, drain
+    from tagtrail.streaming.runner import append_to_folder, drain, read_appended
 
     out, ck = _stream_paths(spark, name)
     drain(append_to_folder(stream, out, ck))
-    return spark.read.schema(stream.schema).parquet(out)
+    return read_appended(spark, out, stream.schema)
 
 
 def _snapshot(spark: SparkSession, stream: DataFrame, name: str, finish) -> DataFrame:
@@ -268,7 +268,8 @@ def _snapshot(spark: SparkSession, stream: DataFrame, name: str, finish) -> Data
     use_rocksdb_state(spark)
     out, ck = _stream_paths(spark, name)
     drain(snapshot_to_folder(stream, out, ck, finish))
-    return latest_snapshot(spark, out)
+    empty = spark.createDataFrame([], stream.schema)
+    return latest_snapshot(spark, out, finish(empty) if finish else empty)
 
 
 def notification_resources(spark: SparkSession, root: str) -> DataFrame:
@@ -464,10 +465,14 @@ def purchase_propensity(spark: SparkSession, root: str) -> DataFrame:
     """Train on sessions up to 2024-01-20, save the model, score sessions from 2024-01-21."""
     import datetime as dt
 
-    from tagtrail.operators.propensity import score_propensity, train_propensity
+    from tagtrail.operators.propensity import SCORES_SCHEMA, score_propensity, train_propensity
     from tagtrail.session import fresh_path
 
     sessions = ses.user_sessions(export(spark, root))
     path = fresh_path(spark, "models/purchase_propensity")
-    train_propensity(sessions, dt.date.fromisoformat(PROPENSITY_TRAIN_UNTIL), path)
+    try:
+        train_propensity(sessions, dt.date.fromisoformat(PROPENSITY_TRAIN_UNTIL), path)
+    except ValueError:
+        # nothing to learn from: there is no model, so no session gets a score
+        return spark.createDataFrame([], SCORES_SCHEMA)
     return score_propensity(sessions, dt.date.fromisoformat(PROPENSITY_SCORE_FROM), path)

@@ -93,9 +93,12 @@ def late_data_refresh(
     shards it had not seen, and a re-exported shard (new files) is processed
     again. Runs until all current input is handled.
     """
+    from tagtrail.plans.incremental import ensure_error_table, ensure_session_table
     from tagtrail.schema import EXPORT_SCHEMA
     from tagtrail.streaming.runner import drain
 
+    ensure_session_table(spark, sessions_table)
+    ensure_error_table(spark, errors_table)
     reader = spark.readStream.schema(EXPORT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

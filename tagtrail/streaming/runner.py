@@ -57,19 +57,40 @@ def snapshot_to_folder(stream: DataFrame, path: str, checkpoint: str, finish=Non
     )
 
 
-def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete snapshot written by :func:`snapshot_to_folder`."""
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def latest_snapshot(spark: SparkSession, path: str, empty: DataFrame | None = None) -> DataFrame:
+    """The newest complete snapshot written by :func:`snapshot_to_folder`.
+
+    A stream that never ran a batch (no input yet) has no snapshot; then
+    ``empty`` (a DataFrame of the result's schema) is returned if given.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(conf)
-    done = sorted(
-        status.getPath().getName()
-        for status in fs.listStatus(root)
-        if status.isDirectory()
-        and status.getPath().getName().startswith("batch=")
-        and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-    )
+    done = []
+    if fs.exists(root):
+        done = sorted(
+            status.getPath().getName()
+            for status in fs.listStatus(root)
+            if status.isDirectory()
+            and status.getPath().getName().startswith("batch=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+        )
     if not done:
+        if empty is not None:
+            return empty
         raise RuntimeError(f"no complete snapshot under {path}")
     return spark.read.parquet(f"{path}/{done[-1]}")
+
+
+def read_appended(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The rows a file sink committed to ``path`` (none if the stream had no input)."""
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)

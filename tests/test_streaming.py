@@ -180,3 +180,25 @@ def test_announcement_counts_survive_restart(spark, medium):
 @pytest.mark.parametrize("name", sorted(set(STREAM_SQL)))
 def test_streams_match_sql(spark, small, name):
     assert_same(getattr(jobs, name)(spark, small), small, STREAM_SQL[name])
+
+
+STREAM_JOBS = [
+    "notification_resources", "notification_outbox", "shard_refresh_requests", "stream_normalize_vitals",
+    "stream_dedup_beacons", "stream_client_errors", "stream_error_counts_5min", "stream_vitals_p75_hourly",
+    "realtime_active_users",
+]
+
+
+@pytest.fixture(scope="module")
+def empty_root(spark):
+    from tagtrail.schema import TABLE_SCHEMAS
+
+    root = tempfile.mkdtemp(prefix="empty-tables-")
+    for name, schema in TABLE_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(os.path.join(root, f"{name}.parquet"))
+    return root
+
+
+@pytest.mark.parametrize("name", STREAM_JOBS)
+def test_streams_on_empty_tables(spark, empty_root, name):
+    assert getattr(jobs, name)(spark, empty_root).count() == 0
