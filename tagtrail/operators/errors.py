@@ -144,30 +144,22 @@ def error_issue_list(errors: DataFrame) -> DataFrame:
     )
 
 
-def page_error_rates(page_views: DataFrame, errors: DataFrame) -> DataFrame:
+def page_error_rates(events: DataFrame) -> DataFrame:
     """Errors per thousand page views for each page path.
 
-    Both inputs are reduced to one row per path before they meet, so the
-    full outer join is between two small aggregates.
+    Page views (the rows of ``missing_pages``) and errors (the rows of
+    ``website_errors``) are counted in one scan and one aggregate.
     """
-    views = (
-        page_views.where(F.col("page_location").isNotNull())
-        .groupBy(page_path(F.col("page_location")).alias("page_path"))
-        .agg(F.count(F.lit(1)).alias("page_views"))
+    name = F.col("event_name")
+    rows = events.where(name.isin("page_view", "exception")).select(
+        name, page_path(param_string("page_location")).alias("page_path")
+    ).where(F.col("page_path").isNotNull())
+    counts = rows.groupBy("page_path").agg(
+        F.count_if(name == "page_view").alias("page_views"), F.count_if(name == "exception").alias("errors")
     )
-    errs = (
-        errors.where(F.col("page_location").isNotNull())
-        .groupBy(page_path(F.col("page_location")).alias("page_path"))
-        .agg(F.count(F.lit(1)).alias("errors"))
-    )
-    j = views.join(errs, "page_path", "full_outer")
-    pv = F.coalesce(F.col("page_views"), F.lit(0))
-    er = F.coalesce(F.col("errors"), F.lit(0))
-    return j.select(
-        "page_path",
-        pv.alias("page_views"),
-        er.alias("errors"),
-        F.when(pv > 0, 1000.0 * er / pv).alias("errors_per_1000_views"),
+    pv, er = F.col("page_views"), F.col("errors")
+    return counts.select(
+        "page_path", "page_views", "errors", F.when(pv > 0, 1000.0 * er / pv).alias("errors_per_1000_views")
     )
 
 
@@ -218,7 +210,11 @@ def daily_error_anomalies(errors: DataFrame, days: int = 7, sigmas: float = 3.0)
     tiny (one row per day), so the calendar is built with ``sequence`` over
     the observed bounds and the rolling baseline is a range window.
     """
-    daily = errors.groupBy(_day()).agg(F.count(F.lit(1)).alias("errors"))
+    from tagtrail.session import shared_dir
+
+    shared_dir(errors.sparkSession)
+    # the daily series feeds both the calendar bounds and the join: compute it once
+    daily = errors.groupBy(_day()).agg(F.count(F.lit(1)).alias("errors")).checkpoint()
     bounds = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     calendar = bounds.select(F.explode(F.sequence("lo", "hi")).alias("day"))
     series = calendar.join(daily, "day", "left").select(

@@ -77,6 +77,11 @@ def export_quality_report(events: DataFrame) -> DataFrame:
     groups = events.select(
         "table_suffix", *fingerprint, *[c.cast("int").alias(k) for k, c in flags.items()]
     ).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *[F.sum(k).alias(k) for k in flags])
+    # the fingerprint groups feed both the per-shard sums and the candidates
+    from tagtrail.session import shared_dir
+
+    shared_dir(events.sparkSession)
+    groups = groups.checkpoint()
 
     candidates = groups.where(F.col("n") >= 2).select(*keys)
     checked = (

@@ -26,41 +26,62 @@ ACCURACY = 10000
 
 
 def exact_quantile(
-    df: DataFrame, group: list[str], value: str, p: float, name: str, accuracy: int = ACCURACY
+    df: DataFrame,
+    group: list[str],
+    value: str,
+    p: float,
+    name: str,
+    accuracy: int = ACCURACY,
+    extra: dict | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """``group`` columns, ``n`` (rows with a non-NULL value) and the nearest-rank ``p`` quantile as ``name``.
 
     NULL group values form their own groups: the group is carried as one
     struct key, and struct keys with NULL fields match each other in joins.
+    ``extra`` adds named aggregates per group over the same rows, which may
+    use the ``keep`` columns. The narrow input rows are checkpointed to the
+    shared folder once, so the passes below read them instead of
+    recomputing the input (the export would otherwise be scanned per pass).
     """
+    from tagtrail.session import shared_dir
+
+    shared_dir(df.sparkSession)
     margin = 2.0 / accuracy
     lo_p, hi_p = max(0.0, p - margin), min(1.0, p + margin)
-    rows = df.select(F.struct(*group).alias("_g"), F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    rows = (
+        df.select(F.struct(*group).alias("_g"), F.col(value).alias("_v"), *keep)
+        .where(F.col("_v").isNotNull())
+        .checkpoint()
+    )
+    extra_aggs = [e.alias(k) for k, e in (extra or {}).items()]
     sketch = rows.groupBy("_g").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("_v", F.array(F.lit(lo_p), F.lit(hi_p)), accuracy).alias("_b"),
+        *extra_aggs,
     ).select(
         "_g",
         "n",
+        *(extra or {}).keys(),
         F.ceil(F.lit(p) * F.col("n")).cast("long").alias("_k"),
         F.col("_b")[0].alias("_lo"),
         F.col("_b")[1].alias("_hi"),
     )
     inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-    counts = rows.join(sketch.select("_g", "_lo", "_hi"), "_g").groupBy("_g").agg(
+    counts = rows.select("_g", "_v").join(sketch.select("_g", "_lo", "_hi"), "_g").groupBy("_g").agg(
         F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
         F.count_if(inside).alias("_inside"),
     )
     plan = sketch.join(counts, "_g").withColumn(
         "_hit", (F.col("_k") > F.col("_below")) & (F.col("_k") <= F.col("_below") + F.col("_inside"))
     )
-    candidates = rows.join(plan, "_g").where(~F.col("_hit") | inside)
+    candidates = rows.select("_g", "_v").join(plan, "_g").where(~F.col("_hit") | inside)
     target = F.when(F.col("_hit"), F.col("_k") - F.col("_below")).otherwise(F.col("_k"))
     w = Window.partitionBy("_g").orderBy("_v")
     return (
         candidates.withColumn("_rn", F.row_number().over(w))
         .where(F.col("_rn") == target)
-        .select(*[F.col(f"_g.{c}").alias(c) for c in group], "n", F.col("_v").alias(name))
+        .select(*[F.col(f"_g.{c}").alias(c) for c in group], "n", F.col("_v").alias(name), *(extra or {}).keys())
     )
 
 

@@ -187,7 +187,11 @@ def user_value_snapshot(events: DataFrame) -> DataFrame:
 
 def retention_cohorts(events: DataFrame, weeks: int = 4) -> DataFrame:
     """Of users first seen in a week, how many are active in each of the next ``weeks`` weeks."""
-    s = user_sessions(events)
+    from tagtrail.session import shared_dir
+
+    shared_dir(events.sparkSession)
+    # both the cohorts and the active weeks read the sessions: compute them once
+    s = user_sessions(events).select("user_pseudo_id", "session_date_pt", "session_first_visit").checkpoint()
     week = F.date_trunc("week", F.col("session_date_pt")).cast("date")
     cohort = (
         s.where(F.col("session_first_visit") == 1)
@@ -269,8 +273,9 @@ def vitals_vs_conversion(events: DataFrame) -> DataFrame:
         "converted", F.coalesce(F.col("_bought"), F.lit(False))
     )
     keys = ["metric_name", "converted"]
-    sessions = j.groupBy(*keys).agg(F.countDistinct("user_pseudo_id", "ga_session_id").alias("sessions"))
-    return p75_by(j, keys).join(sessions, keys).select(*keys, "instances", "sessions", "p75")
+    sessions = {"sessions": F.countDistinct("user_pseudo_id", "ga_session_id")}
+    out = p75_by(j, keys, extra=sessions, keep=("user_pseudo_id", "ga_session_id"))
+    return out.select(*keys, "instances", "sessions", "p75")
 
 
 def _reports_sql() -> dict[str, str]:

@@ -40,6 +40,12 @@ def gap_sessions(events: DataFrame, gap_micros: int = GAP_MICROS, bucket_micros:
     flagged = flagged.withColumn(
         "_local", F.sum("_split").over(running.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
+    # the bucket summary and the final join both read the flagged rows: keep
+    # them (narrow columns) in the shared folder instead of scanning twice
+    from tagtrail.session import shared_dir
+
+    shared_dir(events.sparkSession)
+    flagged = flagged.checkpoint()
     summary = flagged.groupBy("user_pseudo_id", "bucket").agg(
         F.min("event_timestamp").alias("_first"),
         F.max("event_timestamp").alias("_last"),
@@ -83,7 +89,12 @@ def page_transitions(events: DataFrame, bucket_micros: int = HOUR_MICROS) -> Dat
     keys = session + ["bucket"]
     # One shuffle: co-locate each session bucket, then drop repeated views and
     # order inside it without moving rows again.
-    views = views.repartition(*keys).dropDuplicates(keys + ["event_timestamp", "loc"])
+    from tagtrail.session import shared_dir
+
+    shared_dir(events.sparkSession)
+    # the within-bucket pairs and the bucket ends both read the views: keep
+    # them once (checkpointing keeps their partitioning)
+    views = views.repartition(*keys).dropDuplicates(keys + ["event_timestamp", "loc"]).checkpoint()
     local = Window.partitionBy(*keys).orderBy("event_timestamp", "loc")
     inner = (
         views.withColumn("_next", F.lead("loc").over(local))

@@ -373,11 +373,12 @@ def metric_instances(events: DataFrame, with_user: bool = False) -> DataFrame:
     )
 
 
-def p75_by(inst: DataFrame, group: list[str]) -> DataFrame:
+def p75_by(inst: DataFrame, group: list[str], extra: dict | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Instances and exact nearest-rank p75 of ``value`` per group (skew-safe selection)."""
     from tagtrail.operators.quantiles import exact_quantile
 
-    return exact_quantile(inst, group, "value", 0.75, "p75").withColumnRenamed("n", "instances")
+    out = exact_quantile(inst, group, "value", 0.75, "p75", extra=extra, keep=keep)
+    return out.withColumnRenamed("n", "instances")
 
 
 def vitals_p75_by_page(events: DataFrame) -> DataFrame:
@@ -436,12 +437,8 @@ def cwv_assessment_by_page(events: DataFrame, threshold: float = 0.75) -> DataFr
 
 def vitals_by_connection(events: DataFrame) -> DataFrame:
     """Percentiles by connection type and save-data mode."""
-    inst = metric_instances(events)
     keys = ["effective_connection_type", "save_data", "metric_name"]
-    means = inst.groupBy(*keys).agg(F.avg("value").alias("mean_value"))
-    p75 = p75_by(inst, keys).withColumn("_g", F.struct(*keys))
-    means = means.select(F.struct(*keys).alias("_g"), "mean_value")
-    return p75.join(means, "_g").select(*keys, "instances", "p75", "mean_value")
+    return p75_by(metric_instances(events), keys, extra={"mean_value": F.avg("_v")})
 
 
 def vitals_by_device(events: DataFrame) -> DataFrame:

@@ -127,8 +127,7 @@ def error_issue_list(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_error_rates(spark: SparkSession, root: str) -> DataFrame:
-    ev = export(spark, root)
-    return err.page_error_rates(err.missing_pages(ev), err.website_errors(ev))
+    return err.page_error_rates(export(spark, root))
 
 
 def not_found_pages(spark: SparkSession, root: str) -> DataFrame:
