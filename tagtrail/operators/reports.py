@@ -98,6 +98,36 @@ def landing_page_report(events: DataFrame) -> DataFrame:
     )
 
 
+def sessions_by_landing_source(events: DataFrame) -> DataFrame:
+    """Sessions, engagement and revenue by landing path and campaign source together.
+
+    Campaign landing pages are tuned per source: a page that converts search
+    visitors may lose social ones. Both per-session picks (first page view,
+    first tagged source) are extra aggregates of the one session shuffle, so
+    the report costs the same single pass as either one-dimensional report.
+    """
+    first_view = F.min(F.when(F.col("view_location").isNotNull(), F.struct("event_timestamp", "view_location")))
+    first_source = F.min(
+        F.when(F.col("source").isNotNull(), F.struct("event_timestamp", "source", F.col("medium").alias("m")))
+    )
+    s = user_sessions(events, extra={"_landing": first_view, "_src": first_source})
+    return (
+        s.groupBy(
+            page_path(F.col("_landing.view_location")).alias("landing_path"),
+            F.col("_src.source").alias("source"),
+            F.col("_src.m").alias("medium"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.count_if(F.col("session_engaged")).alias("engaged_sessions"),
+            F.count_if(_purchasing()).alias("purchasing_sessions"),
+            _sum_or_zero("session_purchase_revenue_in_usd").alias("revenue_usd"),
+        )
+        .withColumn("engagement_rate", F.col("engaged_sessions") / F.col("sessions"))
+        .withColumn("conversion_rate", F.col("purchasing_sessions") / F.col("sessions"))
+    )
+
+
 def new_vs_returning_conversion(events: DataFrame) -> DataFrame:
     s = user_sessions(events)
     user_type = F.when(F.col("session_first_visit") == 1, "New user").otherwise("Returning user")
@@ -372,6 +402,17 @@ x AS (SELECT user_pseudo_id, ga_session_id,
 SELECT {dpath('lp.v')} AS landing_path, count(*) AS sessions, count_if(session_engaged) AS engaged_sessions,
   count_if(session_purchase_count > 0) AS purchasing_sessions, count_if(session_engaged) / count(*) AS engagement_rate
 FROM s JOIN x USING (user_pseudo_id, ga_session_id) GROUP BY 1""",
+        "sessions_by_landing_source": f"""{s}, {rows},
+x AS (SELECT user_pseudo_id, ga_session_id,
+  min(struct_pack(t := event_timestamp, v := view_location)) FILTER (WHERE view_location IS NOT NULL) AS lp,
+  min(struct_pack(t := event_timestamp, source := source, m := medium)) FILTER (WHERE source IS NOT NULL) AS src
+  FROM rw GROUP BY 1, 2)
+SELECT {dpath('lp.v')} AS landing_path, src.source AS source, src.m AS medium, count(*) AS sessions,
+  count_if(session_engaged) AS engaged_sessions, count_if(session_purchase_count > 0) AS purchasing_sessions,
+  coalesce(sum(session_purchase_revenue_in_usd), 0.0) AS revenue_usd,
+  count_if(session_engaged) / count(*) AS engagement_rate,
+  count_if(session_purchase_count > 0) / count(*) AS conversion_rate
+FROM s JOIN x USING (user_pseudo_id, ga_session_id) GROUP BY 1, 2, 3""",
         "device_breakdown": f"""{s}, {rows},
 x AS (SELECT user_pseudo_id, ga_session_id,
   min(struct_pack(t := event_timestamp, a := {nl.format(c='device_category')}, b := {nl.format(c='device_browser')},

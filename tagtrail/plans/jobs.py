@@ -398,6 +398,7 @@ daily_session_kpis = _report("daily_session_kpis")
 funnel_conversion_by_day = _report("funnel_conversion_by_day")
 traffic_source_performance = _report("traffic_source_performance")
 landing_page_report = _report("landing_page_report")
+sessions_by_landing_source = _report("sessions_by_landing_source")
 new_vs_returning_conversion = _report("new_vs_returning_conversion")
 device_breakdown = _report("device_breakdown")
 session_duration_histogram = _report("session_duration_histogram")

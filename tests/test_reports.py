@@ -13,7 +13,7 @@ def test_reports_match_sql(spark, medium, name, sql):
     assert_same(getattr(jobs, name)(spark, medium), medium, sql, numeric_text=("value_text",) if name == "flatten_event_params" else ())
 
 
-@pytest.mark.parametrize("name", ["export_quality_report", "quarantine_bad_events", "daily_session_kpis", "device_breakdown"])
+@pytest.mark.parametrize("name", ["export_quality_report", "quarantine_bad_events", "daily_session_kpis", "device_breakdown", "sessions_by_landing_source"])
 def test_reports_odd_rows(spark, odd, name):
     sql = {**reports.SQL, **quality.SQL}[name]
     assert_same(getattr(jobs, name)(spark, odd), odd, sql)
