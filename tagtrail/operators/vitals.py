@@ -293,7 +293,7 @@ def _rating_rank(cls: Column) -> Column:
     return out
 
 
-def metric_instances(events: DataFrame, with_user: bool = False) -> DataFrame:
+def metric_instances(events: DataFrame, with_user: bool = False, with_version: bool = False) -> DataFrame:
     """One row per metric instance with its value and the fields of its top report.
 
     An instance is the rows with equal event name (one of the six metrics),
@@ -301,7 +301,8 @@ def metric_instances(events: DataFrame, with_user: bool = False) -> DataFrame:
     ``user_pseudo_id`` with ``with_user``). ``value`` is the largest reported
     value; instances without any value are dropped. The *top report* is the
     one with the largest value; fields taken from it are resolved by a
-    per-field tie rule.
+    per-field tie rule. ``with_version`` adds the top report's browser version
+    (read only when asked for, so other jobs keep their narrower scan).
     """
     name = F.col("event_name")
     rows = events.where(name.isin(METRICS))
@@ -320,6 +321,7 @@ def metric_instances(events: DataFrame, with_user: bool = False) -> DataFrame:
         param_string("save_data").alias("save_data"),
         F.col("device.category").alias("device_category"),
         F.col("device.web_info.browser").alias("browser"),
+        *([F.col("device.web_info.browser_version").alias("browser_version")] if with_version else []),
         join_debug_target(param_string("debug_target"), param_string("debug_target2")).alias("target"),
     ).where(F.col("ga_session_id").isNotNull() & F.col("metric_id").isNotNull())
     key = (["user_pseudo_id"] if with_user else []) + ["metric_name", "ga_session_id", "metric_id"]
@@ -351,7 +353,10 @@ def metric_instances(events: DataFrame, with_user: bool = False) -> DataFrame:
             F.when(
                 F.col("v").isNotNull(),
                 F.struct(
-                    -F.col("v"), nulls_last("device_category").alias("a"), nulls_last("browser").alias("b")
+                    -F.col("v"),
+                    nulls_last("device_category").alias("a"),
+                    nulls_last("browser").alias("b"),
+                    *([nulls_last("browser_version").alias("c")] if with_version else []),
                 ),
             )
         ).alias("_dev"),
@@ -369,6 +374,7 @@ def metric_instances(events: DataFrame, with_user: bool = False) -> DataFrame:
         F.col("_conn.b.x").alias("save_data"),
         F.col("_dev.a.x").alias("device_category"),
         F.col("_dev.b.x").alias("browser"),
+        *([F.col("_dev.c.x").alias("browser_version")] if with_version else []),
         F.col("_target.a.x").alias("debug_target"),
     )
 
@@ -401,6 +407,18 @@ def vitals_p75_by_day(events: DataFrame) -> DataFrame:
     return p75_by(inst, ["day", "metric_name"])
 
 
+def vitals_p75_by_browser_version(events: DataFrame) -> DataFrame:
+    """Daily exact p75 per metric, browser and browser version.
+
+    A jump in one version's line on the days after a browser release, with
+    the other versions flat, points at the browser rather than the site.
+    """
+    inst = metric_instances(events, with_version=True).withColumn(
+        "day", F.to_date(micros_to_timestamp(F.col("max_ts")))
+    )
+    return p75_by(inst, ["day", "metric_name", "browser", "browser_version"])
+
+
 def vitals_rating_share_by_day(events: DataFrame) -> DataFrame:
     """Daily count of instances per metric by rating class."""
     inst = metric_instances(events)
@@ -554,6 +572,7 @@ r AS (
          WHEN lower(trim({dstring('metric_rating')})) = 'poor' THEN 'poor' ELSE 'other' END AS rating,
     {dstring('effective_connection_type')} AS ect, {dstring('save_data')} AS save_data,
     device.category AS device_category, device.web_info.browser AS browser,
+    device.web_info.browser_version AS browser_version,
     {dstring('debug_target')} || coalesce({dstring('debug_target2')}, '') AS target
   FROM export_events WHERE event_name IN ({metrics}) {user_filter}
 ), r2 AS (SELECT * FROM r WHERE ga_session_id IS NOT NULL AND metric_id IS NOT NULL),
@@ -566,13 +585,14 @@ a AS (
     min(struct_pack(nv := -v, a := struct_pack(n := ect IS NULL, x := ect),
                     b := struct_pack(n := save_data IS NULL, x := save_data))) FILTER (WHERE v IS NOT NULL) AS conn,
     min(struct_pack(nv := -v, a := struct_pack(n := device_category IS NULL, x := device_category),
-                    b := struct_pack(n := browser IS NULL, x := browser))) FILTER (WHERE v IS NOT NULL) AS dev,
+                    b := struct_pack(n := browser IS NULL, x := browser),
+                    c := struct_pack(n := browser_version IS NULL, x := browser_version))) FILTER (WHERE v IS NOT NULL) AS dev,
     min(struct_pack(nv := -v, a := struct_pack(n := target IS NULL, x := target))) FILTER (WHERE v IS NOT NULL) AS tgt
   FROM r2 GROUP BY ALL
 ), inst AS (
   SELECT {user}metric_name, ga_session_id, metric_id, value, max_ts, {dpath('page_location')} AS page_path,
     rating, conn.a.x AS effective_connection_type, conn.b.x AS save_data, dev.a.x AS device_category,
-    dev.b.x AS browser, tgt.a.x AS debug_target
+    dev.b.x AS browser, dev.c.x AS browser_version, tgt.a.x AS debug_target
   FROM a WHERE value IS NOT NULL
 )"""
 
@@ -623,6 +643,10 @@ FROM inst GROUP BY 1, 2, 3""",
         "vitals_p75_by_day": f"""
 WITH {instances(False)}
 SELECT CAST({dts('max_ts')} AS DATE) AS day, metric_name, count(*) AS instances, {p75} AS p75 FROM inst GROUP BY 1, 2""",
+        "vitals_p75_by_browser_version": f"""
+WITH {instances(False)}
+SELECT CAST({dts('max_ts')} AS DATE) AS day, metric_name, browser, browser_version, count(*) AS instances,
+  {p75} AS p75 FROM inst GROUP BY 1, 2, 3, 4""",
         "vitals_vs_conversion": f"""
 WITH {instances(True)},
 s AS ({_sessions_sql()}),

@@ -79,6 +79,10 @@ def vitals_p75_by_day(spark: SparkSession, root: str) -> DataFrame:
     return vit.vitals_p75_by_day(export(spark, root))
 
 
+def vitals_p75_by_browser_version(spark: SparkSession, root: str) -> DataFrame:
+    return vit.vitals_p75_by_browser_version(export(spark, root))
+
+
 def vitals_rating_share_by_day(spark: SparkSession, root: str) -> DataFrame:
     return vit.vitals_rating_share_by_day(export(spark, root))
 

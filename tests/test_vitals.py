@@ -10,7 +10,7 @@ def test_vitals_jobs_match_sql(spark, medium, name):
     assert_same(getattr(jobs, name)(spark, medium), medium, SQL[name])
 
 
-@pytest.mark.parametrize("name", ["web_vitals_summary", "ttfb_distribution", "vitals_by_connection"])
+@pytest.mark.parametrize("name", ["web_vitals_summary", "ttfb_distribution", "vitals_by_connection", "vitals_p75_by_browser_version"])
 def test_vitals_jobs_odd_rows(spark, odd, name):
     assert_same(getattr(jobs, name)(spark, odd), odd, SQL[name])
 
