@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtrail.llm import bpe, token_files
+from tagtrail.llm import bpe, nearest, token_files
 from tagtrail.session import fresh_path, table_root
 
 
@@ -48,3 +48,9 @@ def packed_token_files(spark: SparkSession, root: str) -> DataFrame:
         F.size("ids").cast("long").alias("n_tokens"),
         F.arrow_udf(crc_of, "long")("ids").alias("ids_crc32"),
     )
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = _read(spark, root, "embeddings").select("vec_id", nearest.quantized("embedding").alias("vector"))
+    return nearest.top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
