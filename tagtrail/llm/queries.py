@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtrail.llm import bpe, nearest, token_files
+from tagtrail.llm import bpe, nearest, quality, sharding, token_files
 from tagtrail.session import fresh_path, table_root
 
 
@@ -54,3 +54,14 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     vectors = _read(spark, root, "embeddings").select("vec_id", nearest.quantized("embedding").alias("vector"))
     return nearest.top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in eight shards of nearly equal bytes. Adding a shard would move documents freely."""
+    placed = sharding.shard_documents(_read(spark, root, "documents"), shards=8)
+    return placed.select("*", F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Measures of every document and whether the quality rules keep it."""
+    return quality.judge(_read(spark, root, "documents")).drop("n_lines")
