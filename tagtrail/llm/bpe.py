@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import json
 from functools import lru_cache
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -26,8 +25,8 @@ from pyspark.sql import functions as F
 #: How byte-level vocabularies cut text into the pieces that merges stay inside.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: Words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+#: Words, and pieces of words, whose ids a Python worker remembers before it starts afresh.
+REMEMBERED_WORDS = 400_000
 
 #: Token ids decoded at a time, which bounds the index arrays.
 DECODED_AT_ONCE = 1 << 20
@@ -62,9 +61,13 @@ class BytePairTokenizer:
 
         self._automaton = ahocorasick.Automaton()
         for token, i in vocabulary.items():
-            self._automaton.add_word(token, (len(token), i))
+            self._automaton.add_word(token, (len(token) - 1, i))
         self._automaton.make_automaton()
         self._compatible: dict[tuple[int, int], bool] = {}
+        self._vocabulary = vocabulary
+        self._texts = {i: t for t, i in vocabulary.items()}
+        self._shortened: dict[int, int | None] = {}
+        self._known: dict[str, bytes] = {}
         self._words: dict[str, bytes] = {}
 
         texts = {i: t.encode("latin-1") for t, i in vocabulary.items()} | {i: t.encode() for t, i in self.added.items()}
@@ -98,46 +101,62 @@ class BytePairTokenizer:
             self._compatible[left, right] = known
         return known
 
-    def encode_piece(self, piece: bytes) -> list[int]:
-        """Ids of one piece, which merges do not leave."""
+    def _shorter(self, token: int) -> int | None:
+        """The longest token that ``token`` begins with, other than itself."""
+        if token not in self._shortened:
+            text = self._texts[token]
+            cuts = (self._vocabulary.get(text[:n]) for n in range(len(text) - 1, 0, -1))
+            self._shortened[token] = next((t for t in cuts if t is not None), None)
+        return self._shortened[token]
+
+    def encode_piece(self, piece: str) -> list[int]:
+        """Ids of one piece, which merges do not leave, given with one character for each byte."""
         size = len(piece)
-        starting: list[list[tuple[int, int]]] = [[] for _ in range(size)]
-        for last, (length, token) in self._automaton.iter(piece.decode("latin-1")):
-            starting[last + 1 - length].append((last + 1, token))
+        longest = [0] * size
+        for last, (before, token) in self._automaton.iter(piece):  # by last byte, so longer ones come later
+            longest[last - before] = token
         dead = bytearray(size + 1)
         taken: list[int] = []
-        trail: list[tuple[int, int]] = []
-        at, choice = 0, len(starting[0]) - 1 if size else -1
+        at, token = 0, longest[0] if size else None
         while at < size:
-            if choice < 0:
+            if token is None:
                 dead[at] = 1
-                at, choice = trail.pop()
-                taken.pop()
-                choice -= 1
+                token = taken.pop()
+                at -= len(self._texts[token])
+                token = self._shorter(token)
                 continue
-            end, token = starting[at][choice]
+            end = at + len(self._texts[token])
             if dead[end] or taken and not self._may_follow(taken[-1], token):
-                choice -= 1
+                token = self._shorter(token)
                 continue
-            trail.append((at, choice))
             taken.append(token)
-            at, choice = end, len(starting[end]) - 1 if end < size else -1
+            at, token = end, longest[end] if end < size else None
         return taken
 
     def _encode_plain(self, text: str) -> bytes:
         """Ids, as little-endian 32-bit integers, of text cut by the pattern."""
-        ids = chain.from_iterable(self.encode_piece(p.encode()) for p in self._pieces.findall(text))
-        return np.fromiter(ids, "<i4").tobytes()
+        out = []
+        for piece in self._pieces.findall(text):
+            ids = self._known.get(piece)
+            if ids is None:
+                ids = np.array(self.encode_piece(piece.encode().decode("latin-1")), "<i4").tobytes()
+                self._remember(self._known, piece, ids)
+            out.append(ids)
+        return b"".join(out)
+
+    @staticmethod
+    def _remember(known: dict[str, bytes], text: str, ids: bytes) -> None:
+        if len(text) <= 64:
+            if len(known) >= REMEMBERED_WORDS:
+                known.clear()
+            known[text] = ids
 
     def _word(self, word: str) -> bytes | None:
         """Ids of a space and the word after it; None if white space follows the space, as its cut depends on more."""
         ids = self._words.get(word)
         if ids is None and word and not word[0].isspace():
             ids = self._encode_plain(" " + word)
-            if len(word) <= 64:
-                if len(self._words) >= REMEMBERED_WORDS:
-                    self._words.clear()
-                self._words[word] = ids
+            self._remember(self._words, word, ids)
         return ids
 
     def _encode_span(self, text: str) -> bytes:
