@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtrail.llm import bpe, nearest, quality, sharding, token_files
+from tagtrail.llm import bpe, lines, mixing, nearest, quality, sharding, token_files
 from tagtrail.session import fresh_path, table_root
 
 
@@ -65,3 +65,18 @@ def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Measures of every document and whether the quality rules keep it."""
     return quality.judge(_read(spark, root, "documents")).drop("n_lines")
+
+
+def line_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Lines counted and dropped in every document, and a digest of what is left."""
+    return lines.drop_repeated_lines(_read(spark, root, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Words that the mix takes of every document, beside its source's size and target."""
+    n_words = F.size(quality.words(F.coalesce(F.col("text"), F.lit(""))))
+    mixed = mixing.mix(_read(spark, root, "documents"), n_words)
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return mixed.select("doc_id", "source", "size", "source_size", "target", taken, "copies")
