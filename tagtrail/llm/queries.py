@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtrail.llm import bpe, lines, mixing, nearest, quality, sharding, token_files
+from tagtrail.llm import bpe, jaccard, lines, mixing, nearest, quality, sharding, token_files
 from tagtrail.session import fresh_path, table_root
 
 
@@ -80,3 +80,8 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     mixed = mixing.mix(_read(spark, root, "documents"), n_words)
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return mixed.select("doc_id", "source", "size", "source_size", "target", taken, "copies")
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 90% of their three-word shingles."""
+    return jaccard.near_duplicates(_read(spark, root, "documents"), words=3, percent=90)
