@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtrail.llm import bpe, jaccard, lines, mixing, nearest, quality, sharding, token_files
+from tagtrail.llm import bpe, jaccard, lines, mixing, nearest, pages, quality, sharding, token_files
 from tagtrail.session import fresh_path, table_root
 
 
@@ -85,3 +85,8 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 90% of their three-word shingles."""
     return jaccard.near_duplicates(_read(spark, root, "documents"), words=3, percent=90)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every stored page and its length."""
+    return pages.extract_text(_read(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
