@@ -237,3 +237,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     return signed.select("id", "n", "digest").join(same, "digest", "left").select(
         F.col("id").alias(key), F.col("n").cast("long").alias("n_shingles"), own.alias("component_id")
     )
+
+
+def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` without the near duplicates of a document with a smaller key. Texts without words and rows without a key stay."""
+    groups = near_duplicates(docs.select(key, text), words, percent, key, text)
+    others = groups.where(F.col("component_id") != F.col(key)).select(key).distinct()
+    return docs.join(others, key, "left_anti")

@@ -143,3 +143,11 @@ def mix(docs: DataFrame, size: Column, key: str = "doc_id", source: str = "sourc
     return decided.select(
         F.col("key").alias(key), F.col("source").alias(source), "size", "source_size", "target", copies.alias("copies")
     )
+
+
+def mixed_documents(docs: DataFrame, size: Column, key: str = "doc_id", source: str = "source") -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them. Rows with equal keys are taken as often as the one taken most."""
+    copies = mix(docs, size, key, source).groupBy(F.col(key).alias("_key")).agg(F.max("copies").alias("_copies"))
+    taken = docs.join(copies.where(F.col("_copies") > 0), F.col(key).eqNullSafe(F.col("_key")))
+    again = F.explode(F.sequence(F.lit(1), F.col("_copies")))
+    return taken.select(*(docs[c] for c in docs.columns), again.alias("_copy")).drop("_copy")
