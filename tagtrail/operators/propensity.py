@@ -41,31 +41,35 @@ def session_features(sessions: DataFrame) -> DataFrame:
     )
 
 
-def train_propensity(sessions: DataFrame, train_until: dt.date, model_path: str) -> PipelineModel:
-    """Fit on sessions with ``session_date <= train_until`` and save the pipeline."""
+def train_propensity(sessions: DataFrame, train_until: dt.date, model_path: str) -> bool:
+    """Fit on sessions with ``session_date <= train_until`` and save the pipeline; False if there are none."""
     data = session_features(sessions).where(F.col("session_date") <= F.lit(train_until))
     data = data.withColumn("y", F.col("label").cast("double"))
     if data.isEmpty():
-        raise ValueError(f"no sessions up to {train_until} to train on")
+        return False
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="y", regParam=0.01, maxIter=100),
         ]
     )
-    model = pipeline.fit(data)
-    model.write().overwrite().save(model_path)
-    return model
+    pipeline.fit(data).write().overwrite().save(model_path)
+    return True
 
 
-SCORES_SCHEMA = "unique_session_id string, label boolean, probability double"
+# What is said of every session as long as there is nothing to learn from.
+UNKNOWN_PROBABILITY = 0.5
 
 
-def score_propensity(sessions: DataFrame, score_from: dt.date, model_path: str) -> DataFrame:
-    """Purchase probability of sessions with ``session_date >= score_from`` from the saved model."""
-    model = PipelineModel.load(model_path)
+def score_propensity(sessions: DataFrame, score_from: dt.date, model_path: str | None) -> DataFrame:
+    """Purchase probability of sessions with ``session_date >= score_from`` from the saved model.
+
+    Without a model every session has ``UNKNOWN_PROBABILITY``.
+    """
     data = session_features(sessions).where(F.col("session_date") >= F.lit(score_from))
-    scored = model.transform(data)
+    if model_path is None:
+        return data.select("unique_session_id", "label", F.lit(UNKNOWN_PROBABILITY).alias("probability"))
+    scored = PipelineModel.load(model_path).transform(data)
     return scored.select(
         "unique_session_id", "label", vector_to_array("probability")[1].alias("probability")
     )

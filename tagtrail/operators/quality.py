@@ -54,19 +54,16 @@ EXPORT_OFFSET_MICROS = 10 * 3600 * 1_000_000
 def export_quality_report(events: DataFrame) -> DataFrame:
     """Per shard: repeats, missing identities, late rows, repeated keys, unreadable engagement.
 
-    Repeats are counted exactly without shuffling whole rows: rows are first
-    grouped by a 96-bit fingerprint of the row (``xxhash64`` and ``hash``),
-    which moves a few bytes per row; only fingerprint groups holding two or
-    more rows (the candidates, about the share of repeats) are checked
-    against their full rows, so a fingerprint collision cannot hide a
-    distinct row.
+    Rows are grouped by a 256-bit digest of all their columns, so repeats are
+    counted in one pass and whole rows are never shuffled.
     """
     cols = events.columns
     day_start = (
         F.unix_micros(F.to_timestamp(F.col("event_date"), "yyyyMMdd")) - F.lit(EXPORT_OFFSET_MICROS)
     )
-    fingerprint = [F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2")]
-    keys = ["table_suffix", "_h1", "_h2"]
+    # Four hashes with different beginnings: 256 bits say whether two rows are equal.
+    digest = [F.xxhash64(F.lit(i), *cols).alias(f"_h{i}") for i in range(4)]
+    keys = ["table_suffix", *(f"_h{i}" for i in range(4))]
     flags = {
         "no_user": F.col("user_pseudo_id").isNull(),
         "no_session_id": param_int("ga_session_id").isNull(),
@@ -75,36 +72,14 @@ def export_quality_report(events: DataFrame) -> DataFrame:
         "bad_engaged_rows": _bad_engaged(),
     }
     groups = events.select(
-        "table_suffix", *fingerprint, *[c.cast("int").alias(k) for k, c in flags.items()]
+        "table_suffix", *digest, *[c.cast("int").alias(k) for k, c in flags.items()]
     ).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *[F.sum(k).alias(k) for k in flags])
-    # the fingerprint groups feed both the per-shard sums and the candidates
-    from tagtrail.session import shared_dir
-
-    shared_dir(events.sparkSession)
-    groups = groups.checkpoint()
-
-    candidates = groups.where(F.col("n") >= 2).select(*keys)
-    checked = (
-        events.select("table_suffix", *fingerprint, F.struct(*cols).alias("_row"))
-        .join(candidates, keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.countDistinct("_row").alias("_distinct"))
-        .groupBy("table_suffix")
-        .agg(F.sum(F.col("_distinct") - 1).alias("_extra"))
-    )
     per_shard = groups.groupBy("table_suffix").agg(
-        F.sum("n").alias("rows"),
-        F.count(F.lit(1)).alias("_groups"),
+        F.sum("n").cast("long").alias("rows"),
+        (F.sum("n") - F.count(F.lit(1))).cast("long").alias("repeat_rows"),
         *[F.sum(k).cast("long").alias(k) for k in flags],
     )
-    out = per_shard.join(checked, "table_suffix", "left")
-    distinct_rows = F.col("_groups") + F.coalesce(F.col("_extra"), F.lit(0))
-    return out.select(
-        "table_suffix",
-        F.col("rows").cast("long").alias("rows"),
-        (F.col("rows") - distinct_rows).cast("long").alias("repeat_rows"),
-        *flags.keys(),
-    )
+    return per_shard.select("table_suffix", "rows", "repeat_rows", *flags)
 
 
 QUARANTINE_COLUMNS = ["table_suffix", "event_timestamp", "event_name", "user_pseudo_id", "reason"]

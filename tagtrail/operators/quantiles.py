@@ -1,16 +1,11 @@
 """Exact nearest-rank quantiles per group without gathering a whole group in one task.
 
 ``percentile_disc`` keeps every distinct value of a group in one buffer in
-one task, which a heavy group (the home page's LCP, say) cannot afford. This
-selection is exact and touches only a thin slice of each group:
-
-1. Per group: the count ``n`` and, from a mergeable quantile sketch
-   (``percentile_approx``, partial aggregation on the map side), a value
-   bracket ``[lo, hi]`` around the target rank ``k = ceil(p n)``.
-2. Per group, exactly: how many values lie below ``lo`` and inside the bracket.
-3. If the bracket holds rank ``k`` (it does whenever the sketch keeps its
-   error bound), only the values inside it are ranked; otherwise the group
-   falls back to ranking all its values. The answer is exact either way.
+one task, which a heavy group (the home page's LCP, say) cannot afford. Here
+equal values are counted first. The counts are then put in order of group and
+value over all tasks, so a heavy group spans many of them. Each task's total
+tells which task holds a group's rank, and only that task's counts are summed
+up one by one.
 """
 
 from __future__ import annotations
@@ -20,9 +15,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Sketch accuracy: rank error about 1/ACCURACY, so the bracket holds about
-# 4/ACCURACY of each group.
-ACCURACY = 10000
+from tagtrail.session import shared_dir
 
 
 def exact_quantile(
@@ -31,7 +24,6 @@ def exact_quantile(
     value: str,
     p: float,
     name: str,
-    accuracy: int = ACCURACY,
     extra: dict | None = None,
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
@@ -41,48 +33,26 @@ def exact_quantile(
     struct key, and struct keys with NULL fields match each other in joins.
     ``extra`` adds named aggregates per group over the same rows, which may
     use the ``keep`` columns. The narrow input rows are checkpointed to the
-    shared folder once, so the passes below read them instead of
-    recomputing the input (the export would otherwise be scanned per pass).
+    shared folder once, so the export isn't scanned for each aggregate.
     """
-    from tagtrail.session import shared_dir
-
     shared_dir(df.sparkSession)
-    margin = 2.0 / accuracy
-    lo_p, hi_p = max(0.0, p - margin), min(1.0, p + margin)
-    rows = (
-        df.select(F.struct(*group).alias("_g"), F.col(value).alias("_v"), *keep)
-        .where(F.col("_v").isNotNull())
-        .checkpoint()
-    )
-    extra_aggs = [e.alias(k) for k, e in (extra or {}).items()]
-    sketch = rows.groupBy("_g").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("_v", F.array(F.lit(lo_p), F.lit(hi_p)), accuracy).alias("_b"),
-        *extra_aggs,
-    ).select(
-        "_g",
-        "n",
-        *(extra or {}).keys(),
-        F.ceil(F.lit(p) * F.col("n")).cast("long").alias("_k"),
-        F.col("_b")[0].alias("_lo"),
-        F.col("_b")[1].alias("_hi"),
-    )
-    inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-    counts = rows.select("_g", "_v").join(sketch.select("_g", "_lo", "_hi"), "_g").groupBy("_g").agg(
-        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-        F.count_if(inside).alias("_inside"),
-    )
-    plan = sketch.join(counts, "_g").withColumn(
-        "_hit", (F.col("_k") > F.col("_below")) & (F.col("_k") <= F.col("_below") + F.col("_inside"))
-    )
-    candidates = rows.select("_g", "_v").join(plan, "_g").where(~F.col("_hit") | inside)
-    target = F.when(F.col("_hit"), F.col("_k") - F.col("_below")).otherwise(F.col("_k"))
-    w = Window.partitionBy("_g").orderBy("_v")
-    return (
-        candidates.withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == target)
-        .select(*[F.col(f"_g.{c}").alias(c) for c in group], "n", F.col("_v").alias(name), *(extra or {}).keys())
-    )
+    rows = df.select(F.struct(*group).alias("_g"), F.col(value).alias("_v"), *keep).where(F.col("_v").isNotNull())
+    rows = rows.checkpoint()
+    groups = rows.groupBy("_g").agg(F.count(F.lit(1)).alias("n"), *[e.alias(k) for k, e in (extra or {}).items()])
+
+    counts = rows.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    counts = counts.repartitionByRange("_g", "_v").withColumn("_task", F.spark_partition_id()).checkpoint()
+    # One row for each task that holds part of a group.
+    tasks = counts.groupBy("_g", "_task").agg(F.sum("_c").alias("_sum"))
+    before = F.sum("_sum").over(Window.partitionBy("_g").orderBy("_task")) - F.col("_sum")
+    rank = F.ceil(F.lit(p) * F.col("n")).cast("long")
+    held = (F.col("_k") > F.col("_before")) & (F.col("_k") <= F.col("_before") + F.col("_sum"))
+    tasks = tasks.withColumn("_before", before).join(groups.withColumn("_k", F.greatest(rank, F.lit(1))), "_g").where(held)
+
+    reached = F.sum("_c").over(Window.partitionBy("_g").orderBy("_v")) + F.col("_before")
+    found = counts.join(tasks, ["_g", "_task"]).withColumn("_reached", reached)
+    found = found.where((F.col("_reached") >= F.col("_k")) & (F.col("_reached") - F.col("_c") < F.col("_k")))
+    return found.select(*[F.col(f"_g.{c}").alias(c) for c in group], "n", F.col("_v").alias(name), *(extra or {}).keys())
 
 
 def nearest_rank_position(n: int, p: float) -> int:

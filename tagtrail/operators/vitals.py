@@ -9,7 +9,7 @@ map side removes repeated reports before the shuffle). Session labels of the
 summary are a second, much smaller aggregate joined back on the session id,
 rather than a window over the session: a window would put every instance of a
 hot session in one task, while a join lets adaptive execution split a skewed
-partition. Percentiles are exact (``percentile_disc``) or sketch based
+partition. Percentiles are exact (``operators.quantiles``) or sketch based
 (``percentile_approx``) per group, never collected on the driver.
 """
 
@@ -36,6 +36,7 @@ from tagtrail.functions.web import (
     rating_class,
     trunc_toward_zero,
 )
+from tagtrail.session import shared_dir
 
 METRICS = ["LCP", "FID", "CLS", "TTFB", "FCP", "INP"]
 # Events that only feed the session labels of the summary.
@@ -122,7 +123,8 @@ def web_vitals_summary(events: DataFrame, per_user: bool = False, seconds: bool
 
     Sessions are keyed by ``ga_session_id`` alone by default, as the export's
     own summary does (users sharing an id share labels); ``per_user=True``
-    keys them by user and session id. ``seconds=True`` shows LCP, TTFB and
+    keys them by user and session id. The rating and the debug target are
+    those of the report with the largest value, the latest if several have it. ``seconds=True`` shows LCP, TTFB and
     FCP in seconds instead of milliseconds.
     """
     rows = _summary_rows(events, per_user)
@@ -131,8 +133,10 @@ def web_vitals_summary(events: DataFrame, per_user: bool = False, seconds: bool
     name = F.col("event_name")
     is_label = name.isin(LABEL_EVENTS)
 
-    # One aggregate over the rows; the session labels are then derived from
-    # its (much smaller) output, so the export is scanned once.
+    # One aggregate over the rows. The session labels are derived from its
+    # (much smaller) output, which is stored so that the export is read once.
+    shared_dir(events.sparkSession)
+    report = F.struct("value", "event_timestamp", "metric_rating", "debug_target", "debug_target2")
     groups = rows.groupBy(*group_key).agg(
         F.max(F.when(is_label, 1).otherwise(0)).alias("_has_label_row"),
         F.max((name == "first_visit").cast("int")).alias("_fv"),
@@ -142,6 +146,7 @@ def web_vitals_summary(events: DataFrame, per_user: bool = False, seconds: bool
         F.max("event_timestamp").alias("_max_ts"),
         F.max("event_date").alias("_max_date"),
         F.sum("purchase_revenue").alias("session_revenue"),
+        F.max(report).alias("_top"),
         *[
             F.max(c).alias(c)
             for c in [
@@ -155,10 +160,7 @@ def web_vitals_summary(events: DataFrame, per_user: bool = False, seconds: bool
                 "traffic_name",
                 "traffic_source",
                 "page_location",
-                "debug_target",
-                "debug_target2",
                 *([] if per_user else ["user_pseudo_id"]),
-                "metric_rating",
                 "page_type",
                 "continent",
                 "region",
@@ -170,6 +172,7 @@ def web_vitals_summary(events: DataFrame, per_user: bool = False, seconds: bool
             ]
         ],
     )
+    groups = groups.select("*", "_top.metric_rating", "_top.debug_target", "_top.debug_target2").checkpoint()
     labels = groups.groupBy(*session_key).agg(
         F.max("_fv").alias("_first_visit"), F.max("_eng").alias("_engaged")
     )
@@ -501,12 +504,16 @@ def _vitals_sql() -> dict[str, str]:
         key = "user_pseudo_id, ga_session_id" if per_user else "ga_session_id"
         pick = [
             "country", "call_ms", "call_sequence", "page_ms", "device_category", "device_os",
-            "traffic_medium", "traffic_name", "traffic_source", "page_location", "debug_target",
-            "debug_target2", *([] if per_user else ["user_pseudo_id"]), "metric_rating", "page_type",
+            "traffic_medium", "traffic_name", "traffic_source", "page_location",
+            *([] if per_user else ["user_pseudo_id"]), "page_type",
             "continent", "region", "device_browser", "effective_connection_type", "save_data",
             "width", "height",
         ]
+        reported = ["metric_rating", "debug_target", "debug_target2"]
+        top = ", ".join(f"{c} DESC NULLS LAST" for c in ["v", "event_timestamp", *reported])
         user_filter = "AND user_pseudo_id IS NOT NULL" if per_user else ""
+        seconds = "metric_value / CASE WHEN metric_name IN ('LCP', 'TTFB', 'FCP') THEN 1000 ELSE 1 END"
+        value = "metric_value" if per_user else seconds
         return f"""
 WITH r AS (
   SELECT {dint('ga_session_id')} AS ga_session_id, {dstring('metric_id')} AS metric_id, event_name,
@@ -529,7 +536,8 @@ i AS (
     max(CASE WHEN event_name IN ('first_visit', 'purchase') THEN 1 ELSE 0 END) AS has_label,
     min(CASE WHEN event_name NOT IN ('first_visit', 'purchase') THEN event_name END) AS metric_name,
     max(v) AS metric_value, max(event_timestamp) AS max_ts, max(event_date) AS max_date,
-    sum(pr) AS session_revenue, {', '.join(f'max({c}) AS {c}' for c in pick)}
+    sum(pr) AS session_revenue, {', '.join(f'first({c} ORDER BY {top}) AS {c}' for c in reported)},
+    {', '.join(f'max({c}) AS {c}' for c in pick)}
   FROM r2 GROUP BY {key}, metric_id
 ), l AS (
   SELECT {key}, max(CASE WHEN event_name = 'first_visit' THEN 1 ELSE 0 END) AS fv, max(engaged) AS eng
@@ -543,7 +551,7 @@ SELECT current_timestamp AS last_updated, ga_session_id,
   traffic_source, {dpath('page_location')} AS page_path,
   debug_target || coalesce(debug_target2, '') AS debug_target,
   {dts('max_ts')} AS event_timestamp, CAST(strptime(max_date, '%Y%m%d') AS DATE) AS event_date,
-  metric_id, metric_value, user_pseudo_id, session_revenue, metric_rating, page_location, page_type,
+  metric_id, {value} AS metric_value, user_pseudo_id, session_revenue, metric_rating, page_location, page_type,
   continent, region, device_browser, effective_connection_type, save_data, width, height, metric_name,
   CASE WHEN metric_rating = 'good' THEN 'Good'
        WHEN metric_rating IN ('ni', 'needs-improvement') THEN 'Needs Improvement'

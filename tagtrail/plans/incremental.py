@@ -81,6 +81,7 @@ def refresh_sessions(
     initial_days: int | None = None,
     max_session_days: int = 1,
     version: str = SESSIONS_VERSION,
+    since: dt.date | None = None,
 ) -> dict:
     """Bring the sessions table ``name`` up to date from ``events``.
 
@@ -92,6 +93,10 @@ def refresh_sessions(
     ``unique_session_id``. Each touched ``session_date_pt`` partition is
     rewritten with its survivors. An empty table is loaded from every shard,
     or from the last ``initial_days`` days.
+
+    ``since`` names the oldest shard that was exported again; the cutoff then
+    reaches back to it. The scan always goes on to the newest stored day, even
+    past ``as_of``, so no row is removed whose shard isn't read again.
     """
     as_of = _as_date(as_of)
     _ensure_namespace_of(spark, name)
@@ -103,31 +108,37 @@ def refresh_sessions(
         source = events
         if initial_days is not None:
             source = shard_range(events, as_of - dt.timedelta(days=initial_days), as_of)
-        tables.append_rows(user_sessions(source), name)
+        tables.append_rows(user_sessions(source), name, "session_date_pt")
         return {"cutoff": None, "mode": "initial"}
 
+    as_of = max(as_of, cutoff + dt.timedelta(days=lookback_days + 1))
+    cutoff = min(cutoff, since or cutoff)
     scan = shard_range(events, cutoff - dt.timedelta(days=max_session_days), as_of)
     fresh = user_sessions(scan, extra={"_last_event_date": F.max("event_date")}).where(
         F.to_date(F.col("_last_event_date"), "yyyyMMdd") >= F.lit(cutoff)
     ).drop("_last_event_date")
     fresh = fresh.persist()
-    stored = spark.table(name)
+    # A stored session of the same id began at most a session's length before what the scan saw of it.
+    day = F.col("session_date_pt")
+    first = fresh.agg(F.min(F.least(day, F.lit(cutoff)))).first()[0] or cutoff
+    first -= dt.timedelta(days=max_session_days + 1)
+    stored = spark.table(name).where((day >= F.lit(first)) | day.isNull())
     fresh_keys = fresh.select("unique_session_id")
     replaced = stored.join(fresh_keys, "unique_session_id", "left_semi")
 
+    removed = F.coalesce(F.col("session_date") >= F.lit(cutoff), F.lit(False))
     touched_rows = (
-        stored.where(F.col("session_date") >= F.lit(cutoff))
+        stored.where(removed)
         .select("session_date_pt")
         .unionByName(replaced.select("session_date_pt"))
         .unionByName(fresh.select("session_date_pt"))
         .distinct()
         .collect()
     )
-    touched = sorted(str(r[0]) for r in touched_rows if r[0] is not None)
-    survivors = (
-        stored.where(F.col("session_date_pt").isin(touched) & (F.col("session_date") < F.lit(cutoff)))
-        .join(fresh_keys, "unique_session_id", "left_anti")
-    )
+    days = sorted(str(r[0]) for r in touched_rows if r[0] is not None)
+    touched = days + [None] * any(r[0] is None for r in touched_rows)
+    rewritten = day.isin(days) | (day.isNull() if None in touched else F.lit(False))
+    survivors = stored.where(rewritten & ~removed).join(fresh_keys, "unique_session_id", "left_anti")
     new_rows = survivors.unionByName(fresh.select(*stored.columns))
     tables.replace_partitions(spark, name, new_rows, "session_date_pt", touched)
     fresh.unpersist()
@@ -168,7 +179,12 @@ def ensure_error_table(spark: SparkSession, name: str) -> None:
 
 
 def refresh_errors(
-    spark: SparkSession, events: DataFrame, name: str, as_of: dt.date | str, lookback_days: int = 2
+    spark: SparkSession,
+    events: DataFrame,
+    name: str,
+    as_of: dt.date | str,
+    lookback_days: int = 2,
+    since: dt.date | None = None,
 ) -> dict:
     """Append unseen exceptions to the error table ``name``; never update stored rows.
 
@@ -179,7 +195,8 @@ def refresh_errors(
     ``error_message`` and ``page_location``, NULLs counting as equal; so
     rerunning adds nothing, while repeats inside the source are all kept.
     The stored side of the match reads only partitions from the earliest
-    candidate day on.
+    candidate day on, and the rows without a readable time. ``since`` names
+    the oldest shard that was exported again; the cutoff then reaches back to it.
     """
     as_of = _as_date(as_of)
     _ensure_namespace_of(spark, name)
@@ -194,16 +211,15 @@ def refresh_errors(
         )
 
     if cutoff is None:
-        tables.append_rows(stamped(website_errors(events)), name)
+        tables.append_rows(stamped(website_errors(events)), name, "event_day")
         return {"cutoff": None, "mode": "initial"}
 
+    cutoff = min(cutoff, since or cutoff)
     candidates = website_errors(shard_range(events, cutoff, as_of - dt.timedelta(days=1))).persist()
     first_day = candidates.agg(F.min(F.to_date("event_timestamp"))).first()[0]
-    if first_day is None:
-        candidates.unpersist()
-        return {"cutoff": cutoff, "mode": "incremental", "inserted": 0}
-    target = spark.table(name).where(F.col("event_day") >= F.lit(first_day))
+    day = F.col("event_day")
+    target = spark.table(name).where(day.isNull() | (day >= F.lit(first_day)))
     unseen = merge_insert_only(candidates, target, ERROR_MATCH_KEYS)
-    tables.append_rows(stamped(unseen), name)
+    tables.append_rows(stamped(unseen), name, "event_day")
     candidates.unpersist()
     return {"cutoff": cutoff, "mode": "incremental"}

@@ -27,8 +27,8 @@ def export(spark: SparkSession, root: str) -> DataFrame:
 
 def _rebuilt(spark: SparkSession, df: DataFrame, name: str, day, cluster_by=None, day_name="event_day"):
     table = f"{tables.report_namespace(spark)}.{name}"
-    tables.replace_table(df, table, day, day_name=day_name, cluster_by=cluster_by)
-    return spark.table(table).select(*df.columns)
+    build = tables.replace_table(df, table, day, day_name=day_name, cluster_by=cluster_by)
+    return spark.table(build).select(*df.columns)
 
 
 # ---------------------------------------------------------------- sessions
@@ -44,8 +44,8 @@ def user_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def web_vitals_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Summary rebuilt whole, partitioned by UTC day and clustered by metric."""
-    df = vit.web_vitals_summary(export(spark, root))
+    """Summary rebuilt whole, partitioned by UTC day and clustered by metric; LCP, TTFB and FCP in seconds."""
+    df = vit.web_vitals_summary(export(spark, root), seconds=True)
     return _rebuilt(
         spark, df, "web_vitals_summary", F.to_date("event_timestamp"), cluster_by=["metric_name"]
     )
@@ -366,10 +366,9 @@ def quarantine_bad_events(spark: SparkSession, root: str) -> DataFrame:
     from tagtrail.operators.quality import split_quarantine
 
     clean, bad = split_quarantine(export(spark, root))
-    ns = tables.report_namespace(spark)
-    clean.write.mode("overwrite").format("parquet").partitionBy("table_suffix").saveAsTable(f"{ns}.export_clean")
-    bad.write.mode("overwrite").format("parquet").saveAsTable(f"{ns}.export_quarantine")
-    return spark.table(f"{ns}.export_quarantine").select(*bad.columns)
+    shard = F.col("table_suffix")
+    _rebuilt(spark, clean, "export_clean", shard, day_name="table_suffix")
+    return _rebuilt(spark, bad, "export_quarantine", shard, day_name="table_suffix")
 
 
 def flatten_event_params(spark: SparkSession, root: str) -> DataFrame:
@@ -469,14 +468,10 @@ def purchase_propensity(spark: SparkSession, root: str) -> DataFrame:
     """Train on sessions up to 2024-01-20, save the model, score sessions from 2024-01-21."""
     import datetime as dt
 
-    from tagtrail.operators.propensity import SCORES_SCHEMA, score_propensity, train_propensity
+    from tagtrail.operators.propensity import score_propensity, train_propensity
     from tagtrail.session import fresh_path
 
     sessions = ses.user_sessions(export(spark, root))
     path = fresh_path(spark, "models/purchase_propensity")
-    try:
-        train_propensity(sessions, dt.date.fromisoformat(PROPENSITY_TRAIN_UNTIL), path)
-    except ValueError:
-        # nothing to learn from: there is no model, so no session gets a score
-        return spark.createDataFrame([], SCORES_SCHEMA)
-    return score_propensity(sessions, dt.date.fromisoformat(PROPENSITY_SCORE_FROM), path)
+    trained = train_propensity(sessions, dt.date.fromisoformat(PROPENSITY_TRAIN_UNTIL), path)
+    return score_propensity(sessions, dt.date.fromisoformat(PROPENSITY_SCORE_FROM), path if trained else None)

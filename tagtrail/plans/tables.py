@@ -2,8 +2,9 @@
 
 Two kinds of tables are written:
 
-* **Rebuilt tables** (web vitals, errors, page views, sessions): replaced
-  whole on every run, as day-partitioned Parquet catalog tables. Rows are
+* **Rebuilt tables** (web vitals, errors, page views, sessions): built anew
+  on every run, as day-partitioned Parquet catalog tables behind a view that
+  shows the newest complete build. Rows are
   rebalanced by day before writing (the ``rebalance`` hint): adaptive
   execution sizes the write tasks from the measured shuffle, splitting a
   heavy day over several tasks and merging small days, so files come out
@@ -21,6 +22,8 @@ staging table, which a later run replays if the overwrite did not finish.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -32,18 +35,23 @@ def replace_table(
     day_name: str = "event_day",
     cluster_by: list[str] | None = None,
 ) -> str:
-    """Replace catalog table ``name`` with ``df``, partitioned by ``day``.
+    """Build ``df`` as a new table and let the view ``name`` show it; returns the new table's name.
+
+    The view changes only when the build is complete, so a rebuild that fails
+    leaves the old contents in place, and readers of an earlier build keep
+    what they opened. Earlier builds stay until someone drops them.
 
-    The table is replaced whole through the catalog (``saveAsTable`` in
-    overwrite mode), so Spark swaps its contents; ``cluster_by`` columns are
-    co-located inside each day (sorted within the files), which keeps
-    per-metric reads of a day to few row groups.
+    The table is partitioned by ``day``; ``cluster_by`` columns are co-located
+    inside each day (sorted within the files), which keeps per-metric reads of
+    a day to few row groups.
     """
     keys = [day_name, *(cluster_by or [])]
     staged = df.withColumn(day_name, day) if day_name not in df.columns else df
     out = staged.hint("rebalance", day_name).sortWithinPartitions(*keys)
-    out.write.mode("overwrite").format("parquet").partitionBy(day_name).saveAsTable(name)
-    return name
+    build = f"{name}__{uuid.uuid4().hex[:12]}"
+    out.write.format("parquet").partitionBy(day_name).saveAsTable(build)
+    df.sparkSession.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {build}")
+    return build
 
 
 # ---------------------------------------------------------------------------
@@ -52,11 +60,8 @@ def replace_table(
 
 
 def report_namespace(spark: SparkSession, namespace: str = "tagtrail") -> str:
-    """The namespace of the report tables, created below the shared folder when absent."""
-    from tagtrail.session import fresh_path
-
-    if not spark.catalog.databaseExists(namespace):
-        ensure_namespace(spark, namespace, fresh_path(spark, f"{namespace}.db"))
+    """The namespace of the report tables, created in the warehouse when absent."""
+    ensure_namespace(spark, namespace)
     return namespace
 
 
@@ -117,21 +122,23 @@ def versioned_table(
 
     The stored version is compared exactly (``'5.80'`` differs from
     ``'5.8'``). On a mismatch the table is dropped and recreated empty, which
-    forces a full load and loses its history.
+    forces a full load and loses its history. Rows staged for the old table
+    go with it.
     """
     if table_exists(spark, name):
         stored = table_properties(spark, name).get(VERSION_KEY)
         if stored == version:
             return False
+        spark.sql(f"DROP TABLE IF EXISTS {_staging_name(name)}")
         spark.sql(f"DROP TABLE {name}")
     ensure_table(spark, name, schema, partition_col, {VERSION_KEY: version})
     return True
 
 
-def append_rows(df: DataFrame, name: str) -> None:
-    """Append ``df`` to table ``name`` by column name."""
+def append_rows(df: DataFrame, name: str, partition_col: str) -> None:
+    """Append ``df`` to table ``name`` by column name, with few files for each partition."""
     target = df.sparkSession.table(name).columns
-    df.select(*target).write.insertInto(name)
+    df.select(*target).hint("rebalance", partition_col).write.insertInto(name)
 
 
 def partition_values(spark: SparkSession, name: str) -> list[str]:
@@ -143,12 +150,16 @@ def drop_partitions(spark: SparkSession, name: str, partition_col: str, values:
     """Drop whole partitions; other partitions are not rewritten."""
     if not values:
         return
-    specs = ", ".join(f"PARTITION (`{partition_col}` = '{v}')" for v in values)
+    given = ("NULL" if v == NO_DAY else f"'{v}'" for v in values)
+    specs = ", ".join(f"PARTITION (`{partition_col}` = {v})" for v in given)
     spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {specs}")
 
 
 STAGED_KEY = "staged_complete"
 
+# How the catalog names the partition of rows whose partition column is NULL.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _staging_name(name: str) -> str:
     return f"{name}__staging"
@@ -159,14 +170,15 @@ def replace_partitions(
     name: str,
     rows: DataFrame,
     partition_col: str,
-    touched: list[str],
+    touched: list[str | None],
 ) -> None:
     """Rewrite partitions ``touched`` of ``name`` with ``rows``.
 
     ``rows`` must hold the complete new contents of every touched partition
     (survivors plus replacements). They are staged in a table first; the
     staged rows then overwrite their partitions in dynamic mode, and touched
-    partitions that received no rows are dropped. A run that dies after
+    partitions that received no rows are dropped. None stands for the partition
+    of rows without a day. A run that dies after
     staging leaves the staging table marked complete, and
     :func:`replay_staged` finishes it.
     """
@@ -180,7 +192,7 @@ def replace_partitions(
         .partitionBy(partition_col)
         .saveAsTable(staging)
     )
-    set_table_property(spark, staging, "touched", ",".join(touched))
+    set_table_property(spark, staging, "touched", ",".join(NO_DAY if t is None else t for t in touched))
     set_table_property(spark, staging, STAGED_KEY, "true")
     replay_staged(spark, name, partition_col)
 
@@ -222,6 +234,6 @@ def expire_partitions(
     if isinstance(as_of, str):
         as_of = dt.date.fromisoformat(as_of)
     limit = (as_of - dt.timedelta(days=days)).isoformat()
-    expired = [v for v in partition_values(spark, name) if v < limit]
+    expired = [v for v in partition_values(spark, name) if v != NO_DAY and v < limit]
     drop_partitions(spark, name, partition_col, expired)
     return expired

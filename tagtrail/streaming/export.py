@@ -47,32 +47,29 @@ def finish_active_users(users: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def shard_refresher(spark: SparkSession, sessions_table: str, errors_table: str, export_path: str):
-    """``foreachBatch`` body: refresh both tables up to the newest daily shard of the batch.
-
-    The batch only says which daily shards arrived; the refreshes read the
-    export folder itself (with partition pruning on the suffix). A batch
-    holding several shards (a catch-up after a stop) is refreshed once with
-    ``as_of`` the day after its newest shard, which leaves the same tables
-    as refreshing after each shard in turn, since a refresh over several new
-    shards equals one after each of them. A re-exported shard simply
-    reprocesses its days.
+    """``foreachBatch`` body: refresh both tables for the daily shards that arrived.
+
+    The batch only says which shards arrived; the refreshes read the export
+    folder itself (with partition pruning on the suffix), from the oldest
+    arrived shard or the usual lookback on, whichever is earlier, up to the
+    newest shard there is. So a day that is exported again is reprocessed
+    together with all days after it, and a batch of several shards leaves the
+    same tables as one refresh for each.
     """
     from tagtrail.sources.export import read_export
 
+    def day(suffix: str) -> dt.date:
+        return dt.datetime.strptime(suffix, "%Y%m%d").date()
+
     def run(batch: DataFrame, _batch_id: int) -> None:
-        newest = (
-            batch.where(F.col("table_suffix").rlike("^[0-9]{8}$"))
-            .agg(F.max("table_suffix"))
-            .first()[0]
-        )
-        if newest is None:
+        daily = F.col("table_suffix").rlike("^[0-9]{8}$")
+        oldest = batch.where(daily).agg(F.min("table_suffix")).first()[0]
+        if oldest is None:
             return
-        as_of = dt.datetime.strptime(newest, "%Y%m%d").date() + dt.timedelta(days=1)
-        events = read_export(spark, export_path).where(
-            F.col("table_suffix").rlike("^[0-9]{8}$") & (F.col("table_suffix") <= newest)
-        )
-        refresh_sessions(spark, events, sessions_table, as_of)
-        refresh_errors(spark, events, errors_table, as_of)
+        events = read_export(spark, export_path).where(daily)
+        as_of = day(events.agg(F.max("table_suffix")).first()[0]) + dt.timedelta(days=1)
+        refresh_sessions(spark, events, sessions_table, as_of, since=day(oldest))
+        refresh_errors(spark, events, errors_table, as_of, since=day(oldest))
 
     return run
 

@@ -11,6 +11,7 @@ and repeated keys are valid JSON. A message that does not parse is marked
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,6 +20,8 @@ from pyspark.sql import types as T
 
 UNKNOWN = "unknown"
 
+_HALF_PAIRS = re.compile("[\\ud800-\\udfff]")
+
 PARSED = T.StructType(
     [T.StructField("resource_name", T.StringType()), T.StructField("malformed", T.BooleanType())]
 )
@@ -29,16 +32,20 @@ def _no_constants(name: str):
 
 
 def resource_of(text: str | None) -> tuple[str, bool]:
-    """(resource name or 'unknown', whether the text is not valid JSON)."""
+    """(resource name or 'unknown', whether the text is not valid JSON).
+
+    Half a surrogate pair can be escaped in JSON but not written as UTF-8; it
+    becomes U+FFFD. Numbers are not converted, so they may have any length.
+    """
     if text is None:
         return UNKNOWN, True
     try:
-        doc = json.loads(text, parse_constant=_no_constants)
+        doc = json.loads(text, parse_constant=_no_constants, parse_int=str, parse_float=str)
     except (ValueError, RecursionError):
         return UNKNOWN, True
     payload = doc.get("protoPayload") if isinstance(doc, dict) else None
     name = payload.get("resourceName") if isinstance(payload, dict) else None
-    return (name, False) if isinstance(name, str) else (UNKNOWN, False)
+    return (_HALF_PAIRS.sub("\ufffd", name), False) if isinstance(name, str) else (UNKNOWN, False)
 
 
 @F.pandas_udf(PARSED)

@@ -55,9 +55,7 @@ def test_exact_quantile_matches_sorting(spark):
         for _ in range(n):
             rows.append((g, float(rnd.randint(0, 50)) if g == "dup" else rnd.random() * 1000))
     df = spark.createDataFrame(rows, "g string, v double")
-    # a tiny sketch accuracy forces brackets that miss, exercising the fallback
-    for acc in (10000, 10):
-        got = {r.g: (r.n, r.q) for r in exact_quantile(df, ["g"], "v", 0.75, "q", accuracy=acc).collect()}
-        for g in {r[0] for r in rows}:
-            vals = sorted(v for k, v in rows if k == g)
-            assert got[g] == (len(vals), vals[nearest_rank_position(len(vals), 0.75) - 1])
+    got = {r.g: (r.n, r.q) for r in exact_quantile(df, ["g"], "v", 0.75, "q").collect()}
+    for g in {r[0] for r in rows}:
+        vals = sorted(v for k, v in rows if k == g)
+        assert got[g] == (len(vals), vals[nearest_rank_position(len(vals), 0.75) - 1])
