@@ -36,6 +36,9 @@ CHUNK = 1 << 16
 #: Global orders under which candidates must agree.
 ORDERS = 3
 
+#: Ids that may be sent to every executor: about 200 MB as a hash table.
+BROADCAST_IDS = 4_000_000
+
 _ODD = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 _SIGNATURE = f"struct<n:int,digest:binary,{','.join(f'p{k}:array<int>' for k in range(ORDERS))}>"
 
@@ -159,6 +162,11 @@ def _similar(words: int, percent: int):
     return F.arrow_udf(run, "boolean")
 
 
+def _small_or_whole(ids: DataFrame) -> DataFrame:
+    """``ids`` (stored rows of one column), marked for broadcast if they are few, so that texts needn't be shuffled to meet them."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose texts are similar: first by all orders' prefixes, then by the texts."""
 
@@ -173,8 +181,8 @@ def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, perc
     for k in range(ORDERS):
         near = near.where(_common(F.col(f"p{k}_a"), F.col(f"p{k}_b")) >= least)
     near = near.select("a", "b").checkpoint()
-    ids = near.select(F.col("a").alias("id")).union(near.select("b")).distinct()
-    own = texts.join(ids, "id").checkpoint()
+    ids = near.select(F.col("a").alias("id")).union(near.select("b")).distinct().checkpoint()
+    own = texts.join(_small_or_whole(ids), "id").checkpoint()
     both = near.join(own.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
         own.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"
     )
@@ -242,5 +250,5 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the near duplicates of a document with a smaller key. Texts without words and rows without a key stay."""
     groups = near_duplicates(docs.select(key, text), words, percent, key, text)
-    others = groups.where(F.col("component_id") != F.col(key)).select(key).distinct()
-    return docs.join(others, key, "left_anti")
+    others = groups.where(F.col("component_id") != F.col(key)).select(key).distinct().checkpoint()
+    return docs.join(_small_or_whole(others), key, "left_anti")
