@@ -35,12 +35,12 @@ def resource_of(text: str | None) -> tuple[str, bool]:
     """(resource name or 'unknown', whether the text is not valid JSON).
 
     Half a surrogate pair can be escaped in JSON but not written as UTF-8; it
-    becomes U+FFFD. Numbers are not converted, so they may have any length.
+    becomes U+FFFD. Whole numbers are read as doubles, so they may have any length.
     """
     if text is None:
         return UNKNOWN, True
     try:
-        doc = json.loads(text, parse_constant=_no_constants, parse_int=str, parse_float=str)
+        doc = json.loads(text, parse_constant=_no_constants, parse_int=float)
     except (ValueError, RecursionError):
         return UNKNOWN, True
     payload = doc.get("protoPayload") if isinstance(doc, dict) else None

@@ -32,6 +32,10 @@ def test_resource_rules():
     assert notes.resource_of('{"protoPayload":{"resourceName":"x"}') == ("unknown", True)
     assert notes.resource_of('{"a":1} tail') == ("unknown", True)
     assert notes.resource_of('{"protoPayload":{"resourceName":"x","resourceName":"y"}}') == ("y", False)
+    # Made-up messages that are valid but awkward.
+    assert notes.resource_of('{"protoPayload":{"resourceName":"a\\ud800b"}}') == ("a\ufffdb", False)
+    assert notes.resource_of('{"n":' + "9" * 9000 + ',"protoPayload":{"resourceName":"x"}}') == ("x", False)
+    assert notes.resource_of("[" * 200_000)[0] == "unknown"
 
 
 def test_notification_resources_one_row_per_message(spark, medium):
