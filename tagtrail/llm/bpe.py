@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 #: How byte-level vocabularies cut text into the pieces that merges stay inside.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: Words, and pieces of words, whose ids a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+#: Pieces of texts, and pairs of tokens, that a Python worker remembers before it starts afresh.
+REMEMBERED_PIECES = 500_000
 
 #: Token ids decoded at a time, which bounds the index arrays.
 DECODED_AT_ONCE = 1 << 20
@@ -34,20 +34,26 @@ DECODED_AT_ONCE = 1 << 20
 _NEVER = float("inf")
 
 
-def _printable_bytes() -> dict[str, int]:
+def printable_bytes() -> dict[str, int]:
     """Byte of each character in a byte-level vocabulary file: printable ones stand for themselves."""
     own = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = [b for b in range(256) if b not in set(own)]
     return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-class BytePairTokenizer:
-    """Encoder and decoder for a ``tokenizers`` JSON definition of a byte-level BPE."""
+def _vocabulary(spec: dict) -> dict[str, int]:
+    """Id of each token, given with one character for each byte."""
+    to_byte = printable_bytes()
+    return {bytes(map(to_byte.__getitem__, t)).decode("latin-1"): i for t, i in spec["model"]["vocab"].items()}
+
+
+class BytePairEncoder:
+    """Encoder for a ``tokenizers`` JSON definition of a byte-level BPE."""
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
-        to_byte = _printable_bytes()
-        vocabulary = {bytes(map(to_byte.__getitem__, t)).decode("latin-1"): i for t, i in spec["model"]["vocab"].items()}
+        to_byte = printable_bytes()
+        vocabulary = _vocabulary(spec)
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._added = regex.compile("|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) or r"(?!)")
         self._pieces = regex.compile(PIECES)
@@ -66,15 +72,9 @@ class BytePairTokenizer:
         self._compatible: dict[tuple[int, int], bool] = {}
         self._vocabulary = vocabulary
         self._texts = {i: t for t, i in vocabulary.items()}
+        self._sizes = {i: len(t) for t, i in vocabulary.items()}
         self._shortened: dict[int, int | None] = {}
         self._known: dict[str, bytes] = {}
-        self._words: dict[str, bytes] = {}
-
-        texts = {i: t.encode("latin-1") for t, i in vocabulary.items()} | {i: t.encode() for t, i in self.added.items()}
-        table = [texts.get(i, b"") for i in range(max(texts, default=-1) + 1)]
-        self._bytes = np.frombuffer(b"".join(table), np.uint8)
-        self._lengths = np.array([len(t) for t in table], np.int64)
-        self._offsets = np.cumsum(self._lengths) - self._lengths
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """The tokens that were at one edge of ``token`` while it was merged, with the rank that ended each."""
@@ -91,14 +91,14 @@ class BytePairTokenizer:
         It does unless some merge across the border comes before the merges
         that use up either neighbour. Equal merges run from left to right.
         """
-        known = self._compatible.get((left, right))
-        if known is None:
-            known = not any(
-                (rank := self._merge.get((a, b), _NEVER)) < a_end and rank <= b_end and rank < _NEVER
-                for a, a_end in self._edge(left, 1)
-                for b, b_end in self._edge(right, 0)
-            )
-            self._compatible[left, right] = known
+        known = not any(
+            (rank := self._merge.get((a, b), _NEVER)) < a_end and rank <= b_end and rank < _NEVER
+            for a, a_end in self._edge(left, 1)
+            for b, b_end in self._edge(right, 0)
+        )
+        if len(self._compatible) >= REMEMBERED_PIECES:
+            self._compatible.clear()
+        self._compatible[left, right] = known
         return known
 
     def _shorter(self, token: int) -> int | None:
@@ -111,63 +111,47 @@ class BytePairTokenizer:
 
     def encode_piece(self, piece: str) -> list[int]:
         """Ids of one piece, which merges do not leave, given with one character for each byte."""
-        size = len(piece)
+        size, lengths, compatible, shortened = len(piece), self._sizes, self._compatible, self._shortened
         longest = [0] * size
         for last, (before, token) in self._automaton.iter(piece):  # by last byte, so longer ones come later
             longest[last - before] = token
-        dead = bytearray(size + 1)
-        taken: list[int] = []
-        at, token = 0, longest[0] if size else None
+        longest.append(None)
+        dead: set[int] = set()
+        taken = [-1]  # nothing before the first token
+        at, token = 0, longest[0]
         while at < size:
             if token is None:
-                dead[at] = 1
+                dead.add(at)
                 token = taken.pop()
-                at -= len(self._texts[token])
-                token = self._shorter(token)
-                continue
-            end = at + len(self._texts[token])
-            if dead[end] or taken and not self._may_follow(taken[-1], token):
-                token = self._shorter(token)
-                continue
-            taken.append(token)
-            at, token = end, longest[end] if end < size else None
-        return taken
-
-    def _encode_plain(self, text: str) -> bytes:
-        """Ids, as little-endian 32-bit integers, of text cut by the pattern."""
-        out = []
-        for piece in self._pieces.findall(text):
-            ids = self._known.get(piece)
-            if ids is None:
-                ids = np.array(self.encode_piece(piece.encode().decode("latin-1")), "<i4").tobytes()
-                self._remember(self._known, piece, ids)
-            out.append(ids)
-        return b"".join(out)
-
-    @staticmethod
-    def _remember(known: dict[str, bytes], text: str, ids: bytes) -> None:
-        if len(text) <= 64:
-            if len(known) >= REMEMBERED_WORDS:
-                known.clear()
-            known[text] = ids
-
-    def _word(self, word: str) -> bytes | None:
-        """Ids of a space and the word after it; None if white space follows the space, as its cut depends on more."""
-        ids = self._words.get(word)
-        if ids is None and word and not word[0].isspace():
-            ids = self._encode_plain(" " + word)
-            self._remember(self._words, word, ids)
+                at -= lengths[token]
+            else:
+                end = at + lengths[token]
+                if end not in dead:
+                    pair = taken[-1], token
+                    fits = compatible.get(pair)
+                    if fits is None:
+                        fits = self._may_follow(*pair)
+                    if fits:
+                        taken.append(token)
+                        at, token = end, longest[end]
+                        continue
+            token = shortened[token] if token in shortened else self._shorter(token)
+        return taken[1:]
+
+    def _piece(self, piece: str) -> bytes:
+        ids = np.array(self.encode_piece(piece.encode().decode("latin-1")), "<i4").tobytes()
+        if len(piece) <= 64:
+            if len(self._known) >= REMEMBERED_PIECES:
+                self._known.clear()
+            self._known[piece] = ids
         return ids
 
     def _encode_span(self, text: str) -> bytes:
-        """A piece never goes on from a character into a space, so single spaces part the text safely."""
-        first, *words = text.split(" ")
-        ids = list(map(self._words.get, words))
+        pieces = self._pieces.findall(text)
+        ids = list(map(self._known.get, pieces))
         if None in ids:
-            ids = [known if known is not None else self._word(w) for known, w in zip(ids, words, strict=True)]
-            if None in ids:
-                return self._encode_plain(text)
-        return self._encode_plain(first) + b"".join(ids)
+            ids = [self._piece(p) if i is None else i for i, p in zip(ids, pieces, strict=True)]
+        return b"".join(ids)
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as little-endian 32-bit integers; added tokens' strings give their ids."""
@@ -179,6 +163,19 @@ class BytePairTokenizer:
             at = found.end()
         return b"".join([*out, self._encode_span(text[at:])])
 
+
+class TokenBytes:
+    """Decoder: the bytes of all tokens in one array, found by offsets."""
+
+    def __init__(self, definition: str):
+        spec = json.loads(definition)
+        texts = {i: t.encode("latin-1") for t, i in _vocabulary(spec).items()}
+        texts |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+        table = [texts.get(i, b"") for i in range(max(texts, default=-1) + 1)]
+        self._bytes = np.frombuffer(b"".join(table), np.uint8)
+        self._lengths = np.array([len(t) for t in table], np.int64)
+        self._offsets = np.cumsum(self._lengths) - self._lengths
+
     def decode(self, ids: np.ndarray) -> bytes:
         """Bytes of the tokens, one after the other. Ids outside the vocabulary have none."""
         out = []
@@ -193,8 +190,13 @@ class BytePairTokenizer:
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> BytePairTokenizer:
-    return BytePairTokenizer(definition)
+def _encoder(definition: str) -> BytePairEncoder:
+    return BytePairEncoder(definition)
+
+
+@lru_cache(maxsize=2)
+def _decoder(definition: str) -> TokenBytes:
+    return TokenBytes(definition)
 
 
 def read_definition(path: str) -> str:
@@ -208,7 +210,7 @@ def encode(spark: SparkSession, text: str | Column, definition: str) -> Column:
     shared = spark.sparkContext.broadcast(definition)
 
     def ids_of(texts: pa.Array) -> pa.Array:
-        encoder = _tokenizer(shared.value)
+        encoder = _encoder(shared.value)
         rows = [encoder.encode(t.as_py() or "") for t in texts]
         offsets = np.cumsum([0, *(len(r) // 4 for r in rows)])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(rows), "<i4")))
@@ -221,9 +223,11 @@ def decode(spark: SparkSession, ids: str | Column, definition: str) -> Column:
     shared = spark.sparkContext.broadcast(definition)
 
     def texts_of(rows: pa.Array) -> pa.Array:
-        decoder = _tokenizer(shared.value)
+        decoder = _decoder(shared.value)
         empty = np.array([], np.int32)
         arrays = (empty if r.values is None else r.values.drop_null().to_numpy() for r in rows)
         return pa.array([decoder.decode(a).decode("utf-8", "replace") for a in arrays], pa.string())
 
-    return F.arrow_udf(texts_of, "string")(ids)
+    # Applied right to the encoder's column, both would run as one chain that encodes a second time.
+    own = F.coalesce(ids, F.array().cast("array<int>"))
+    return F.arrow_udf(texts_of, "string")(own)

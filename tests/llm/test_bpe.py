@@ -28,7 +28,7 @@ TEXTS = [
 
 @pytest.fixture(scope="module")
 def ours():
-    return bpe.BytePairTokenizer(bpe.read_definition(PATH))
+    return bpe.BytePairEncoder(bpe.read_definition(PATH))
 
 
 @pytest.fixture(scope="module")
@@ -43,11 +43,12 @@ def _random_texts(n):
 
 
 def test_encoder_equals_library(ours, library):
+    table = bpe.TokenBytes(bpe.read_definition(PATH))
     for text in TEXTS + _random_texts(3000):
         expected = library.encode(text, add_special_tokens=False).ids
         ids = np.frombuffer(ours.encode(text), "<i4")
         assert ids.tolist() == expected, repr(text)
-        assert ours.decode(ids).decode() == text
+        assert table.decode(ids).decode() == text
 
 
 def test_columns(spark):
