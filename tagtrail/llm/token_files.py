@@ -9,17 +9,22 @@ writing is atomic, works on any file system and survives lost executors.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tagtrail.llm.bpe import printable_bytes
+
 #: A block is closed once it holds so many ids. A longer document has a block of its own.
 BLOCK_IDS = 1 << 18
 
@@ -52,39 +57,71 @@ def unpack(payload: bytes, bits: int, start: int, end: int) -> np.ndarray:
     return np.packbits(np.pad(own, ((0, 0), (32 - bits, 0))), axis=1).view(">u4").ravel().astype(np.uint32)
 
 
+class WordEncoder:
+    """The tokenizers library for definitions that lower-case text, cut it into words and drop white space.
+
+    Most words of a corpus come again and again, so each distinct word goes
+    through the library's model once. Texts of ordinary Latin or Cyrillic
+    characters are cut by the definition's own pattern; any other text, and
+    one that holds an added token, takes the library's whole way.
+    """
+
+    #: Characters that no normalisation changes, whatever stands beside them, except by case.
+    ORDINARY = regex.compile(r"[\x00-\u024F\u0400-\u045F\u2010-\u2027\u20AC]*+")
+
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task on each core
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._model = self._tokenizer.model
+        spec = json.loads(definition)
+        split, to_bytes = spec["pre_tokenizer"]["pretokenizers"]
+        steps = [n["type"] for n in spec["normalizer"]["normalizers"]]
+        if steps != ["NFC", "Replace", "Lowercase"] or not split["invert"] or to_bytes["use_regex"]:
+            raise ValueError("the tokenizer doesn't work word by word")
+        pattern = split["pattern"]["Regex"]
+        self._cut = regex.compile(pattern)
+        # The same for lower-case ASCII, where the standard library is twice as fast.
+        for kind, characters in ((r"\p{L}", "a-z"), (r"\p{N}", "0-9"), (r"\s", r" \t-\r")):
+            pattern = pattern.replace(kind, characters)
+        self._cut_ascii = re.compile(pattern)
+        self._added = [t["content"] for t in spec["added_tokens"]]
+        self._characters = {b: c for c, b in printable_bytes().items()}
+        self._words: dict[str, bytes] = {}
+
+    def _word(self, word: str) -> bytes:
+        written = word.encode().decode("latin-1").translate(self._characters)
+        ids = np.array([t.id for t in self._model.tokenize(written)], "<i4").tobytes()
+        if len(word) <= 64:
+            self._words[word] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a whole text as little-endian 32-bit integers."""
+        ascii_ = text.isascii()
+        if not (ascii_ or self.ORDINARY.fullmatch(text)) or any(t in text for t in self._added):
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<i4").tobytes()
+        if len(self._words) > REMEMBERED_WORDS:
+            self._words.clear()
+        words = (self._cut_ascii if ascii_ else self._cut).findall(text.lower())
+        ids = list(map(self._words.get, words))
+        if None in ids:
+            ids = [self._word(w) if i is None else i for i, w in zip(ids, words, strict=True)]
+        return b"".join(ids)
+
+
 @lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task on each core
-    return Tokenizer.from_str(definition), {}
+def _encoder(definition: str) -> WordEncoder:
+    return WordEncoder(definition)
 
 
 def encode_words(spark: SparkSession, text: str | Column, definition: str, end_id: int | None = None) -> Column:
-    """Token ids (array of int) of whole texts, for tokenizers that drop white space.
-
-    No token of such a tokenizer spans a space, so each distinct word goes
-    through the library once per worker. ``end_id`` is put after every text;
-    a null text counts as empty.
-    """
+    """Token ids (array of int) of whole texts by ``WordEncoder``, each followed by ``end_id``. Null texts count as empty."""
     shared = spark.sparkContext.broadcast(definition)
     end = b"" if end_id is None else np.int32(end_id).tobytes()
 
     def ids_of(texts: pa.Array) -> pa.Array:
-        tokenizer, known = _tokenizer(shared.value)
-        rows = []
-        for text in texts:
-            words = (text.as_py() or "").split(" ")
-            ids = list(map(known.get, words))
-            if None in ids:
-                if len(known) > REMEMBERED_WORDS:
-                    known.clear()
-                new = list({w for w in words if w not in known})
-                own = {
-                    w: np.array(e.ids, "<i4").tobytes()
-                    for w, e in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True)
-                }
-                ids = [own[w] if w in own else known[w] for w in words]
-                known.update((w, i) for w, i in own.items() if len(w) <= 64)
-            rows.append(b"".join(ids) + end)
+        encoder = _encoder(shared.value)
+        rows = [encoder.encode(t.as_py() or "") + end for t in texts]
         offsets = np.cumsum([0, *(len(r) // 4 for r in rows)])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(rows), "<i4")))
 
@@ -150,8 +187,8 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> Dat
     """One row per document: its key, ``start`` (ids of all documents before it) and ``ids``."""
     blocks = spark.read.parquet(path)
     parts = blocks.groupBy("part").agg(F.sum(F.element_at("offsets", -1)).alias("n"))
-    # One row for each written file: their running total is small at any size of the corpus.
+    # One short row for each written file, a few megabytes at any size of the corpus.
     before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     parts = parts.select("part", F.coalesce(before, F.lit(0)).alias("before"))
-    docs = blocks.join(parts, "part").mapInArrow(_documents, "key long, start long, ids array<int>")
+    docs = blocks.join(F.broadcast(parts), "part").mapInArrow(_documents, "key long, start long, ids array<int>")
     return docs.withColumnRenamed("key", key)

@@ -1,6 +1,7 @@
 """Bit packing as an exact round trip, and token files against the tokenizers library."""
 
 import os
+import random
 
 import numpy as np
 from hypothesis import given, settings
@@ -43,3 +44,12 @@ def test_no_documents(spark, tmp_path):
     path = str(tmp_path / "none")
     token_files.write_token_files(spark.createDataFrame([], "doc_id long, text string"), path, read_definition(PATH), end_id=1)
     assert token_files.read_token_files(spark, path).count() == 0
+
+
+def test_encoder_equals_library():
+    encoder, library = token_files.WordEncoder(read_definition(PATH)), Tokenizer.from_file(PATH)
+    rng = random.Random(4)
+    alphabets = ["ab ", "The Anding, ", "it's we'LL 12 don't\n", "\t\x1c\x00 　a", "éèßñ中а́1²'s ", "ÉèßñİЖй “it’s” 1²½ªǅ\xa0\x85\x00", "".join(map(chr, range(1, 0x250))), "<|endoftext|> x"]
+    for _ in range(3000):
+        text = "".join(rng.choices(rng.choice(alphabets), k=rng.randrange(50))) + rng.choice(["", "<|endoftext|>s"])
+        assert np.frombuffer(encoder.encode(text), "<i4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
