@@ -25,10 +25,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtrail.operators.components import connected_components
-from tagtrail.session import shared_dir
+from tagtrail.session import fresh_path, shared_dir
 
 #: Counters of the frequency sketch for each document, and at most: as sent to the executors, they take 16 MB.
-COUNTERS_PER_DOCUMENT, MOST_COUNTERS = 64, 1 << 24
+COUNTERS_PER_DOCUMENT, MOST_COUNTERS = 16, 1 << 24
 
 #: Counters that travel in one row.
 CHUNK = 1 << 16
@@ -162,6 +162,21 @@ def _similar(words: int, percent: int):
     return F.arrow_udf(run, "boolean")
 
 
+def _stored(table: DataFrame) -> DataFrame:
+    """``table``, written to the shared folder: columns of small numbers take much less room than in a checkpoint."""
+    path = fresh_path(table.sparkSession, "near-duplicates")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def _least_common(n: Column, m: Column, first_n: Column, first_m: Column, percent: int) -> Column:
+    """n-grams that prefixes of these lengths share if sets of sizes ``n`` and ``m`` are similar.
+
+    Behind the prefix that ends first, all n-grams can be common; those within it are counted.
+    """
+    return F.greatest(_needed(n, m, percent) - F.greatest(n - first_n, m - first_m), F.lit(1))
+
+
 def _small_or_whole(ids: DataFrame) -> DataFrame:
     """``ids`` (stored rows of one column), marked for broadcast if they are few, so that texts needn't be shuffled to meet them."""
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
@@ -170,13 +185,15 @@ def _small_or_whole(ids: DataFrame) -> DataFrame:
 def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose texts are similar: first by all orders' prefixes, then by the texts."""
 
+    pairs = pairs.checkpoint()
+    tried = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct().checkpoint()
+    sets = sets.join(_small_or_whole(tried), "id")
+
     def side(name: str) -> DataFrame:
         own = [F.col("id").alias(name), F.col("n").alias(f"n_{name}"), *(F.col(f"p{k}").alias(f"p{k}_{name}") for k in range(ORDERS))]
         return sets.select(*own)
 
-    # n-grams behind the prefix that ends first can all be common, those within it are counted.
-    behind = F.greatest(*(F.col(f"n_{s}") - F.size(f"p0_{s}") for s in "ab"))
-    least = F.greatest(_needed(F.col("n_a"), F.col("n_b"), percent) - behind, F.lit(1))
+    least = _least_common(F.col("n_a"), F.col("n_b"), F.size("p0_a"), F.size("p0_b"), percent)
     near = pairs.join(side("a"), "a").join(side("b"), "b")
     for k in range(ORDERS):
         near = near.where(_common(F.col(f"p{k}_a"), F.col(f"p{k}_b")) >= least)
@@ -202,30 +219,35 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     shared_dir(spark)
     texts = docs.select(F.col(key).alias("id"), F.col(text).cast("binary").alias("text"))
     levels = spark.sparkContext.broadcast(_frequency_levels(texts, words))
-    signed = texts.select("id", _signatures(levels, words, percent)("text").alias("s")).select("id", "s.*").checkpoint()
+    signed = texts.select("id", _signatures(levels, words, percent)("text").alias("s")).select("id", "s.*")
+    signed = _stored(signed)
 
     # Equal sets: the smallest id stands for all.
     linked = signed.where((F.col("n") > 0) & F.col("id").isNotNull())
-    firsts = [F.any_value(c).alias(c) for c in ("n", *(f"p{k}" for k in range(ORDERS)))]
-    sets = linked.groupBy("digest").agg(F.min("id").alias("id"), *firsts).checkpoint()
+    firsts = linked.groupBy("digest").agg(F.min("id").alias("id")).checkpoint()
+    sets = linked.join(_small_or_whole(firsts.select("id").distinct().checkpoint()), "id")
 
-    # One row for each first n-gram under the first order. Sets too small to differ from a similar one have no partner.
-    tokens = sets.where(F.floor(F.col("n") * percent / 100) < F.col("n")).select("id", "n", F.posexplode("p0").alias("at", "token"))
+    # One row for each first n-gram under the first order. A set so small that one more n-gram is too many has no partner.
+    tokens = sets.where(F.col("n") * 100 >= (F.col("n") + 1) * percent).select("id", "n", F.size("p0").alias("first"), F.posexplode("p0").alias("at", "token"))
     central = tokens.groupBy("token").agg(F.min(F.struct("at", "id", "n")).alias("best"), F.count(F.lit(1)).alias("sets"))
     central = central.where(F.col("sets") > 1).select("token", F.col("best.id").alias("b"), F.col("best.n").alias("m"))
 
     def sizes_fit(n: Column, m: Column) -> Column:
         return F.least(n, m) * 100 >= F.greatest(n, m) * percent
 
-    tokens = tokens.join(central.select("token"), "token").checkpoint()
-    tried = tokens.join(central, "token").where((F.col("id") != F.col("b")) & sizes_fit(F.col("n"), F.col("m")))
-    tried = tried.groupBy("id", "b").agg(F.count(F.lit(1)).alias("shared"))
+    # This first round may miss links, so a pair must show by these tokens alone that it shares enough.
+    tokens = _stored(tokens.join(central, "token"))
+    tried = tokens.where((F.col("id") != F.col("b")) & sizes_fit(F.col("n"), F.col("m")))
+    tried = tried.groupBy("id", "n", "first", "b", "m").agg(F.count(F.lit(1)).alias("shared"))
+    first_m = F.col("m") - F.ceil(F.col("m") * percent / 100 - 1e-9) + 1
+    tried = tried.where(F.col("shared") >= _least_common(F.col("n"), F.col("m"), F.col("first"), first_m, percent))
     tried = tried.groupBy("id").agg(F.max(F.struct("shared", "b")).alias("best")).select(F.col("id").alias("a"), F.col("best.b").alias("b"))
     first = _links(tried, sets, texts, words, percent)
 
     # What is left: pairs in different groups. In each token's list only sets outside its largest group look for partners.
     groups = connected_components(first).select(F.col("node").alias("id"), F.col("label").alias("group"))
-    tokens = tokens.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id")).checkpoint()
+    tokens = tokens.select("token", "id", "n", "at").join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    tokens = _stored(tokens)
     counts = tokens.groupBy("token", "group").agg(F.count(F.lit(1)).alias("sets"))
     largest = counts.groupBy("token").agg(F.max(F.struct("sets", "group")).alias("best"), F.count(F.lit(1)).alias("groups"))
     largest = largest.where(F.col("groups") > 1).select("token", F.col("best.group").alias("largest"))
@@ -239,7 +261,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     second = _links(pairs, sets, texts, words, percent)
 
     groups = connected_components(first.union(second)).select(F.col("node").alias("first"), F.col("label"))
-    same = sets.select("digest", F.col("id").alias("first")).join(groups, "first", "left")
+    same = firsts.select("digest", F.col("id").alias("first")).join(groups, "first", "left")
     same = same.select("digest", F.coalesce("label", "first").alias("label"))
     own = F.when(F.col("id").isNotNull(), F.coalesce(F.when(F.col("n") > 0, F.col("label")), F.col("id")))
     return signed.select("id", "n", "digest").join(same, "digest", "left").select(
