@@ -475,3 +475,55 @@ def purchase_propensity(spark: SparkSession, root: str) -> DataFrame:
     path = fresh_path(spark, "models/purchase_propensity")
     trained = train_propensity(sessions, dt.date.fromisoformat(PROPENSITY_TRAIN_UNTIL), path)
     return score_propensity(sessions, dt.date.fromisoformat(PROPENSITY_SCORE_FROM), path if trained else None)
+
+
+# ---------------------------------------------------------------- page context
+
+
+def telemetry_with_page_context(spark: SparkSession, root: str) -> DataFrame:
+    """All browser telemetry with its pages' settings, also written as events that the report jobs can read."""
+    from tagtrail.operators import page_context
+
+    vitals, pages, loads = (read_table(spark, root, t) for t in ("vital_beacons", "stored_pages", "page_loads"))
+    log = page_context.telemetry_with_page_context(vitals, client_error_events(spark, root), pages, loads)
+    shard = F.col("table_suffix")
+    _rebuilt(spark, page_context.as_export_events(log), "telemetry_events", shard, day_name="table_suffix")
+    return log
+
+
+def release_health(spark: SparkSession, root: str) -> DataFrame:
+    from tagtrail.operators.page_context import release_health as run
+
+    return run(read_table(spark, root, "vital_beacons"), client_error_events(spark, root), read_table(spark, root, "page_loads"))
+
+
+# ---------------------------------------------------------------- customers
+
+CLEAN_COLUMNS = ["table_suffix", "event_date", "event_timestamp", "event_name", "user_pseudo_id", "user_id"]
+
+
+def clean_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write each event once, with all columns of the export, and list the events with their copies."""
+    from tagtrail.functions.params import param_int
+    from tagtrail.operators.customers import clean_export as run
+
+    clean = _rebuilt(spark, run(export(spark, root)), "clean_events", F.col("table_suffix"), day_name="table_suffix")
+    return clean.select(*CLEAN_COLUMNS, param_int("ga_session_id").alias("ga_session_id"), "copies")
+
+
+def viewed_together(spark: SparkSession, root: str) -> DataFrame:
+    from tagtrail.operators.customers import viewed_together as run
+
+    return run(export(spark, root))
+
+
+def order_attribution(spark: SparkSession, root: str) -> DataFrame:
+    from tagtrail.operators.customers import order_attribution as run
+
+    return run(export(spark, root))
+
+
+def abandoned_carts(spark: SparkSession, root: str) -> DataFrame:
+    from tagtrail.operators.customers import abandoned_carts as run
+
+    return run(export(spark, root), identity_stitching(spark, root))

@@ -161,6 +161,13 @@ STORED_PAGES = T.StructType(
     ]
 )
 
+PAGE_LOADS = T.StructType(
+    [T.StructField("load_id", T.LongType())]
+    + IDENTITY[1:]
+    + _strings("site_release", "page_type", "effective_connection_type", "save_data")
+    + [T.StructField("width", T.LongType()), T.StructField("height", T.LongType())]
+)
+
 TABLE_SCHEMAS = {
     "export_events": EXPORT_SCHEMA,
     "vital_beacons": VITAL_BEACONS,
@@ -170,4 +177,5 @@ TABLE_SCHEMAS = {
     "net_requests": NET_REQUESTS,
     "notifications": NOTIFICATIONS,
     "stored_pages": STORED_PAGES,
+    "page_loads": PAGE_LOADS,
 }
