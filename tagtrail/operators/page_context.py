@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tagtrail.operators.jsonld import jsonld_errors
 from tagtrail.operators.quantiles import exact_quantile
-from tagtrail.operators.telemetry import _export_row, client_error_events, normalize_vitals
+from tagtrail.operators.telemetry import _export_row, normalize_vitals
 
 PAGE_KEYS = ["user_pseudo_id", "ga_session_id", "page_location"]
 PAGE_SETTINGS = ["site_release", "page_type", "effective_connection_type", "save_data", "width", "height"]
