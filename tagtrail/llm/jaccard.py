@@ -235,12 +235,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     def sizes_fit(n: Column, m: Column) -> Column:
         return F.least(n, m) * 100 >= F.greatest(n, m) * percent
 
-    # This first round may miss links, so a pair must show by these tokens alone that it shares enough.
+    # This first round may miss links, so it tries only pairs that show enough common n-grams in the lists one of them leads.
     tokens = _stored(tokens.join(central, "token"))
     tried = tokens.where((F.col("id") != F.col("b")) & sizes_fit(F.col("n"), F.col("m")))
     tried = tried.groupBy("id", "n", "first", "b", "m").agg(F.count(F.lit(1)).alias("shared"))
     first_m = F.col("m") - F.ceil(F.col("m") * percent / 100 - 1e-9) + 1
-    tried = tried.where(F.col("shared") >= _least_common(F.col("n"), F.col("m"), F.col("first"), first_m, percent))
+    tried = tried.where(F.col("shared") * 4 >= _least_common(F.col("n"), F.col("m"), F.col("first"), first_m, percent))
     tried = tried.groupBy("id").agg(F.max(F.struct("shared", "b")).alias("best")).select(F.col("id").alias("a"), F.col("best.b").alias("b"))
     first = _links(tried, sets, texts, words, percent)
 
