@@ -46,13 +46,26 @@ def test_everything_reads_back(spark):
 
 
 def test_each_reply_has_all_turns_before_it(spark):
-    rows = [r for r in chat.training_examples(_turns(spark)).orderBy("position").collect() if r.conv_id == 1]
-    whole = "".join(r.text for r in rows)
-    assert [r.loss_start is not None for r in rows] == [False, False, True, False, True, False]
-    for row in rows:
-        assert whole[row.context_chars :].startswith(row.text)
-    assert whole.count("</turn>") == len(rows) == whole.count("\n### ") + 1
-    assert rows[4].text[rows[4].loss_start : rows[4].loss_end] == ""
+    rows = chat.training_examples(_turns(spark)).collect()
+    assert len([r for r in rows if r.loss_start is not None]) == len([t for t in TURNS if t[2] == "assistant"])
+    said = [(role, text or "") for conv, _, role, text in TURNS if conv == 1]
+    of_one = sorted((r for r in rows if r.conv_id == 1), key=lambda r: r.position)
+    assert [(r.position, r.loss_start is not None) for r in of_one] == [(3, True), (5, True), (6, False)]
+    for row in of_one:
+        assert chat.read_turns(row.text) == said[: row.position]
+        assert row.text.count("</turn>") == row.position == row.text.count("\n### ") + 1
+    for row in of_one[:2]:
+        context, reply, end = row.text[: row.loss_start], row.text[row.loss_start : row.loss_end], row.text[row.loss_end :]
+        assert context.endswith("</turn>\n### assistant: ") and end == "</turn>\n"
+        assert chat.read_turns(f"### assistant: {reply}{end}") == [said[row.position - 1]]
+
+
+def test_length_counts_every_example(spark):
+    # Invented turns.
+    rows = [(1, i, ("user", "assistant")[i % 2], "x" * 10) for i in range(7)]
+    user, reply = len("### user: </turn>\n") + 10, len("### assistant: </turn>\n") + 10
+    (got,) = chat.conversation_digests(chat.training_examples(_turns(spark, rows))).collect()
+    assert (got.n_turns, got.loss_chars, got.formatted_chars) == (7, 30, (1 + 2 + 3) * (user + reply))
 
 
 def test_no_turns(spark):
