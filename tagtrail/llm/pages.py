@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -38,16 +39,32 @@ BLOCKS = set(
 MAIN = {"article", "main"}
 
 #: Elements that never do.
-ASIDE = {"aside", "button", "dialog", "footer", "form", "menu", "nav", "select"}
+ASIDE = {"aside", "button", "dialog", "footer", "menu", "nav", "select"}
 
-#: Words in an element's class, id or role that say the same.
-ASIDE_WORDS = re.compile(
-    r"(?i)(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|masthead|menu"
-    r"|nav|navbar|navigation|newsletter|notices?|popup|promo|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])"
+_WORD = (
+    r"(?:ads?|advert(?:s|ising|isements?)?|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|masthead|menu"
+    r"|nav|navbar|navigation|newsletter|notices?|popup|promo|related|replies|share|sharing|sidebar|social|sponsor(?:s|ed)?|subscribe|widget)"
 )
 
+#: Names in an element's class, id or role that say the same. Only whole names count: "no-sidebar" and "related-work" don't.
+ASIDE_NAMES = re.compile(rf"""(?i)(?<![^\s"']){_WORD}(?:[-_]+{_WORD})*(?![^\s"'])""")
+
 _NAMES = re.compile(r"""(?i)(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""")
 
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+
+#: Elements that end where the next of their kind starts, unless one of their parents was opened since.
+SIBLINGS = {
+    name: (kind, parents)
+    for kind, parents in [
+        (("li",), ("ul", "ol", "menu")),
+        (("dt", "dd"), ("dl",)),
+        (("td", "th"), ("table",)),
+        (("tr",), ("table",)),
+    ]
+    for name in kind
+}
+
 #: Elements without an end tag.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
@@ -57,54 +74,115 @@ class Line(NamedTuple):
     main: bool
 
 
+class _Element:
+    """An element with the state around it; once closed, its lines are ``first`` to before ``end``."""
+
+    __slots__ = ("article", "aside", "chars", "end", "first", "hidden", "name")
+
+    def __init__(self, name: str, aside: bool, hidden: bool, article: _Element | None, first: int, chars: int) -> None:
+        self.name, self.aside, self.hidden, self.article, self.first, self.chars = name, aside, hidden, article, first, chars
+
+
 def visible_lines(page: str) -> list[Line]:
     """The page's blocks of text outside elements that never hold the main text.
 
-    White space inside a block becomes one space, and so does a line break. An
-    aside that is never closed ends where an article begins.
+    White space inside a block becomes one space, and so does a line break. End
+    tags may be left out: a paragraph ends at the next block, and all elements
+    end with their parent. An aside doesn't hide an article that begins in it.
+    Forms and elements named like asides are text after all if they hold more
+    than half of the article, or of a page without one.
     """
     lines: list[Line] = []
     block: list[str] = []
-    aside, depth, main, at = "", 0, 0, 0
+    opened: list[_Element] = []
+    places: defaultdict[str, list[int]] = defaultdict(list)  # in ``opened``, by name; all blocks under ""
+    asides: list[_Element] = []
+    hidden, article, chars, at = False, None, 0, 0
 
-    def close() -> None:
+    def end_line() -> None:
+        nonlocal chars
         text = " ".join(html.unescape("".join(block)).split())
         if text:
-            lines.append(Line(text, main > 0))
+            lines.append(Line(text, article is not None))
+            chars += len(text)
         block.clear()
 
+    def last(names: Iterable[str]) -> int:
+        return max((places[n][-1] for n in names if places[n]), default=-1)
+
+    def leave(i: int) -> None:
+        """Close an element and all that is open inside it."""
+        nonlocal hidden, article
+        if any(x.aside for x in opened[i:]):
+            end_line()
+        hidden, article = opened[i].hidden, opened[i].article
+        while len(opened) > i:
+            x = opened.pop()
+            places[x.name].pop()
+            if x.name in BLOCKS:
+                places[""].pop()
+            x.end, x.chars = len(lines), chars - x.chars
+
     for tag in _TAG.finditer(page):
-        if not aside:
+        if not hidden:
             block.append(page[at : tag.start()])
         at = tag.end()
         name = (tag["name"] or "").lower()
         if not name:
-            if tag["broken"] and not aside:
+            if tag["broken"] and not hidden:
                 block.append(" ")
             continue
-        ends = bool(tag["end"])
-        if aside and not ends and name in MAIN and not main:
-            aside = ""
-        if aside:
-            depth += (-1 if ends else 1) * (name == aside)
-            if not depth:
-                aside = ""
-            continue
         if name in BLOCKS:
-            close()
-        elif name == "br" or name in ("td", "th"):
+            end_line()
+        elif not hidden and name in ("br", "td", "th"):
             block.append(" ")
+        if name in VOID and name != "hr" or name in ("html", "body"):
+            continue
+        if tag["end"]:
+            # Only its own end tag closes an article, and only that of a block closes blocks.
+            inside = () if name in MAIN else MAIN if name in BLOCKS or name in SIBLINGS else ("", *MAIN)
+            if places[name] and places[name][-1] > last(x for x in inside if x != name):
+                leave(places[name][-1])
+            continue
+        if places["p"] and (name in BLOCKS or name in SIBLINGS):
+            leave(places["p"][-1])
+        if name in SIBLINGS:
+            kind, parents = SIBLINGS[name]
+            if (i := last(kind)) > last((*parents, *MAIN)):
+                leave(i)
+        if name == "hr":
+            continue
+        aside, hides = False, hidden
+        if name in MAIN:
+            hides = hidden and article is not None
+        elif not hidden:
+            hides = name in ASIDE or name == "header" and not article
+            names = " ".join(_NAMES.findall(tag["more"])) if tag["more"] and name not in HEADINGS else ""
+            aside = not hides and (name == "form" or bool(names and ASIDE_NAMES.search(names)))
+            if hides or aside:
+                end_line()
+        element = _Element(name, aside, hidden, article, len(lines), chars)
+        if aside:
+            asides.append(element)
+        places[name].append(len(opened))
+        if name in BLOCKS:
+            places[""].append(len(opened))
+        opened.append(element)
+        hidden = hides
         if name in MAIN:
-            main = max(0, main + (-1 if ends else 1))
-        elif not ends and name not in VOID and name not in ("html", "body"):
-            names = " ".join(_NAMES.findall(tag["more"])) if tag["more"] else ""
-            if name in ASIDE or name == "header" and not main or names and ASIDE_WORDS.search(names):
-                close()
-                aside, depth = name, 1
-    if not aside:
+            article = element
+    if not hidden:
         block.append(page[at:])
-    close()
-    return lines
+    end_line()
+    if opened:
+        leave(0)
+    dropped, done = set(), {True: 0, False: 0}
+    for x in asides:
+        main = x.article is not None
+        if 2 * x.chars <= (x.article.chars if main else chars):
+            dropped.update(i for i in range(max(x.first, done[main]), x.end) if lines[i].main == main)
+            done[main] = max(done[main], x.end)
+    return [x for i, x in enumerate(lines) if i not in dropped]
 
 
 def shared_positions(own: list[str], other: list[str]) -> set[int]:

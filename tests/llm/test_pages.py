@@ -41,6 +41,23 @@ def test_markup():
     assert _text("<p class='headlines adapted'>kept</p>") == "kept"
 
 
+def test_names_of_asides_are_whole():
+    story = "<p>Story one</p><p>Story two</p>"
+    assert _text(f'<article><div class="content no-sidebar">{story}</div></article>') == "Story one\nStory two"
+    assert _text(f'<article><h2 id="related-work">Work</h2>{story}<h2 class="share">Share</h2></article>') == "Work\nStory one\nStory two\nShare"
+    assert _text(f'<article>{story}<section id="share-of-trade">Trade</section></article>') == "Story one\nStory two\nTrade"
+    assert _text(f'<article><p>Head</p><div class="widget">{story}<nav>Menu</nav><p class="ad">Buy</p></div></article>') == "Head\nStory one\nStory two"
+    assert _text(f'<article>{story}<div class="x social-share">Tell</div><div role=navigation>Go</div></article>') == "Story one\nStory two"
+
+
+def test_asides_end_without_end_tags():
+    assert _text('<article><p class="notice">Note<p>Text</p><div>More</div></article>') == "Text\nMore"
+    assert _text('<article><p class="notice">Note<h2>Head</h2>Text</article>') == "Head\nText"
+    assert _text('<article><ul><li>One<li class="ad">Buy<ul><li>Now</ul><li>Two<li class="ad">Buy</ul>Text, more text</article>') == "One\nTwo\nText, more text"
+    assert _text('<article>Text, more<section><div class="ad">Buy <b>now</section>End</article>') == "Text, more\nEnd"
+    assert _text('<article>Some text <span class="ad">Buy <span>it</span> now</span> end</div></b></article><p>Out</p>') == "Some text\nend"
+
+
 def test_lines_of_neighbours_go():
     page = "<div>Home</div><div>News</div><p>Story {}</p><p>Same twice</p><div>Imprint</div>"
     assert _text(page.format(1), page.format(2).replace("Same twice", "Other")) == "Story 1\nSame twice"
