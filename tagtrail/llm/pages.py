@@ -3,16 +3,20 @@
 A site's menus, notices and footers are the lines that a page shares with the
 pages next to it. Pages are therefore put in order of host and URL path, each
 page's lines are aligned with those of its neighbours by longest common
-subsequence, and shared lines are deleted. Markup takes precedence where it
-speaks: an ``article`` or ``main`` element is the text, even if the next page
-quotes it, and elements that are never text, such as forms and adverts, go
-even if no other page has them.
+subsequence, and shared lines are deleted. Near copies of a page share its
+story too and are passed over. Markup takes precedence where it speaks: an
+``article`` or ``main`` element is the text, even if the next page quotes it,
+and elements that are never text, such as menus and adverts, go even if no
+other page has them.
 """
 
 from __future__ import annotations
 
 import html
+import itertools
+import pickle
 import re
+import tempfile
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -69,6 +73,10 @@ SIBLINGS = {
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
 
+#: Pages that wait for a neighbour are held in memory up to this size.
+WAITING_BYTES = 16_000_000
+
+
 class Line(NamedTuple):
     text: str
     main: bool
@@ -212,52 +220,95 @@ def shared_positions(own: list[str], other: list[str]) -> set[int]:
     return found
 
 
+def near_copies(own: list[str], other: list[str], shared: set[int]) -> bool:
+    """Whether two pages tell the same story, given the positions in ``own`` of the lines they share.
+
+    Lines count by the square of their length, as stories have long lines and
+    menus short ones. Near copies share three quarters of one page, such as the
+    shorter version, and a quarter of the other.
+    """
+    common = sum(len(own[i]) ** 2 for i in shared)
+    less, more = sorted(sum(len(x) ** 2 for x in page) for page in (own, other))
+    return 4 * common >= 3 * less and 4 * common >= more
+
+
 def main_text(lines: list[Line], neighbours: list[list[Line]]) -> str:
-    """The lines marked as main text; on a page without any, those that no neighbour shares."""
+    """The lines marked as main text; on a page without any, those shared with no neighbour but near copies."""
     marked = [x.text for x in lines if x.main]
     if marked:
         return "\n".join(marked)
-    own = [x.text for x in lines]
-    shared = set().union(*(shared_positions(own, [x.text for x in n]) for n in neighbours if [x.text for x in n] != own))
-    return "\n".join(x for i, x in enumerate(own) if i not in shared)
+    own, gone = [x.text for x in lines], set()
+    for neighbour in neighbours:
+        other = [x.text for x in neighbour]
+        shared = shared_positions(own, other)
+        if not near_copies(own, other, shared):
+            gone |= shared
+    return "\n".join(x for i, x in enumerate(own) if i not in gone)
 
 
-def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pages come in order; only a page and the two beside it are held."""
+def _same_story(lines: list[Line], others: list[Line]) -> bool:
+    """Whether neighbouring pages are near copies. Pages that both mark their text need no neighbours and count as different."""
+    if any(x.main for x in lines) and any(x.main for x in others):
+        return False
+    own, other = [x.text for x in lines], [x.text for x in others]
+    return near_copies(own, other, shared_positions(own, other))
 
+
+def main_texts(pages: Iterable[tuple[object, str, list[Line]]]) -> Iterator[tuple[object, str]]:
+    """Name and main text of pages (name, host, lines) that come in order.
+
+    A page is compared with the nearest pages of its host on both sides that
+    aren't near copies of it. Near copies in a row wait for the next other page,
+    on disk if they are many.
+    """
+    host, before, last = None, [], None
+    with tempfile.SpooledTemporaryFile(WAITING_BYTES) as waiting:
+
+        def decide(after: list[list[Line]]) -> Iterator[tuple[object, str]]:
+            end = waiting.tell()
+            waiting.seek(0)
+            while waiting.tell() < end:
+                name, lines = pickle.load(waiting)
+                yield name, main_text(lines, before + after)
+            waiting.seek(0)
+
+        for name, at, lines in pages:
+            if last is None or at != host:
+                yield from decide([])
+                host, before = at, []
+            elif not _same_story(last, lines):
+                yield from decide([lines])
+                before = [last]
+            last = lines
+            if any(x.main for x in lines):
+                yield name, main_text(lines, [])
+            else:
+                pickle.dump((name, lines), waiting)
+        yield from decide([])
+
+
+def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def pages() -> Iterator[tuple]:
+        nonlocal kind
         for batch in batches:
-            for key, url, host, page in zip(*batch.columns, strict=True):
-                yield key, url.as_py(), host.as_py(), visible_lines(page.as_py() or "")
-        yield None
-
-    before = here = None
-    keys, urls, texts = [], [], []
-
-    def result() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([k.as_py() for k in keys], keys[0].type), pa.array(urls, pa.string()), pa.array(texts, pa.string())], ["key", "url", "text"])
-
-    for after in pages():
-        if here:
-            beside = [p[3] for p in (before, after) if p and p[2] == here[2]]
-            keys.append(here[0])
-            urls.append(here[1])
-            texts.append(main_text(here[3], beside))
-            if len(keys) >= 1000:
-                yield result()
-                keys, urls, texts = [], [], []
-        before, here = here, after
-    if keys:
-        yield result()
+            kind = batch["key"].type
+            for key, url, host, page in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                yield (key, url), host, visible_lines(page or "")
+
+    texts, kind = main_texts(pages()), None
+    while some := list(itertools.islice(texts, 1000)):
+        keys, urls = zip(*(name for name, _ in some), strict=True)
+        columns = [pa.array(keys, kind), pa.array(urls, pa.string()), pa.array([text for _, text in some], pa.string())]
+        yield pa.RecordBatch.from_arrays(columns, ["key", "url", "text"])
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
     """Key, URL and main text of every page, its blocks joined by line feeds.
 
     Hosts with many pages are spread over many partitions; at a partition's
-    edge a page has one neighbour instead of two. A page that equals its
-    neighbour line by line isn't compared with it. Null or empty pages have an
-    empty text; pages without a URL are neighbours of each other.
+    edge a page has one neighbour instead of two. Near copies of a page aren't
+    compared with it, but the nearest other pages are. Null or empty pages have
+    an empty text; pages without a URL are neighbours of each other.
     """
     whole = F.coalesce(F.col(url), F.lit(""))
     address = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)([^?#]*)"

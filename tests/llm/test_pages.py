@@ -64,6 +64,17 @@ def test_lines_of_neighbours_go():
     assert _text(page.format(1), page.format(1)).count("\n") == 4
 
 
+def test_near_copies_keep_their_story(monkeypatch):
+    monkeypatch.setattr(pages, "WAITING_BYTES", 500)
+    page = "<div>Home</div><div>News</div><p>{}</p><p>{}</p><div>Imprint</div>"
+    stories = ["The first story is about a ship", *["The second one tells of the sea"] * 20, "And the third is about a harbour"]
+    shown = [("a", story, f"{i} May") for i, story in enumerate(stories)]
+    shown += [("b", "Only one story on this host", f"{i} June") for i in range(2)]
+    read = [(i, host, pages.visible_lines(page.format(story, day))) for i, (host, story, day) in enumerate(shown)]
+    texts = dict(pages.main_texts(read))
+    assert texts == {i: f"{story}\n{day}" if host == "a" else f"Home\nNews\n{story}\n{day}\nImprint" for i, (host, story, day) in enumerate(shown)}
+
+
 def test_table(spark):
     page = "<div>Home</div><p>Story {}</p><div>Imprint</div>"
     rows = [(i, f"http://{'Www' if i % 2 else 'www'}.shop.example/a/{i}?q={i}", page.format(i), "extra") for i in range(50)]
