@@ -288,26 +288,58 @@ def main_texts(pages: Iterable[tuple[object, str, list[Line]]]) -> Iterator[tupl
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts of the pages that belong to each range; the others are only neighbours."""
+    kind = None
+
     def pages() -> Iterator[tuple]:
         nonlocal kind
         for batch in batches:
             kind = batch["key"].type
-            for key, url, host, page in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                yield (key, url), host, visible_lines(page or "")
+            for key, url, host, page, part, own in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                yield (key, url, own), (part, host), visible_lines(page or "")
 
-    texts, kind = main_texts(pages()), None
+    texts = ((*name[:2], text) for name, text in main_texts(pages()) if name[2])
     while some := list(itertools.islice(texts, 1000)):
-        keys, urls = zip(*(name for name, _ in some), strict=True)
-        columns = [pa.array(keys, kind), pa.array(urls, pa.string()), pa.array([text for _, text in some], pa.string())]
+        keys, urls, found = zip(*some, strict=True)
+        columns = [pa.array(keys, kind), pa.array(urls, pa.string()), pa.array(found, pa.string())]
         yield pa.RecordBatch.from_arrays(columns, ["key", "url", "text"])
 
 
+def _in_ranges(rows: DataFrame) -> DataFrame:
+    """Add ``part``, the range of places a page is in, and ``own``.
+
+    The first and the last page of a range are also in the range next to them,
+    there with ``own`` false. The ranges come from the addresses alone.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = F.struct("host", "path", "key")
+    ranges = (
+        rows.select("host", "path", "key")
+        .repartitionByRange(parts, "host", "path", "key")
+        .select(F.spark_partition_id().alias("part"), place.alias("place"))
+        .groupBy("part")
+        .agg(F.min("place").alias("first"), F.max("place").alias("last"))
+        .agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("ranges"))
+    )
+    # One row, as long as the number of partitions.
+    placed = rows.withColumn("place", place).crossJoin(F.broadcast(ranges))
+    placed = placed.withColumn("part", F.size(F.filter("ranges", lambda r: r["first"] <= F.col("place"))))
+    here = F.get("ranges", F.col("part") - 1)
+    parts_of = F.array(
+        F.struct(F.col("part"), F.lit(True).alias("own")),
+        F.when(here["first"] == F.col("place"), F.struct((F.col("part") - 1).alias("part"), F.lit(False).alias("own"))),
+        F.when(here["last"] == F.col("place"), F.struct((F.col("part") + 1).alias("part"), F.lit(False).alias("own"))),
+    )
+    inside = F.filter(parts_of, lambda x: x["part"].between(1, F.size("ranges")))
+    return placed.select(*rows.columns, inside.alias("in")).select(*rows.columns, F.inline("in"))
+
+
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
     """Key, URL and main text of every page, its blocks joined by line feeds.
 
-    Hosts with many pages are spread over many partitions; at a partition's
-    edge a page has one neighbour instead of two. Near copies of a page aren't
-    compared with it, but the nearest other pages are. Null or empty pages have
+    Hosts with many pages are spread over many partitions, which also get the
+    pages next to their edges. Near copies of a page aren't compared with it,
+    but the nearest other pages are, as far as the partition has them. Null or empty pages have
     an empty text; pages without a URL are neighbours of each other.
     """
     whole = F.coalesce(F.col(url), F.lit(""))
@@ -319,7 +351,7 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", page:
         F.regexp_extract(whole, address, 2).alias("path"),
         F.col(page).alias("page"),
     )
-    ordered = rows.repartitionByRange("host", "path", "key").sortWithinPartitions("host", "path", "key", "url")
+    ordered = _in_ranges(rows).repartitionByRange("part").sortWithinPartitions("part", "host", "path", "key", "url")
     kind = pages.schema[key].dataType.simpleString()
-    out = ordered.select("key", "url", "host", "page").mapInArrow(_extract, f"key {kind}, url string, text string")
+    out = ordered.select("key", "url", "host", "page", "part", "own").mapInArrow(_extract, f"key {kind}, url string, text string")
     return out.select(F.col("key").alias(key), F.col("url").alias(url), "text")

@@ -86,3 +86,19 @@ def test_table(spark):
     assert all(text[i] == f"Story {i}" for i in range(50) if i != 3)
     assert (text[51], text[None]) == ("", "")
     assert pages.extract_text(table.limit(0)).count() == 0
+
+
+def test_neighbours_in_other_partitions(spark):
+    page = "<div>Home</div><p>Story {}</p><div>Imprint</div>"
+    rows = [(i, f"http://host{i // 2}.example/{i}", page.format(i)) for i in range(60)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        got = pages.extract_text(table).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted((r.page_id, r.text) for r in got) == [(i, f"Story {i}") for i in range(60)]
