@@ -94,6 +94,7 @@ def _decide(last: bool):
         sizes = cell["size"].to_numpy().astype(float)
         chances = _flight(cell["chance"].to_numpy(), sizes)
         chances = np.round(_landing(chances, sizes) if last else chances, 12)
+        chances = np.where(chances <= _NEAR, 0.0, np.where(chances >= 1 - _NEAR, 1.0, chances))
         return cell.set_column(cell.schema.get_field_index("chance"), "chance", pa.array(chances))
 
     return run
@@ -133,7 +134,8 @@ def mix(docs: DataFrame, size: Column, key: str = "doc_id", source: str = "sourc
         last = count <= 1
         done = rows.groupBy("source", "cell").applyInArrow(_decide(last), rows.schema).checkpoint()
         sure = (F.col("chance") == 0) | (F.col("chance") == 1)
-        decided = done.where(sure) if decided is None else decided.unionByName(done.where(sure))
+        settled = done if last else done.where(sure)
+        decided = settled if decided is None else decided.unionByName(settled)
         if last:
             break
         joined = CELL_DOCUMENTS // 2

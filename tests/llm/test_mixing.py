@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +60,13 @@ def test_flight_keeps_totals():
         assert moved.sum() == pytest.approx(chances.sum()) and moved @ sizes == pytest.approx(chances @ sizes)
 
 
+@pytest.mark.parametrize("last", [False, True])
+def test_nearly_decided_is_decided(last):
+    chances = [5e-10, 1 - 5e-10, 0.0, 1.0]
+    cell = pa.table({"order": range(4), "row": range(4), "size": [10] * 4, "chance": chances})
+    assert mixing._decide(last)(cell)["chance"].to_pylist() == [0, 1, 0, 1]
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, source string, n int")
     assert mixing.mix(docs, F.col("n")).count() == 0
