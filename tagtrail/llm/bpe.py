@@ -13,6 +13,7 @@ Decoding gathers bytes from one table of all token bytes by token offsets.
 from __future__ import annotations
 
 import json
+from array import array
 from functools import lru_cache
 
 import ahocorasick
@@ -25,8 +26,11 @@ from pyspark.sql import functions as F
 #: How byte-level vocabularies cut text into the pieces that merges stay inside.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: Pieces of texts, and pairs of tokens, that a Python worker remembers before it starts afresh.
-REMEMBERED_PIECES = 500_000
+#: Pieces of texts that a Python worker remembers: so many new ones, and as many from before that.
+REMEMBERED_PIECES = 250_000
+
+#: Pairs of tokens that a Python worker remembers before it starts afresh.
+REMEMBERED_PAIRS = 250_000
 
 #: Token ids decoded at a time, which bounds the index arrays.
 DECODED_AT_ONCE = 1 << 20
@@ -75,6 +79,7 @@ class BytePairEncoder:
         self._sizes = {i: len(t) for t, i in vocabulary.items()}
         self._shortened: dict[int, int | None] = {}
         self._known: dict[str, bytes] = {}
+        self._known_before: dict[str, bytes] = {}
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """The tokens that were at one edge of ``token`` while it was merged, with the rank that ended each."""
@@ -96,7 +101,7 @@ class BytePairEncoder:
             for a, a_end in self._edge(left, 1)
             for b, b_end in self._edge(right, 0)
         )
-        if len(self._compatible) >= REMEMBERED_PIECES:
+        if len(self._compatible) >= REMEMBERED_PAIRS:
             self._compatible.clear()
         self._compatible[left, right] = known
         return known
@@ -139,10 +144,12 @@ class BytePairEncoder:
         return taken[1:]
 
     def _piece(self, piece: str) -> bytes:
-        ids = np.array(self.encode_piece(piece.encode().decode("latin-1")), "<i4").tobytes()
+        ids = self._known_before.get(piece)
+        if ids is None:
+            ids = array("i", self.encode_piece(piece.encode().decode("latin-1"))).tobytes()
         if len(piece) <= 64:
             if len(self._known) >= REMEMBERED_PIECES:
-                self._known.clear()
+                self._known, self._known_before = {}, self._known
             self._known[piece] = ids
         return ids
 
@@ -205,15 +212,19 @@ def read_definition(path: str) -> str:
         return file.read()
 
 
+def _id_lists(rows: list[bytes]) -> pa.Array:
+    """A list array of the encoder's results."""
+    offsets = np.cumsum([0, *(len(r) // 4 for r in rows)])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(rows), "<i4")))
+
+
 def encode(spark: SparkSession, text: str | Column, definition: str) -> Column:
     """Token ids (array of int) of each whole text; a null text counts as empty."""
     shared = spark.sparkContext.broadcast(definition)
 
     def ids_of(texts: pa.Array) -> pa.Array:
         encoder = _encoder(shared.value)
-        rows = [encoder.encode(t.as_py() or "") for t in texts]
-        offsets = np.cumsum([0, *(len(r) // 4 for r in rows)])
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(rows), "<i4")))
+        return _id_lists([encoder.encode(t.as_py() or "") for t in texts])
 
     return F.arrow_udf(ids_of, "array<int>")(text)
 
@@ -228,6 +239,17 @@ def decode(spark: SparkSession, ids: str | Column, definition: str) -> Column:
         arrays = (empty if r.values is None else r.values.drop_null().to_numpy() for r in rows)
         return pa.array([decoder.decode(a).decode("utf-8", "replace") for a in arrays], pa.string())
 
-    # Applied right to the encoder's column, both would run as one chain that encodes a second time.
-    own = F.coalesce(ids, F.array().cast("array<int>"))
-    return F.arrow_udf(texts_of, "string")(own)
+    return F.arrow_udf(texts_of, "string")(ids)
+
+
+def round_trip(spark: SparkSession, text: str | Column, definition: str) -> Column:
+    """``ids`` of each whole text and the text ``decoded`` from them, by one Python process for both ways."""
+    shared = spark.sparkContext.broadcast(definition)
+
+    def both_of(texts: pa.Array) -> pa.Array:
+        encoder, decoder = _encoder(shared.value), _decoder(shared.value)
+        rows = [encoder.encode(t.as_py() or "") for t in texts]
+        decoded = [decoder.decode(np.frombuffer(r, "<i4")).decode("utf-8", "replace") for r in rows]
+        return pa.StructArray.from_arrays([_id_lists(rows), pa.array(decoded, pa.string())], ["ids", "decoded"])
+
+    return F.arrow_udf(both_of, "ids array<int>, decoded string")(text)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtrail.llm import bpe, jaccard, lines, mixing, nearest, pages, quality, sharding, token_files
+from tagtrail.llm import attention, bpe, infill, jaccard, lines, mixing, nearest, pages, quality, sharding, token_files
 from tagtrail.session import fresh_path, table_root
 
 
@@ -24,8 +24,8 @@ def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
     definition = bpe.read_definition(_tokenizer_file("byte_bpe_50k.json"))
-    ids = _read(spark, root, "documents").select("doc_id", bpe.encode(spark, "text", definition).alias("ids"))
-    return ids.withColumn("decoded", bpe.decode(spark, "ids", definition)).select(
+    both = bpe.round_trip(spark, "text", definition).alias("both")
+    return _read(spark, root, "documents").select("doc_id", both).select("doc_id", "both.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
@@ -90,3 +90,22 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every stored page and its length."""
     return pages.extract_text(_read(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labels; the others can test it."""
+    docs, labels = _read(spark, root, "documents"), _read(spark, root, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = attention.fit(docs.where(~held_out), labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), attention.score(docs, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def infill_examples(spark: SparkSession, root: str) -> DataFrame:
+    """How every document was rearranged for infilling, with digests of the result and of the text restored from it."""
+    made = infill.fill_in_middle(_read(spark, root, "documents"))
+    return made.select(
+        *("doc_id", "n", "form", "prefix_chars", "middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infill.restored("output", "form"), 256).alias("restored_sha256"),
+    )

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tagtrail.llm import bpe
@@ -61,6 +62,8 @@ def test_columns(spark):
     got = out.collect()
     assert len(got) == len(rows)
     assert all(r.back == (r.text or "") for r in got)
+    both = docs.select(F.col("ids").alias("kept"), "doc_id", bpe.round_trip(spark, "text", definition).alias("b"))
+    assert {(r.doc_id, *r.b.ids, r.b.decoded) for r in both.collect()} == {(r.doc_id, *r.ids, r.back) for r in got}
     assert docs.limit(0).withColumn("ids", bpe.encode(spark, "text", definition)).count() == 0
 
 
@@ -69,3 +72,13 @@ def test_decoding_of_odd_ids(spark):
     ids = spark.createDataFrame([(None,), ([],), ([None, -5, 999_999],), ([50256],)], "ids array<int>")
     got = [r[0] for r in ids.select(bpe.decode(spark, "ids", definition)).collect()]
     assert got == ["", "", "", "<|endoftext|>"]
+
+
+def test_encoder_forgets(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED_PIECES", 100)
+    monkeypatch.setattr(bpe, "REMEMBERED_PAIRS", 100)
+    small = bpe.BytePairEncoder(bpe.read_definition(PATH))
+    text = " ".join(map(str, range(5_000)))
+    first = small.encode(text)
+    assert max(map(len, (small._known, small._known_before, small._compatible))) <= 100
+    assert small.encode(text) == first
