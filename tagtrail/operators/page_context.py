@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tagtrail.operators.jsonld import jsonld_errors
 from tagtrail.operators.quantiles import exact_quantile
-from tagtrail.operators.telemetry import _export_row, normalize_vitals
+from tagtrail.operators.telemetry import export_rows, normalize_vitals
 
 PAGE_KEYS = ["user_pseudo_id", "ga_session_id", "page_location"]
 PAGE_SETTINGS = ["site_release", "page_type", "effective_connection_type", "save_data", "width", "height"]
@@ -34,26 +34,46 @@ LOG_COLUMNS = {
 }
 
 
+#: Rows of one page are put in order within stretches of this many microseconds, each in a place of its own.
+STRETCH = 5 * 60 * 1_000_000
+
+
 def with_page_settings(rows: DataFrame, loads: DataFrame) -> DataFrame:
     """Add the ``PAGE_SETTINGS`` of each row's page load; NULLs where there is none.
 
-    Rows and loads are put in order of time within a user, session and page,
-    and each row takes the last load before it. Rows that lack one of the
-    three match nothing and skip that step, so they don't meet in one task.
+    A row takes the last load of its user, session and page at or before its
+    time. Rows and loads are ordered within short stretches of time only, so
+    that a page with most of the rows spreads over many tasks. The last load
+    from before a stretch is found from one row for each stretch and joins the
+    stretch's own loads. Rows that lack user, session or page match nothing and
+    skip all this.
     """
     complete = F.lit(True)
     for key in PAGE_KEYS:
         complete &= F.col(key).isNotNull()
-    settings = F.struct(*PAGE_SETTINGS)
-    nothing = F.lit(None).cast(loads.select(settings.alias("s")).schema["s"].dataType)
-    row = F.struct(*rows.columns)
-    kept = rows.where(complete).select(*PAGE_KEYS, "ts", F.lit(None).cast("long").alias("load_id"), row.alias("_row"), nothing.alias("_load"))
-    no_row = F.lit(None).cast(kept.schema["_row"].dataType)
-    both = kept.unionByName(loads.where(complete).select(*PAGE_KEYS, "ts", "load_id", no_row.alias("_row"), settings.alias("_load")))
-    so_far = Window.partitionBy(*PAGE_KEYS).orderBy("ts", F.col("load_id").asc_nulls_last())
+    stretch = F.floor(F.unix_micros("ts") / STRETCH).alias("_stretch")
+    place = [*PAGE_KEYS, "_stretch"]
+    load = F.struct("ts", "load_id", *PAGE_SETTINGS).alias("_load")
+    own = loads.where(complete).select(*PAGE_KEYS, stretch, load)
+    kind = own.schema["_load"].dataType
+    no_load = F.lit(None).cast(kind)
+    kept = rows.where(complete)
+
+    last = own.groupBy(*place).agg(F.max("_load").alias("_load"), F.lit(False).alias("_rows"))
+    asking = kept.select(*PAGE_KEYS, stretch).distinct().select("*", no_load.alias("_load"), F.lit(True).alias("_rows"))
+    stretches = last.unionByName(asking).groupBy(*place).agg(F.max("_load").alias("_load"), F.max("_rows").alias("_rows"))
+    earlier = Window.partitionBy(*PAGE_KEYS).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    carried = stretches.withColumn("_load", F.max("_load").over(earlier)).where("_rows and _load is not null")
+
+    timed = kept.select(*PAGE_KEYS, stretch, no_load.alias("_load"), F.col("ts").alias("_ts"), F.struct(*rows.columns).alias("_row"))
+    no_row = F.lit(None).cast(timed.schema["_row"].dataType).alias("_row")
+    known = own.unionByName(carried.drop("_rows")).select("*", F.col("_load.ts").alias("_ts"), no_row)
+    so_far = Window.partitionBy(*place).orderBy("_ts", F.col("_load.load_id").asc_nulls_last())
     before = F.last("_load", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    found = both.withColumn("_found", before).where(F.col("_row").isNotNull()).select("_row.*", *(f"_found.{c}" for c in PAGE_SETTINGS))
-    return found.unionByName(rows.where(~complete).select("*", *(nothing[c].alias(c) for c in PAGE_SETTINGS)))
+    found = timed.unionByName(known).withColumn("_found", before).where(F.col("_row").isNotNull())
+    return found.select("_row.*", *(f"_found.{c}" for c in PAGE_SETTINGS)).unionByName(
+        rows.where(~complete).select("*", *(no_load[c].alias(c) for c in PAGE_SETTINGS))
+    )
 
 
 def _log_rows(rows: DataFrame, **given) -> DataFrame:
@@ -81,7 +101,7 @@ def as_export_events(log: DataFrame) -> DataFrame:
     """The log in the export's nested schema, page settings among the parameters."""
     kinds = {"metric_value": "double", "width": "int", "height": "int"}
     names = ["metric_id", "metric_value", "metric_rating", "error_type", "error_message", "description", *PAGE_SETTINGS]
-    return _export_row(log, F.col("event_name"), [(n, F.col(n), kinds.get(n, "string")) for n in names])
+    return export_rows(log, F.col("event_name"), [(n, F.col(n), kinds.get(n, "string")) for n in names])
 
 
 def release_health(vitals: DataFrame, errors: DataFrame, loads: DataFrame) -> DataFrame:

@@ -336,7 +336,8 @@ def _bag(entries: list[tuple[str, Column, str]]) -> Column:
     return F.filter(arr, lambda e: e.isNotNull())
 
 
-def _export_row(df: DataFrame, name: Column, entries: list[tuple[str, Column, str]]) -> DataFrame:
+def export_rows(df: DataFrame, name: Column, entries: list[tuple[str, Column, str]]) -> DataFrame:
+    """``df`` in the export's nested schema; ``entries`` are further parameters, each with its slot."""
     from tagtrail.schema import EXPORT_SCHEMA
 
     day = F.date_format(F.from_utc_timestamp(F.col("ts"), EXPORT_ZONE), "yyyyMMdd")
@@ -372,7 +373,7 @@ def telemetry_to_export(
     """
     v = normalize_vitals(vitals)
     target = F.col("debug_target")
-    vitals_rows = _export_row(
+    vitals_rows = export_rows(
         v,
         F.col("event_name"),
         [
@@ -393,7 +394,7 @@ def telemetry_to_export(
         ],
     )
     c = client_context(context)
-    context_rows = _export_row(
+    context_rows = export_rows(
         c,
         F.lit("page_view"),
         [
@@ -409,7 +410,7 @@ def telemetry_to_export(
         def opt(name: str, kind: str) -> tuple[str, Column, str]:
             return (name, F.col(name) if name in df.columns else F.lit(None), kind)
 
-        return _export_row(
+        return export_rows(
             df,
             F.lit("exception"),
             [

@@ -491,6 +491,17 @@ def telemetry_with_page_context(spark: SparkSession, root: str) -> DataFrame:
     return log
 
 
+def complete_telemetry_events(spark: SparkSession, root: str) -> DataFrame:
+    """All browser telemetry as complete export events, stored for the report jobs and shown as a flat table."""
+    from tagtrail.operators import complete_events
+
+    names = "vital_beacons", "raw_errors", "console_calls", "net_requests", "stored_pages", "page_loads"
+    log = complete_events.telemetry_log(*(read_table(spark, root, t) for t in names))
+    shard = F.col("table_suffix")
+    stored = _rebuilt(spark, complete_events.to_events(log), "complete_telemetry_events", shard, day_name="table_suffix")
+    return complete_events.from_events(stored)
+
+
 def release_health(spark: SparkSession, root: str) -> DataFrame:
     from tagtrail.operators.page_context import release_health as run
 
