@@ -81,7 +81,6 @@ def refresh_sessions(
     initial_days: int | None = None,
     max_session_days: int = 1,
     version: str = SESSIONS_VERSION,
-    since: dt.date | None = None,
 ) -> dict:
     """Bring the sessions table ``name`` up to date from ``events``.
 
@@ -94,9 +93,10 @@ def refresh_sessions(
     rewritten with its survivors. An empty table is loaded from every shard,
     or from the last ``initial_days`` days.
 
-    ``since`` names the oldest shard that was exported again; the cutoff then
-    reaches back to it. The scan always goes on to the newest stored day, even
-    past ``as_of``, so no row is removed whose shard isn't read again.
+    The scan always goes on to the newest stored day, even past ``as_of``, so
+    no row is removed whose shard isn't read again. A session that began before
+    the scanned shards keeps one row, which then covers those shards alone;
+    :func:`tagtrail.plans.affected.refresh_affected` rebuilds such sessions whole.
     """
     as_of = _as_date(as_of)
     _ensure_namespace_of(spark, name)
@@ -112,31 +112,21 @@ def refresh_sessions(
         return {"cutoff": None, "mode": "initial"}
 
     as_of = max(as_of, cutoff + dt.timedelta(days=lookback_days + 1))
-    cutoff = min(cutoff, since or cutoff)
     scan = shard_range(events, cutoff - dt.timedelta(days=max_session_days), as_of)
     fresh = user_sessions(scan, extra={"_last_event_date": F.max("event_date")}).where(
         F.to_date(F.col("_last_event_date"), "yyyyMMdd") >= F.lit(cutoff)
     ).drop("_last_event_date")
     fresh = fresh.persist()
-    # A stored session of the same id began at most a session's length before what the scan saw of it.
-    day = F.col("session_date_pt")
-    first = fresh.agg(F.min(F.least(day, F.lit(cutoff)))).first()[0] or cutoff
-    first -= dt.timedelta(days=max_session_days + 1)
-    stored = spark.table(name).where((day >= F.lit(first)) | day.isNull())
+    stored = spark.table(name)
     fresh_keys = fresh.select("unique_session_id")
-    replaced = stored.join(fresh_keys, "unique_session_id", "left_semi")
-
+    # A session may be of any length, so its id is looked up in the whole table, of which only ids and days are read.
+    replaced = stored.select("unique_session_id", "session_date_pt").join(fresh_keys, "unique_session_id", "left_semi")
     removed = F.coalesce(F.col("session_date") >= F.lit(cutoff), F.lit(False))
-    touched_rows = (
-        stored.where(removed)
-        .select("session_date_pt")
-        .unionByName(replaced.select("session_date_pt"))
-        .unionByName(fresh.select("session_date_pt"))
-        .distinct()
-        .collect()
-    )
+    places = stored.where(removed).select("session_date_pt").unionByName(replaced.select("session_date_pt"))
+    touched_rows = places.unionByName(fresh.select("session_date_pt")).distinct().collect()
     days = sorted(str(r[0]) for r in touched_rows if r[0] is not None)
     touched = days + [None] * any(r[0] is None for r in touched_rows)
+    day = F.col("session_date_pt")
     rewritten = day.isin(days) | (day.isNull() if None in touched else F.lit(False))
     survivors = stored.where(rewritten & ~removed).join(fresh_keys, "unique_session_id", "left_anti")
     new_rows = survivors.unionByName(fresh.select(*stored.columns))
@@ -195,7 +185,8 @@ def refresh_errors(
     ``error_message`` and ``page_location``, NULLs counting as equal; so
     rerunning adds nothing, while repeats inside the source are all kept.
     The stored side of the match reads only partitions from the earliest
-    candidate day on, and the rows without a readable time. ``since`` names
+    candidate day on, and the rows without a readable time. If the table holds
+    only such rows, there is no cutoff and all shards are read. ``since`` names
     the oldest shard that was exported again; the cutoff then reaches back to it.
     """
     as_of = _as_date(as_of)
@@ -210,11 +201,12 @@ def refresh_errors(
             F.to_date("event_timestamp").alias("event_day"),
         )
 
-    if cutoff is None:
+    if cutoff is None and spark.table(name).isEmpty():
         tables.append_rows(stamped(website_errors(events)), name, "event_day")
         return {"cutoff": None, "mode": "initial"}
 
-    cutoff = min(cutoff, since or cutoff)
+    if cutoff is not None:
+        cutoff = min(cutoff, since or cutoff)
     candidates = website_errors(shard_range(events, cutoff, as_of - dt.timedelta(days=1))).persist()
     first_day = candidates.agg(F.min(F.to_date("event_timestamp"))).first()[0]
     day = F.col("event_day")

@@ -171,6 +171,7 @@ def replace_partitions(
     rows: DataFrame,
     partition_col: str,
     touched: list[str | None],
+    cluster_by: list[str] | None = None,
 ) -> None:
     """Rewrite partitions ``touched`` of ``name`` with ``rows``.
 
@@ -180,7 +181,7 @@ def replace_partitions(
     partitions that received no rows are dropped. None stands for the partition
     of rows without a day. A run that dies after
     staging leaves the staging table marked complete, and
-    :func:`replay_staged` finishes it.
+    :func:`replay_staged` finishes it. Files are sorted by ``cluster_by``.
     """
     staging = _staging_name(name)
     spark.sql(f"DROP TABLE IF EXISTS {staging}")
@@ -193,6 +194,7 @@ def replace_partitions(
         .saveAsTable(staging)
     )
     set_table_property(spark, staging, "touched", ",".join(NO_DAY if t is None else t for t in touched))
+    set_table_property(spark, staging, "sorted_by", ",".join(cluster_by or []))
     set_table_property(spark, staging, STAGED_KEY, "true")
     replay_staged(spark, name, partition_col)
 
@@ -207,10 +209,11 @@ def replay_staged(spark: SparkSession, name: str, partition_col: str) -> bool:
         spark.sql(f"DROP TABLE {staging}")
         return False
     touched = [t for t in props.get("touched", "").split(",") if t]
+    order = ", ".join(f"`{c}`" for c in [partition_col, *props.get("sorted_by", "").split(",")] if c)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition_col}`) SELECT * FROM {staging}")
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition_col}`) SELECT * FROM {staging} SORT BY {order}")
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     filled = set(partition_values(spark, staging))

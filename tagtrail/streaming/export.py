@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtrail.plans.incremental import refresh_errors, refresh_sessions
+from tagtrail.plans.affected import refresh_affected, sessions_report
+from tagtrail.plans.incremental import refresh_errors
 
 
 def _sliding(window_minutes: int, slide_minutes: int) -> F.Column:
@@ -50,26 +51,24 @@ def shard_refresher(spark: SparkSession, sessions_table: str, errors_table: str,
     """``foreachBatch`` body: refresh both tables for the daily shards that arrived.
 
     The batch only says which shards arrived; the refreshes read the export
-    folder itself (with partition pruning on the suffix), from the oldest
-    arrived shard or the usual lookback on, whichever is earlier, up to the
-    newest shard there is. So a day that is exported again is reprocessed
-    together with all days after it, and a batch of several shards leaves the
-    same tables as one refresh for each.
+    folder itself, with partition pruning on the suffix. Sessions are rebuilt if
+    an arrived shard holds or held events of theirs, from all shards that do,
+    and unseen errors are taken from the arrived shards. So an old day that is
+    exported again leaves other days alone, and a batch of several shards gives
+    the same tables as one refresh for each.
     """
     from tagtrail.sources.export import read_export
 
-    def day(suffix: str) -> dt.date:
-        return dt.datetime.strptime(suffix, "%Y%m%d").date()
-
     def run(batch: DataFrame, _batch_id: int) -> None:
         daily = F.col("table_suffix").rlike("^[0-9]{8}$")
-        oldest = batch.where(daily).agg(F.min("table_suffix")).first()[0]
-        if oldest is None:
+        arrived = sorted(r[0] for r in batch.where(daily).select("table_suffix").distinct().collect())
+        if not arrived:
             return
+        oldest, newest = (dt.datetime.strptime(s, "%Y%m%d").date() for s in (arrived[0], arrived[-1]))
         events = read_export(spark, export_path).where(daily)
-        as_of = day(events.agg(F.max("table_suffix")).first()[0]) + dt.timedelta(days=1)
-        refresh_sessions(spark, events, sessions_table, as_of, since=day(oldest))
-        refresh_errors(spark, events, errors_table, as_of, since=day(oldest))
+        refresh_affected(spark, events, sessions_table, sessions_report(), arrived)
+        failures = events.where(F.col("table_suffix").isin(arrived))
+        refresh_errors(spark, failures, errors_table, newest + dt.timedelta(days=1), since=oldest)
 
     return run
 

@@ -116,3 +116,24 @@ def test_failed_rebuild_keeps_the_old_table_and_opened_results(spark):
     assert spark.table(name).count() == 5
     tables.replace_table(spark.range(7), name, day)
     assert (spark.table(name).count(), first.count()) == (7, 5)
+
+
+def test_long_session_is_stored_once(spark):
+    rows = [
+        event("page_view", "2024-01-01T12:00:00", user="a", session=1),
+        event("page_view", "2024-01-08T12:00:00", user="b", session=2),
+        event("page_view", "2024-01-10T12:00:00", user="a", session=1),
+    ]
+    df, name = frame(spark, rows), _name("sessions")
+    refresh_sessions(spark, df.where("table_suffix <= '20240108'"), name, dt.date(2024, 1, 9))
+    refresh_sessions(spark, df, name, dt.date(2024, 1, 11))
+    assert sorted(r[0] for r in spark.table(name).select("unique_session_id").collect()) == ["a.1", "b.2"]
+
+
+def test_only_unreadable_errors_are_stored_once(spark):
+    odd = list(event("exception", "2024-01-05T10:00:00", params=[("error_message", "x")]))
+    odd[2] = 2**62  # no timestamp can hold it
+    df, name = frame(spark, [tuple(odd)]), _name("errors")
+    for _ in range(3):
+        refresh_errors(spark, df, name, dt.date(2024, 1, 6))
+        assert spark.table(name).count() == 1
