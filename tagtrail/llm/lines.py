@@ -163,8 +163,10 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     id_type = docs.schema[key].dataType.simpleString()
     filter_ = spark.sparkContext.broadcast(twice)
     suspects = docs.select(F.col(key), raw).mapInArrow(_suspects(filter_, bits), f"line binary, id {id_type}").checkpoint()
-    repeated = suspects.groupBy("line").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("keeper"))
-    lost = suspects.join(repeated.where(F.col("n") >= MIN_DOCUMENTS), "line").where(~F.col("id").eqNullSafe(F.col("keeper")))
+    counted = suspects.groupBy("line").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("keeper"))
+    # Stored first, so that the join may deal the documents of one line out to several tasks.
+    repeated = counted.where(F.col("n") >= MIN_DOCUMENTS).checkpoint()
+    lost = suspects.join(repeated, "line").where(~F.col("id").eqNullSafe(F.col("keeper")))
     return lost.groupBy("id").agg(F.collect_set("line").alias("lines"))
 
 
@@ -176,10 +178,10 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     with equal keys, are documents too; those without a key never keep a
     line that one with a key holds, and they all lose it together.
     """
-    lost = repeated_lines(docs, key, text).select(F.col("id").alias("_id"), F.col("lines").alias("_lines"))
-    both = docs.join(lost, F.col(key).eqNullSafe(F.col("_id")), "left")
+    lost = repeated_lines(docs, key, text)
+    both = docs.select(F.struct("*").alias("doc")).join(lost, F.col("doc")[key].eqNullSafe(F.col("id")), "left")
     cut = F.arrow_udf(_without, "struct<text:string,n_lines:long,n_dropped:long>")
-    both = both.withColumn("_cut", cut(F.col(text).cast("binary"), F.col("_lines")))
-    return both.withColumns(
-        {text: F.col("_cut.text"), "n_lines": F.col("_cut.n_lines"), "n_dropped": F.col("_cut.n_dropped")}
-    ).drop("_id", "_lines", "_cut")
+    both = both.select("doc", cut(F.col("doc")[text].cast("binary"), F.col("lines")).alias("cut"))
+    made = {text: "text", "n_lines": "n_lines", "n_dropped": "n_dropped"}
+    columns = [*docs.columns, *(c for c in made if c not in docs.columns)]
+    return both.select(*(F.col("cut")[made[c]].alias(c) if c in made else F.col("doc")[c].alias(c) for c in columns))

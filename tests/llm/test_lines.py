@@ -58,3 +58,11 @@ def test_a_full_filter_changes_nothing(spark, monkeypatch):
     rows = [(i, f"line that two others hold {i // 3}\nand a line of its own {i}") for i in range(900)]
     monkeypatch.setattr(lines, "MOST_BITS", 1 << 10)
     assert {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in _run(spark, rows)} == _expected(rows)
+
+
+def test_clashing_column_names(spark):
+    line = "a line that several documents hold"
+    docs = spark.createDataFrame([(i, line, 7, "a") for i in range(4)], "doc_id long, text string, _id int, lines string")
+    out = lines.drop_repeated_lines(docs)
+    assert out.columns == [*docs.columns, "n_lines", "n_dropped"]
+    assert sorted(tuple(r) for r in out.collect()) == [*((i, "", 7, "a", 1, 1) for i in range(3)), (3, line, 7, "a", 1, 0)]
