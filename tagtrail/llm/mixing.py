@@ -27,6 +27,9 @@ SHARE, MOST_COPIES = 1.5, 2
 #: Documents of a source, in expectation, whose fates are decided together.
 CELL_DOCUMENTS = 4_096
 
+#: Documents of a source left for the landing, which tries every choice among them.
+LANDING_DOCUMENTS = 12
+
 #: Nearer than this to 0 or 1 counts as decided.
 _NEAR = 1e-9
 
@@ -58,16 +61,17 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     return sizes.withColumn("target", target).drop("weight", "limit", "_level")
 
 
-def _flight(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Move ``chances`` until at most two are strictly between 0 and 1, keeping their sum and their sum of words."""
+def _flight(chances: np.ndarray, sizes: np.ndarray, leave: int = 2) -> np.ndarray:
+    """Move ``chances`` until at most ``leave`` are strictly between 0 and 1, keeping their sum and their sum of words."""
     chances = chances.copy()
     scale = max(float(sizes.max(initial=0)), 1.0)
-    waiting = iter(np.flatnonzero((chances > _NEAR) & (chances < 1 - _NEAR)).tolist())
+    undecided = np.flatnonzero((chances > _NEAR) & (chances < 1 - _NEAR)).tolist()
+    waiting, left = iter(undecided), len(undecided)
     held: list[int] = []
     while True:
         while len(held) < 3 and (i := next(waiting, None)) is not None:
             held.append(i)
-        if len(held) < 3:
+        if len(held) < 3 or left <= leave:
             return chances
         # The direction that is orthogonal to (1, 1, 1) and to the sizes.
         a, b, c = (sizes[i] / scale for i in held)
@@ -75,7 +79,9 @@ def _flight(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         step = min((1 - chances[i]) / w if w > 0 else -chances[i] / w for i, w in zip(held, way, strict=True) if w)
         for i, w in zip(held, way, strict=True):
             chances[i] += step * w
-        held = [i for i in held if _NEAR < chances[i] < 1 - _NEAR]
+        kept = [i for i in held if _NEAR < chances[i] < 1 - _NEAR]
+        left -= len(held) - len(kept)
+        held = kept
 
 
 def _landing(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -92,7 +98,7 @@ def _decide(last: bool):
     def run(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by([("order", "ascending"), ("row", "ascending")])
         sizes = cell["size"].to_numpy().astype(float)
-        chances = _flight(cell["chance"].to_numpy(), sizes)
+        chances = _flight(cell["chance"].to_numpy(), sizes, LANDING_DOCUMENTS if last else 2)
         chances = np.round(_landing(chances, sizes) if last else chances, 12)
         chances = np.where(chances <= _NEAR, 0.0, np.where(chances >= 1 - _NEAR, 1.0, chances))
         return cell.set_column(cell.schema.get_field_index("chance"), "chance", pa.array(chances))
@@ -104,8 +110,8 @@ def mix(docs: DataFrame, size: Column, key: str = "doc_id", source: str = "sourc
     """How often the mix takes each document: key, ``source``, ``size``, ``source_size``, ``target``, ``copies``.
 
     ``size`` is the column that counts a document's words. Whole documents are
-    taken, at most ``MOST_COPIES`` times, and a source's words differ from its
-    target by less than its last undecided document. Reruns agree, as all
+    taken, at most ``MOST_COPIES`` times, and a source's words come as near to
+    its target as its last dozen undecided documents allow. Reruns agree, as all
     choices follow from keys and sizes. Documents without words are taken or
     left like others; a null source is a source. Rows with equal keys are
     decided one by one.
@@ -149,7 +155,7 @@ def mix(docs: DataFrame, size: Column, key: str = "doc_id", source: str = "sourc
 
 def mixed_documents(docs: DataFrame, size: Column, key: str = "doc_id", source: str = "source") -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them. Rows with equal keys are taken as often as the one taken most."""
-    copies = mix(docs, size, key, source).groupBy(F.col(key).alias("_key")).agg(F.max("copies").alias("_copies"))
-    taken = docs.join(copies.where(F.col("_copies") > 0), F.col(key).eqNullSafe(F.col("_key")))
-    again = F.explode(F.sequence(F.lit(1), F.col("_copies")))
-    return taken.select(*(docs[c] for c in docs.columns), again.alias("_copy")).drop("_copy")
+    copies = mix(docs, size, key, source).groupBy(F.col(key).alias("key")).agg(F.max("copies").alias("copies"))
+    rows = docs.select(F.struct("*").alias("doc"))
+    taken = rows.join(copies.where(F.col("copies") > 0), F.col("doc")[key].eqNullSafe(F.col("key")))
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")

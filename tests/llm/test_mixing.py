@@ -70,3 +70,23 @@ def test_nearly_decided_is_decided(last):
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, source string, n int")
     assert mixing.mix(docs, F.col("n")).count() == 0
+
+
+def test_small_sources_come_within_two_percent_where_some_choice_does():
+    rng = np.random.default_rng(7)
+    for _ in range(60):
+        sizes = rng.integers(50, 900, 10).astype(float)
+        chance = rng.uniform(0.1, 0.9)
+        goal = chance * sizes.sum()
+        cell = pa.table({"order": range(10), "row": range(10), "size": sizes.astype(int), "chance": [chance] * 10})
+        taken = mixing._decide(True)(cell)["chance"].to_numpy() @ sizes
+        choices = (np.arange(1024)[:, None] >> np.arange(10)) & 1
+        assert abs(taken - goal) == pytest.approx(np.abs(choices @ sizes - goal).min())
+
+
+def test_clashing_column_names(spark):
+    rows = [(i, "s", 10, i, "x", i) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, n int, _key long, key string, copies long")
+    taken = mixing.mixed_documents(docs, F.col("n"))
+    assert taken.columns == docs.columns
+    assert all(r._key == r.doc_id == r.copies for r in taken.collect()) and taken.count() == 30
