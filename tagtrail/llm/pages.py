@@ -53,6 +53,15 @@ _WORD = (
 #: Names in an element's class, id or role that say the same. Only whole names count: "no-sidebar" and "related-work" don't.
 ASIDE_NAMES = re.compile(rf"""(?i)(?<![^\s"']){_WORD}(?:[-_]+{_WORD})*(?![^\s"'])""")
 
+#: Readers' comments and adverts, which go whatever their length, also inside an article.
+_EXTRA = re.compile(r"comments?|replies|disqus|ads?|adverts?|advertising|advertisements?|sponsor(?:s|ed)?")
+
+#: Parts of a page around the text, which often have a longer name that ends like this.
+_FRAME = re.compile(r"footer|masthead|menu|nav|navbar|navigation|breadcrumbs?|newsletter|sidebar")
+
+#: Parts that turn a name around: an element "with-sidebar" is not the sidebar.
+_NEGATIONS = {"has", "hide", "hidden", "no", "non", "not", "with", "without"}
+
 _NAMES = re.compile(r"""(?i)(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""")
 
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -77,6 +86,17 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 WAITING_BYTES = 16_000_000
 
 
+def _named(names: str) -> tuple[bool, bool]:
+    """Whether an element's names call it a comment or advert, and whether they call it any other aside."""
+    extra, aside = False, bool(ASIDE_NAMES.search(names))
+    for name in re.split(r"[\s\"']+", names.lower()):
+        parts = re.split(r"[-_]+", name)
+        if _NEGATIONS.isdisjoint(parts):
+            extra = extra or bool(_EXTRA.fullmatch(parts[0]) or _EXTRA.fullmatch(parts[-1]))
+            aside = aside or bool(_FRAME.fullmatch(parts[-1]))
+    return extra, aside
+
+
 class Line(NamedTuple):
     text: str
     main: bool
@@ -97,7 +117,8 @@ def visible_lines(page: str) -> list[Line]:
     White space inside a block becomes one space, and so does a line break. End
     tags may be left out: a paragraph ends at the next block, and all elements
     end with their parent. An aside doesn't hide an article that begins in it.
-    Forms and elements named like asides are text after all if they hold more
+    Readers' comments and adverts always go, and forms inside an article. Other
+    forms and elements named like asides are text after all if they hold more
     than half of the article, or of a page without one.
     """
     lines: list[Line] = []
@@ -161,12 +182,14 @@ def visible_lines(page: str) -> list[Line]:
         if name == "hr":
             continue
         aside, hides = False, hidden
-        if name in MAIN:
+        names = " ".join(_NAMES.findall(tag["more"])) if tag["more"] and name not in HEADINGS and name != "main" else ""
+        extra, named_aside = _named(names) if names else (False, False)
+        begins = name in MAIN and not extra
+        if begins:
             hides = hidden and article is not None
         elif not hidden:
-            hides = name in ASIDE or name == "header" and not article
-            names = " ".join(_NAMES.findall(tag["more"])) if tag["more"] and name not in HEADINGS else ""
-            aside = not hides and (name == "form" or bool(names and ASIDE_NAMES.search(names)))
+            hides = extra or name in ASIDE or name == "header" and not article or name == "form" and article is not None
+            aside = not hides and (name == "form" or named_aside)
             if hides or aside:
                 end_line()
         element = _Element(name, aside, hidden, article, len(lines), chars)
@@ -177,7 +200,7 @@ def visible_lines(page: str) -> list[Line]:
             places[""].append(len(opened))
         opened.append(element)
         hidden = hides
-        if name in MAIN:
+        if begins:
             article = element
     if not hidden:
         block.append(page[at:])

@@ -102,3 +102,30 @@ def test_neighbours_in_other_partitions(spark):
         for k, v in before.items():
             spark.conf.set(k, v)
     assert sorted((r.page_id, r.text) for r in got) == [(i, f"Story {i}") for i in range(60)]
+
+
+#: Made-up parts of a page: the markup around a text, and whether the text belongs to the article.
+PARTS = [
+    ("<p>{}</p>", True),
+    ("<h2 id='comment-on-style'>{}</h2>", True),
+    ("<div class='body with-sidebar no-comments'>{}</div>", True),
+    ("<section class='comments'>{}</section>", False),
+    ("<ol class='comment-list'><li>{}</li></ol>", False),
+    ("<div id='user-comments'><p>{}</p></div>", False),
+    ("<div class='post-comments'>{}</div>", False),
+    ("<div class='ad-slot'>{}</div>", False),
+    ("<form><p>{}</p><input name='q'></form>", False),
+    ("<nav>{}</nav>", False),
+]
+
+
+def test_pages_built_from_known_parts():
+    rng = random.Random(1)
+    for _ in range(300):
+        chosen = [rng.choice(PARTS) for _ in range(rng.randrange(1, 9))]
+        texts = [" ".join(rng.choices("some plain words of a made up page".split(), k=rng.randrange(1, 60))) for _ in chosen]
+        body = "".join(markup.format(t) for (markup, _), t in zip(chosen, texts, strict=True))
+        page = f"<header>Site</header><article><p>Story</p>{body}</article>"
+        page += "<article class='comment'><p>Well said</p></article><div class='site-footer'>Imprint</div>"
+        expected = ["Story", *(t for (_, kept), t in zip(chosen, texts, strict=True) if kept)]
+        assert pages.main_text(pages.visible_lines(page), []) == "\n".join(expected)
