@@ -54,16 +54,13 @@ EXPORT_OFFSET_MICROS = 10 * 3600 * 1_000_000
 def export_quality_report(events: DataFrame) -> DataFrame:
     """Per shard: repeats, missing identities, late rows, repeated keys, unreadable engagement.
 
-    Rows are grouped by a 256-bit digest of all their columns, so repeats are
-    counted in one pass and whole rows are never shuffled.
+    Rows are grouped by a digest of their JSON text, in which NULL fields show
+    too, so repeats are counted in one pass and whole rows are never shuffled.
     """
-    cols = events.columns
     day_start = (
         F.unix_micros(F.to_timestamp(F.col("event_date"), "yyyyMMdd")) - F.lit(EXPORT_OFFSET_MICROS)
     )
-    # Four hashes with different beginnings: 256 bits say whether two rows are equal.
-    digest = [F.xxhash64(F.lit(i), *cols).alias(f"_h{i}") for i in range(4)]
-    keys = ["table_suffix", *(f"_h{i}" for i in range(4))]
+    content = F.to_json(F.struct(*events.columns), {"ignoreNullFields": "false"})
     flags = {
         "no_user": F.col("user_pseudo_id").isNull(),
         "no_session_id": param_int("ga_session_id").isNull(),
@@ -72,8 +69,8 @@ def export_quality_report(events: DataFrame) -> DataFrame:
         "bad_engaged_rows": _bad_engaged(),
     }
     groups = events.select(
-        "table_suffix", *digest, *[c.cast("int").alias(k) for k, c in flags.items()]
-    ).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *[F.sum(k).alias(k) for k in flags])
+        "table_suffix", F.sha2(content, 256).alias("_digest"), *[c.cast("int").alias(k) for k, c in flags.items()]
+    ).groupBy("table_suffix", "_digest").agg(F.count(F.lit(1)).alias("n"), *[F.sum(k).alias(k) for k in flags])
     per_shard = groups.groupBy("table_suffix").agg(
         F.sum("n").cast("long").alias("rows"),
         (F.sum("n") - F.count(F.lit(1))).cast("long").alias("repeat_rows"),

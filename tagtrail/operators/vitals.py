@@ -124,7 +124,7 @@ def web_vitals_summary(events: DataFrame, per_user: bool = False, seconds: bool
     Sessions are keyed by ``ga_session_id`` alone by default, as the export's
     own summary does (users sharing an id share labels); ``per_user=True``
     keys them by user and session id. The rating and the debug target are
-    those of the report with the largest value, the latest if several have it. ``seconds=True`` shows LCP, TTFB and
+    each taken from the report with the largest value that has one, the latest if several do. ``seconds=True`` shows LCP, TTFB and
     FCP in seconds instead of milliseconds.
     """
     rows = _summary_rows(events, per_user)
@@ -136,7 +136,11 @@ def web_vitals_summary(events: DataFrame, per_user: bool = False, seconds: bool
     # One aggregate over the rows. The session labels are derived from its
     # (much smaller) output, which is stored so that the export is read once.
     shared_dir(events.sparkSession)
-    report = F.struct("value", "event_timestamp", "metric_rating", "debug_target", "debug_target2")
+
+    def largest(*reported: str) -> Column:
+        """Columns of the largest report that has the first of them."""
+        return F.max(F.when(F.col(reported[0]).isNotNull(), F.struct("value", "event_timestamp", *reported)))
+
     groups = rows.groupBy(*group_key).agg(
         F.max(F.when(is_label, 1).otherwise(0)).alias("_has_label_row"),
         F.max((name == "first_visit").cast("int")).alias("_fv"),
@@ -146,7 +150,8 @@ def web_vitals_summary(events: DataFrame, per_user: bool = False, seconds: bool
         F.max("event_timestamp").alias("_max_ts"),
         F.max("event_date").alias("_max_date"),
         F.sum("purchase_revenue").alias("session_revenue"),
-        F.max(report).alias("_top"),
+        largest("metric_rating").alias("_rated"),
+        largest("debug_target", "debug_target2").alias("_aimed"),
         *[
             F.max(c).alias(c)
             for c in [
@@ -172,7 +177,7 @@ def web_vitals_summary(events: DataFrame, per_user: bool = False, seconds: bool
             ]
         ],
     )
-    groups = groups.select("*", "_top.metric_rating", "_top.debug_target", "_top.debug_target2").checkpoint()
+    groups = groups.select("*", "_rated.metric_rating", "_aimed.debug_target", "_aimed.debug_target2").checkpoint()
     labels = groups.groupBy(*session_key).agg(
         F.max("_fv").alias("_first_visit"), F.max("_eng").alias("_engaged")
     )
@@ -509,8 +514,13 @@ def _vitals_sql() -> dict[str, str]:
             "continent", "region", "device_browser", "effective_connection_type", "save_data",
             "width", "height",
         ]
-        reported = ["metric_rating", "debug_target", "debug_target2"]
-        top = ", ".join(f"{c} DESC NULLS LAST" for c in ["v", "event_timestamp", *reported])
+
+        def largest(column: str, *reported: str) -> str:
+            top = ", ".join(f"{c} DESC NULLS LAST" for c in ["v", "event_timestamp", *reported])
+            return f"first({column} ORDER BY {top}) FILTER (WHERE {reported[0]} IS NOT NULL) AS {column}"
+
+        target = "debug_target", "debug_target2"
+        reports = ", ".join([largest("metric_rating", "metric_rating"), *(largest(c, *target) for c in target)])
         user_filter = "AND user_pseudo_id IS NOT NULL" if per_user else ""
         seconds = "metric_value / CASE WHEN metric_name IN ('LCP', 'TTFB', 'FCP') THEN 1000 ELSE 1 END"
         value = "metric_value" if per_user else seconds
@@ -536,7 +546,7 @@ i AS (
     max(CASE WHEN event_name IN ('first_visit', 'purchase') THEN 1 ELSE 0 END) AS has_label,
     min(CASE WHEN event_name NOT IN ('first_visit', 'purchase') THEN event_name END) AS metric_name,
     max(v) AS metric_value, max(event_timestamp) AS max_ts, max(event_date) AS max_date,
-    sum(pr) AS session_revenue, {', '.join(f'first({c} ORDER BY {top}) AS {c}' for c in reported)},
+    sum(pr) AS session_revenue, {reports},
     {', '.join(f'max({c}) AS {c}' for c in pick)}
   FROM r2 GROUP BY {key}, metric_id
 ), l AS (

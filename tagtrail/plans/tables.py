@@ -22,11 +22,15 @@ staging table, which a later run replays if the overwrite did not finish.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
+#: Time of a build in its table's name, which sorts like the time.
+BUILT_AT = "%Y%m%dt%H%M%S%fz"
+
 
 def replace_table(
     df: DataFrame,
@@ -39,7 +43,7 @@ def replace_table(
 
     The view changes only when the build is complete, so a rebuild that fails
     leaves the old contents in place, and readers of an earlier build keep
-    what they opened. Earlier builds stay until someone drops them.
+    what they opened. Earlier builds stay until :func:`expire_builds` drops them.
 
     The table is partitioned by ``day``; ``cluster_by`` columns are co-located
     inside each day (sorted within the files), which keeps per-metric reads of
@@ -48,12 +52,31 @@ def replace_table(
     keys = [day_name, *(cluster_by or [])]
     staged = df.withColumn(day_name, day) if day_name not in df.columns else df
     out = staged.hint("rebalance", day_name).sortWithinPartitions(*keys)
-    build = f"{name}__{uuid.uuid4().hex[:12]}"
+    now = dt.datetime.now(dt.timezone.utc).strftime(BUILT_AT)
+    build = f"{name}__{now}_{uuid.uuid4().hex[:8]}"
     out.write.format("parquet").partitionBy(day_name).saveAsTable(build)
     df.sparkSession.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {build}")
     return build
 
 
+def expire_builds(spark: SparkSession, name: str, age: dt.timedelta) -> list[str]:
+    """Drop the builds of report ``name`` that are older than ``age``, never the shown one; returns their names.
+
+    Builds that stopped halfway are dropped by the same rule, so ``age`` should
+    be longer than a build takes and readers keep one open.
+    """
+    namespace, report = name.rsplit(".", 1)
+    shown = next(r["data_type"] for r in spark.sql(f"DESCRIBE EXTENDED {name}").collect() if r["col_name"] == "View Text")
+    limit = (dt.datetime.now(dt.timezone.utc) - age).strftime(BUILT_AT)
+    found = [r["tableName"] for r in spark.sql(f"SHOW TABLES IN {namespace} LIKE '{report}__*'").collect()]
+    times = {t: t.removeprefix(f"{report}__").split("_")[0] for t in found}
+    old = [f"{namespace}.{t}" for t, at in times.items() if at.endswith("z") and at < limit]
+    old = [t for t in old if not shown.endswith(t)]
+    for table in old:
+        spark.sql(f"DROP TABLE {table}")
+    return sorted(old)
+
+
 # ---------------------------------------------------------------------------
 # Maintained catalog tables
 # ---------------------------------------------------------------------------
@@ -232,8 +255,6 @@ def expire_partitions(
     """
     if days is None:
         return []
-    import datetime as dt
-
     if isinstance(as_of, str):
         as_of = dt.date.fromisoformat(as_of)
     limit = (as_of - dt.timedelta(days=days)).isoformat()

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from rows import event, frame
 
 from tagtrail.operators.errors import missing_pages, website_errors
+from tagtrail.operators.quality import export_quality_report
 from tagtrail.operators.sessions import user_sessions
 from tagtrail.operators.telemetry import network_errors, resource_errors
 from tagtrail.operators.vitals import ttfb_distribution, ttfb_null_report, web_vitals_summary
-from tagtrail.schema import NET_REQUESTS, RAW_ERRORS
+from tagtrail.schema import EXPORT_SCHEMA, NET_REQUESTS, RAW_ERRORS
 from tagtrail.sources.export import shard_range
 
 
@@ -168,3 +169,39 @@ def test_network_failures(spark):
         4: "Fetch Response: 400: https://api/d",
         6: "Fetch Error: TypeError: Failed to fetch",
     }
+
+
+def test_rating_and_target_come_from_the_largest_report_that_has_them(spark):
+    def report(value, *params):
+        return event("LCP", "2024-01-05T10:00:00", params=[("metric_id", "m"), ("metric_value", float(value)), *params])
+
+    rows = [
+        report(100, ("metric_rating", "good"), ("debug_target", "#small")),
+        report(200, ("metric_rating", "poor")),
+        report(300),
+    ]
+    got = web_vitals_summary(frame(spark, rows)).first()
+    assert (got.metric_value, got.metric_rating, got.debug_target) == (300.0, "poor", "#small")
+
+
+def test_a_value_in_a_neighbouring_column_is_no_repeat(spark):
+    base = event("page_view", "2024-01-05T10:00:00", user=None, params=[("a", "x")])
+
+    def changed(**columns):
+        row = dict(zip(EXPORT_SCHEMA.names, base, strict=True)) | columns
+        return tuple(row.values())
+
+    rows = [
+        base,
+        changed(user_pseudo_id="a"),
+        changed(user_id="a"),
+        changed(geo=("Europe", None, None)),
+        changed(geo=(None, "Europe", None)),
+        changed(event_params=[("a", ("1", None, None))]),
+        changed(event_params=[("a", (None, 1, None))]),
+        changed(event_params=[("a", (None, None, 1.0))]),
+        changed(event_params=[]),
+        changed(event_params=None),
+    ]
+    assert export_quality_report(frame(spark, rows)).first().repeat_rows == 0
+    assert export_quality_report(frame(spark, [*rows, rows[3], rows[3]])).first().repeat_rows == 2

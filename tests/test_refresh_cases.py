@@ -137,3 +137,12 @@ def test_only_unreadable_errors_are_stored_once(spark):
     for _ in range(3):
         refresh_errors(spark, df, name, dt.date(2024, 1, 6))
         assert spark.table(name).count() == 1
+
+
+def test_old_builds_go_but_not_the_shown_one(spark):
+    name = f"{tables.report_namespace(spark)}.case_{uuid.uuid4().hex[:8]}"
+    day = F.to_date(F.lit("2024-01-01"))
+    builds = [tables.replace_table(spark.range(n), name, day) for n in (1, 2, 3)]
+    assert tables.expire_builds(spark, name, dt.timedelta(days=1)) == []
+    assert tables.expire_builds(spark, name, dt.timedelta(0)) == sorted(builds[:2])
+    assert spark.table(name).count() == 3
