@@ -22,15 +22,28 @@ def clean_export(events: DataFrame) -> DataFrame:
     return counted.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def viewed_together(events: DataFrame, top: int = 10) -> DataFrame:
-    """For each product page the ``top`` others that most of its visitors also viewed."""
+#: Products of one visitor that are paired in one go.
+PAIRED_AT_ONCE = 1_000
+
+
+def viewed_together(events: DataFrame, top: int = 10, paired_at_once: int = PAIRED_AT_ONCE) -> DataFrame:
+    """For each product page the ``top`` others that most of its visitors also viewed.
+
+    A visitor's pages are dealt into blocks and paired block by block, so that
+    the pairs of a visitor who saw every page are made by many tasks.
+    """
     item = F.regexp_extract(param_string("page_location"), "^[^?#]*", 0).alias("item")
     views = events.where((F.col("event_name") == "view_item") & F.col("user_pseudo_id").isNotNull()).select("user_pseudo_id", item)
     views = views.where(F.col("item").isNotNull()).distinct()
-    other = views.withColumnRenamed("item", "other_item")
+    blocks = F.ceil(F.count(F.lit(1)) / paired_at_once).cast("int").alias("blocks")
+    placed = views.join(views.groupBy("user_pseudo_id").agg(blocks), "user_pseudo_id")
+    placed = placed.withColumn("block", F.pmod(F.xxhash64("item"), "blocks").cast("int"))
+    one = placed.select("user_pseudo_id", "item", F.col("block").alias("a"), F.explode(F.sequence("block", F.col("blocks") - 1)).alias("b"))
+    other = placed.select("user_pseudo_id", F.col("item").alias("other"), F.explode(F.sequence(F.lit(0), "block")).alias("a"), F.col("block").alias("b"))
+    both = one.join(other, ["user_pseudo_id", "a", "b"]).where((F.col("a") < F.col("b")) | (F.col("item") < F.col("other")))
     # Each pair is counted once and then read from both sides.
-    pairs = views.join(other, "user_pseudo_id").where(F.col("item") < F.col("other_item"))
-    pairs = pairs.groupBy("item", "other_item").agg(F.count(F.lit(1)).alias("viewers_both"))
+    pairs = both.groupBy(F.least("item", "other").alias("item"), F.greatest("item", "other").alias("other_item"))
+    pairs = pairs.agg(F.count(F.lit(1)).alias("viewers_both"))
     sides = F.array(F.struct("item", "other_item"), F.struct(F.col("other_item").alias("item"), F.col("item").alias("other_item")))
     pairs = pairs.select(F.explode(sides).alias("side"), "viewers_both").select("side.*", "viewers_both")
     order = Window.partitionBy("item").orderBy(F.desc("viewers_both"), "other_item")
@@ -47,8 +60,9 @@ def _nulls_last(*columns: str) -> list[Column]:
 def order_attribution(events: DataFrame) -> DataFrame:
     """Each order with its buyer's first and last campaign touch up to then.
 
-    A touch is any event that carries a source. Orders are joined with their
-    buyer's touches only, which are few: just landing pages carry a source.
+    A touch is any event that carries a source. A buyer's touches and orders are
+    passed once in order of time, with the touches so far in running totals, so
+    the work grows with their number and not with its square.
     """
     revenue = F.col("ecommerce.purchase_revenue_in_usd")
     orders = events.where(F.col("event_name") == "purchase").select(
@@ -62,16 +76,21 @@ def order_attribution(events: DataFrame) -> DataFrame:
     touches = events.select(
         "user_pseudo_id", "event_timestamp", param_int("ga_session_id").alias("session"), *(param_string(c).alias(c) for c in campaign)
     ).where(F.col("source").isNotNull() & F.col("user_pseudo_id").isNotNull())
-    touches = touches.distinct().withColumn("latest", -F.col("event_timestamp")).withColumnRenamed("user_pseudo_id", "visitor")
-    until = (F.col("user_pseudo_id") == F.col("visitor")) & (F.col("event_timestamp") <= F.col("ordered"))
-    found = orders.join(touches, until, "left")
+    touches = touches.distinct()
+    # A session counts from its first touch on.
+    sessions = touches.where(F.col("session").isNotNull()).groupBy("user_pseudo_id", "session").agg(F.min("event_timestamp").alias("event_timestamp"))
     which = _nulls_last(*campaign)
-    touched = F.col("source").isNotNull()
-    out = found.groupBy("transaction_id", "user_pseudo_id", "ordered", "revenue_usd").agg(
-        F.min(F.when(touched, F.struct("event_timestamp", *which))).alias("first"),
-        F.min(F.when(touched, F.struct("latest", *which))).alias("last"),
-        F.countDistinct("session").alias("touch_sessions"),
+    first, last = F.struct("event_timestamp", *which), F.struct((-F.col("event_timestamp")).alias("latest"), *which)
+    steps = (
+        touches.select("user_pseudo_id", "event_timestamp", first.alias("first"), last.alias("last"))
+        .unionByName(sessions.select("user_pseudo_id", "event_timestamp", F.lit(1).alias("starts")), allowMissingColumns=True)
+        .unionByName(orders.withColumn("event_timestamp", F.col("ordered")).where("user_pseudo_id is not null"), allowMissingColumns=True)
     )
+    is_order = F.col("transaction_id").isNotNull()
+    so_far = Window.partitionBy("user_pseudo_id").orderBy("event_timestamp", is_order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = {"first": F.min("first").over(so_far), "last": F.min("last").over(so_far), "touch_sessions": F.count("starts").over(so_far)}
+    out = steps.withColumns(totals).where(is_order)
+    out = out.unionByName(orders.where("user_pseudo_id is null").withColumn("touch_sessions", F.lit(0)), allowMissingColumns=True)
     return out.select(
         "transaction_id",
         "user_pseudo_id",

@@ -26,6 +26,14 @@ def test_viewed_together(spark):
     }
 
 
+def test_pairs_of_blocks_equal_pairs_at_once(spark):
+    seen = {f"u{n}": range(0, 60, n) for n in (1, 2, 3, 7)}
+    rows = [event("view_item", "2024-01-01T10:00:00", user=u, params=[("page_location", f"/{i}")]) for u, items in seen.items() for i in items]
+    df = frame(spark, rows)
+    at_once, in_blocks = (sorted(map(tuple, customers.viewed_together(df, 60, n).collect())) for n in (1000, 7))
+    assert at_once == in_blocks and len(at_once) == 60 * 59
+
+
 def test_order_attribution(spark):
     def touch(hour, source, session, medium=None):
         return event("page_view", f"2024-01-01T{hour:02d}:00:00", session=session, params=[("source", source), ("medium", medium)])
