@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Pieces of texts that a Python worker remembers: so many new ones, and as many from before that.
-REMEMBERED_PIECES = 250_000
+REMEMBERED_PIECES = 125_000
 
 #: Pairs of tokens that a Python worker remembers before it starts afresh.
 REMEMBERED_PAIRS = 250_000
