@@ -265,14 +265,13 @@ def _appended(spark: SparkSession, stream: DataFrame, name: str) -> DataFrame:
     return read_appended(spark, out, stream.schema)
 
 
-def _snapshot(spark: SparkSession, stream: DataFrame, name: str, finish) -> DataFrame:
-    from tagtrail.streaming.runner import drain, latest_snapshot, snapshot_to_folder, use_rocksdb_state
+def _aggregated(spark: SparkSession, stream: DataFrame, name: str, keys: list[str]) -> DataFrame:
+    from tagtrail.streaming.runner import changes_to_folder, drain, newest_rows, use_rocksdb_state
 
     use_rocksdb_state(spark)
     out, ck = _stream_paths(spark, name)
-    drain(snapshot_to_folder(stream, out, ck, finish))
-    empty = spark.createDataFrame([], stream.schema)
-    return latest_snapshot(spark, out, finish(empty) if finish else empty)
+    drain(changes_to_folder(stream, out, ck, keys))
+    return newest_rows(spark, out, keys, stream.schema)
 
 
 def notification_resources(spark: SparkSession, root: str) -> DataFrame:
@@ -296,7 +295,7 @@ def notification_outbox(spark: SparkSession, root: str) -> DataFrame:
 def shard_refresh_requests(spark: SparkSession, root: str) -> DataFrame:
     from tagtrail.streaming.notifications import shard_refresh_requests as run
 
-    return _snapshot(spark, run(_stream(spark, root, "notifications")), "shard_refresh_requests", None)
+    return _aggregated(spark, run(_stream(spark, root, "notifications")), "shard_refresh_requests", ["table_suffix"])
 
 
 def stream_normalize_vitals(spark: SparkSession, root: str) -> DataFrame:
@@ -326,8 +325,9 @@ def stream_client_errors(spark: SparkSession, root: str) -> DataFrame:
 def stream_error_counts_5min(spark: SparkSession, root: str) -> DataFrame:
     from tagtrail.streaming.telemetry import finish_error_counts, stream_error_counts, stream_error_users
 
-    counts = _snapshot(spark, stream_error_counts(_error_streams(spark, root)), "error_counts_5min", None)
-    users = _snapshot(spark, stream_error_users(_error_streams(spark, root)), "error_users_5min", None)
+    keys = ["w", "error_type"]
+    counts = _aggregated(spark, stream_error_counts(_error_streams(spark, root)), "error_counts_5min", keys)
+    users = _aggregated(spark, stream_error_users(_error_streams(spark, root)), "error_users_5min", keys)
     return finish_error_counts(counts, users)
 
 
@@ -335,14 +335,14 @@ def stream_vitals_p75_hourly(spark: SparkSession, root: str) -> DataFrame:
     from tagtrail.streaming.telemetry import finish_vitals_p75, stream_vitals_p75_hourly as run
 
     stream = run(_stream(spark, root, "vital_beacons"))
-    return _snapshot(spark, stream, "stream_vitals_p75_hourly", finish_vitals_p75)
+    return finish_vitals_p75(_aggregated(spark, stream, "stream_vitals_p75_hourly", ["w", "name"]))
 
 
 def realtime_active_users(spark: SparkSession, root: str) -> DataFrame:
     from tagtrail.streaming.export import active_user_counts, active_user_rows, finish_active_users
 
-    users = _snapshot(spark, active_user_counts(_stream(spark, root, "export_events")), "active_users", None)
-    rows = _snapshot(spark, active_user_rows(_stream(spark, root, "export_events")), "active_rows", None)
+    users = _aggregated(spark, active_user_counts(_stream(spark, root, "export_events")), "active_users", ["w"])
+    rows = _aggregated(spark, active_user_rows(_stream(spark, root, "export_events")), "active_rows", ["w"])
     return finish_active_users(users, rows)
 
 

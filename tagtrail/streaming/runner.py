@@ -2,17 +2,22 @@
 
 Append-only results go to a Parquet file sink, whose commit log makes the
 output exactly-once across restarts. Aggregates kept in state are emitted in
-complete mode through ``foreachBatch``: every batch writes the full result
-as a new snapshot folder named by its batch id, and readers take the newest
-complete one. A replayed batch rewrites only its own folder, so replaying
-after a crash cannot double-count, and earlier snapshots are never removed.
+update mode through ``foreachBatch``: every batch writes only the rows that it
+changed, to a folder named by its batch id, and readers take the newest row of
+each key. Now and then all newest rows are written together, so readers never
+open more than a few folders. A replayed batch rewrites only its own folders, so
+replaying after a crash cannot double-count. Earlier folders are never removed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+#: Batches of changed rows between two folders that hold all newest rows.
+BATCHES_BETWEEN_WHOLES = 20
+
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -40,18 +45,20 @@ def append_to_folder(stream: DataFrame, path: str, checkpoint: str) -> DataStrea
     )
 
 
-def snapshot_to_folder(stream: DataFrame, path: str, checkpoint: str, finish=None) -> DataStreamWriter:
-    """Complete-mode aggregate written as a snapshot folder after every batch.
+def changes_to_folder(stream: DataFrame, path: str, checkpoint: str, keys: list[str]) -> DataStreamWriter:
+    """An aggregate with one row for each value of ``keys``; every batch writes the rows that it changed.
 
-    ``finish`` may reshape each batch's full result before it is written.
+    Read the result with :func:`newest_rows`.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = finish(batch) if finish else batch
-        out.write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
+        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
+        if (batch_id + 1) % BATCHES_BETWEEN_WHOLES == 0:
+            whole = newest_rows(batch.sparkSession, path, keys, batch.schema, batch_id)
+            whole.write.mode("overwrite").parquet(f"{path}/whole={batch_id:012d}")
 
     return (
-        stream.writeStream.outputMode("complete")
+        stream.writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
     )
@@ -63,30 +70,34 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def latest_snapshot(spark: SparkSession, path: str, empty: DataFrame | None = None) -> DataFrame:
-    """The newest complete snapshot written by :func:`snapshot_to_folder`.
-
-    A stream that never ran a batch (no input yet) has no snapshot; then
-    ``empty`` (a DataFrame of the result's schema) is returned if given.
-    """
+def _complete_folders(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """Batch id and name of every folder below ``path`` that was written to its end."""
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(conf)
-    done = []
-    if fs.exists(root):
-        done = sorted(
-            status.getPath().getName()
-            for status in fs.listStatus(root)
-            if status.isDirectory()
-            and status.getPath().getName().startswith("batch=")
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-        )
-    if not done:
-        if empty is not None:
-            return empty
-        raise RuntimeError(f"no complete snapshot under {path}")
-    return spark.read.parquet(f"{path}/{done[-1]}")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+    done = [n for n in names if "=" in n and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{n}/_SUCCESS"))]
+    return sorted((int(n.split("=")[1]), n) for n in done)
+
+
+def newest_rows(spark: SparkSession, path: str, keys: list[str], schema, last_batch: int | None = None) -> DataFrame:
+    """What :func:`changes_to_folder` has written: the newest row for each value of ``keys``.
+
+    There are no rows if the stream had no input yet. ``last_batch`` gives the
+    result as it was after that batch.
+    """
+    folders = _complete_folders(spark, path)
+    batches = [(i, n) for i, n in folders if n.startswith("batch=") and (last_batch is None or i <= last_batch)]
+    # The last batch may be a replay, so what was put together with it doesn't count.
+    wholes = [(i, n) for i, n in folders if n.startswith("whole=") and (last_batch is None or i < last_batch)][-1:]
+    wanted = wholes + [b for b in batches if not wholes or b[0] > wholes[0][0]]
+    if not wanted:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(*(f"{path}/{n}" for _, n in wanted))
+    batch = F.regexp_extract("_metadata.file_path", r"=(\d{12,})/[^/]*$", 1).cast("long")
+    rows = rows.select(F.struct(*schema.names).alias("row"), batch.alias("batch"))
+    newest = rows.groupBy(*(F.col("row")[k] for k in keys)).agg(F.max_by("row", "batch").alias("row"))
+    return newest.select("row.*")
 
 
 def read_appended(spark: SparkSession, path: str, schema) -> DataFrame:

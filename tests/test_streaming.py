@@ -164,7 +164,7 @@ def test_dedup_state_survives_restart(spark, medium):
 
 
 def test_announcement_counts_survive_restart(spark, medium):
-    from tagtrail.streaming.runner import latest_snapshot, snapshot_to_folder, use_rocksdb_state
+    from tagtrail.streaming.runner import changes_to_folder, newest_rows, use_rocksdb_state
 
     use_rocksdb_state(spark)
     base = tempfile.mkdtemp(prefix="announce-")
@@ -175,12 +175,34 @@ def test_announcement_counts_survive_restart(spark, medium):
         arrive()
         stream = notes.shard_refresh_requests(
             spark.readStream.schema(NOTIFICATIONS).option("recursiveFileLookup", "true").parquet(incoming))
-        drain(snapshot_to_folder(stream, out, ck))
-    got = latest_snapshot(spark, out)
+        drain(changes_to_folder(stream, out, ck, ["table_suffix"]))
+    got = newest_rows(spark, out, ["table_suffix"], stream.schema)
     expected = notes.shard_refresh_requests(spark.read.schema(NOTIFICATIONS).parquet(src))
     assert _same(got, expected.select(*got.columns))
 
 
+def test_only_changed_rows_are_written(spark, monkeypatch):
+    from tagtrail.streaming import runner
+
+    monkeypatch.setattr(runner, "BATCHES_BETWEEN_WHOLES", 2)
+    base = tempfile.mkdtemp(prefix="changes-")
+    incoming, out, ck = (os.path.join(base, d) for d in ("in", "out", "ck"))
+    waves = [["a", "b", None], ["b"], ["c", "b"], [None]]
+    seen = []
+    for wave in waves:
+        spark.createDataFrame([(k,) for k in wave], "k string").coalesce(1).write.mode("append").parquet(incoming)
+        counts = spark.readStream.schema("k string").parquet(incoming).groupBy("k").count()
+        drain(runner.changes_to_folder(counts, out, ck, ["k"]))
+        seen += wave
+        got = {r.k: r["count"] for r in runner.newest_rows(spark, out, ["k"], counts.schema).collect()}
+        assert got == {k: seen.count(k) for k in seen}
+    folders = sorted(os.listdir(out))
+    assert [f[:5] for f in folders] == ["batch"] * 4 + ["whole"] * 2
+    assert [spark.read.parquet(os.path.join(out, f)).count() for f in folders] == [3, 1, 2, 1, 3, 4]
+    after_two = runner.newest_rows(spark, out, ["k"], counts.schema, last_batch=1)
+    assert {r.k: r["count"] for r in after_two.collect()} == {"a": 1, "b": 2, None: 1}
+
+
 @pytest.mark.parametrize("name", sorted(set(STREAM_SQL)))
 def test_streams_match_sql(spark, small, name):
     assert_same(getattr(jobs, name)(spark, small), small, STREAM_SQL[name])
