@@ -91,7 +91,8 @@ def refresh_sessions(
     an event on or after ``c`` replace any stored row with the same
     ``unique_session_id``. Each touched ``session_date_pt`` partition is
     rewritten with its survivors. An empty table is loaded from every shard,
-    or from the last ``initial_days`` days.
+    or from the last ``initial_days`` days; a first load that was interrupted is
+    done again.
 
     The scan always goes on to the newest stored day, even past ``as_of``, so
     no row is removed whose shard isn't read again. A session that began before
@@ -102,13 +103,14 @@ def refresh_sessions(
     _ensure_namespace_of(spark, name)
     tables.versioned_table(spark, name, SESSIONS_SCHEMA, "session_date_pt", version)
     tables.replay_staged(spark, name, "session_date_pt")
+    tables.forget_half_load(spark, name, "session_date_pt")
     cutoff = refresh_cutoff(spark, name, "session_date", lookback_days)
 
     if cutoff is None:
         source = events
         if initial_days is not None:
             source = shard_range(events, as_of - dt.timedelta(days=initial_days), as_of)
-        tables.append_rows(user_sessions(source), name, "session_date_pt")
+        tables.load_first(user_sessions(source), name, "session_date_pt")
         return {"cutoff": None, "mode": "initial"}
 
     as_of = max(as_of, cutoff + dt.timedelta(days=lookback_days + 1))
@@ -192,6 +194,7 @@ def refresh_errors(
     as_of = _as_date(as_of)
     _ensure_namespace_of(spark, name)
     tables.ensure_table(spark, name, ERRORS_SCHEMA, "event_day")
+    tables.forget_half_load(spark, name, "event_day")
     cutoff = refresh_cutoff(spark, name, "event_date", lookback_days)
 
     def stamped(df: DataFrame) -> DataFrame:
@@ -202,7 +205,7 @@ def refresh_errors(
         )
 
     if cutoff is None and spark.table(name).isEmpty():
-        tables.append_rows(stamped(website_errors(events)), name, "event_day")
+        tables.load_first(stamped(website_errors(events)), name, "event_day")
         return {"cutoff": None, "mode": "initial"}
 
     if cutoff is not None:

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -164,6 +165,42 @@ def append_rows(df: DataFrame, name: str, partition_col: str) -> None:
     df.select(*target).hint("rebalance", partition_col).write.insertInto(name)
 
 
+LOADING_KEY = "first_load"
+
+
+@contextmanager
+def _overwriting_partitions(spark: SparkSession):
+    """Overwriting inserts replace only the partitions that they write."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
+def load_first(df: DataFrame, name: str, partition_col: str) -> None:
+    """Fill the empty table ``name`` with ``df``, in a way that an interrupted load can be told from a filled table.
+
+    The table is marked until all rows are in; see :func:`forget_half_load`.
+    Files that an interrupted load left behind are overwritten.
+    """
+    spark = df.sparkSession
+    set_table_property(spark, name, LOADING_KEY, "running")
+    with _overwriting_partitions(spark):
+        df.select(*spark.table(name).columns).hint("rebalance", partition_col).write.insertInto(name, overwrite=True)
+    set_table_property(spark, name, LOADING_KEY, "done")
+
+
+def forget_half_load(spark: SparkSession, name: str, partition_col: str) -> bool:
+    """Empty table ``name`` if its first load stopped halfway, so that it is loaded again; True if it had."""
+    if table_properties(spark, name).get(LOADING_KEY) != "running":
+        return False
+    drop_partitions(spark, name, partition_col, partition_values(spark, name))
+    return True
+
+
 def partition_values(spark: SparkSession, name: str) -> list[str]:
     """Partition values of a single-column partitioned table (catalog metadata only)."""
     return [r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()]
@@ -233,12 +270,8 @@ def replay_staged(spark: SparkSession, name: str, partition_col: str) -> bool:
         return False
     touched = [t for t in props.get("touched", "").split(",") if t]
     order = ", ".join(f"`{c}`" for c in [partition_col, *props.get("sorted_by", "").split(",")] if c)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
+    with _overwriting_partitions(spark):
         spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition_col}`) SELECT * FROM {staging} SORT BY {order}")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     filled = set(partition_values(spark, staging))
     drop_partitions(spark, name, partition_col, [t for t in touched if t not in filled])
     spark.sql(f"DROP TABLE {staging}")

@@ -146,3 +146,28 @@ def test_old_builds_go_but_not_the_shown_one(spark):
     assert tables.expire_builds(spark, name, dt.timedelta(days=1)) == []
     assert tables.expire_builds(spark, name, dt.timedelta(0)) == sorted(builds[:2])
     assert spark.table(name).count() == 3
+
+
+@pytest.mark.parametrize("kind", ["sessions", "errors"])
+def test_an_interrupted_first_load_is_done_again(spark, monkeypatch, kind):
+    days = ["2024-01-03T10:00:00", "2024-01-09T10:00:00", "2024-01-10T09:00:00"]
+    rows = [event("page_view", d, user=d, session=1) for d in days]
+    rows += [event("exception", d, user=d, session=1, params=[("error_message", d)]) for d in days]
+    df, name = frame(spark, rows), _name(kind)
+    refresh = refresh_sessions if kind == "sessions" else refresh_errors
+    mark = tables.set_table_property
+
+    def stop_at_the_end(spark, table, key, value):
+        if value == "done":
+            raise KeyboardInterrupt
+        mark(spark, table, key, value)
+
+    monkeypatch.setattr(tables, "set_table_property", stop_at_the_end)
+    with pytest.raises(KeyboardInterrupt):  # some days are in, and nothing says that the others aren't
+        refresh(spark, df.where("table_suffix > '20240105'"), name, dt.date(2024, 1, 11))
+    monkeypatch.undo()
+    assert spark.table(name).count() == 2
+    assert refresh(spark, df, name, dt.date(2024, 1, 11))["mode"] == "initial"
+    assert spark.table(name).count() == 3
+    assert refresh(spark, df, name, dt.date(2024, 1, 11))["mode"] == "incremental"
+    assert spark.table(name).count() == 3
