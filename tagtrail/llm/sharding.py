@@ -30,7 +30,8 @@ def minimax_cuts(sizes: Column, shards: int) -> Column:
     """First position (from 0) of each shard but the first, for an array of group sizes in descending order.
 
     A group of more than a fair share of what is left has a shard of its own;
-    the others then share the rest evenly instead of filling up to its size.
+    the others then share the rest evenly instead of filling up to its size. Within
+    the smallest capacity that is enough, shards are cut nearest to equal totals.
     """
     total = F.aggregate(sizes, F.lit(0).cast("long"), lambda a, x: a + x)
     # No more than shards - 1 groups can each exceed a fair share.
@@ -46,11 +47,11 @@ def minimax_cuts(sizes: Column, shards: int) -> Column:
         ),
     )
 
-    def cut(rest: Column, start: Column, capacity: Column) -> Column:
-        """Where greedy filling begins a new shard."""
-        begun = F.struct(start.alias("at"), F.lit(0).cast("long").alias("fill"), F.array().cast("array<int>").alias("cuts"))
+    def filled(sizes: Column, capacity: Column) -> Column:
+        """Where greedy filling begins a new shard: so many groups fit into the first one, two, ..."""
+        begun = F.struct(F.lit(0).alias("at"), F.lit(0).cast("long").alias("fill"), F.array().cast("array<int>").alias("cuts"))
         return F.aggregate(
-            rest,
+            sizes,
             begun,
             lambda a, x: F.when(
                 a["fill"] + x <= capacity,
@@ -61,6 +62,28 @@ def minimax_cuts(sizes: Column, shards: int) -> Column:
             lambda a: a["cuts"],
         )
 
+    def cut(rest: Column, alone: Column, capacity: Column, last: Column) -> Column:
+        """Begin new shards nearest to equal running totals, as far as the capacity allows.
+
+        ``last`` says how many groups fit into the last shard, the last two and so on.
+        """
+        left = F.lit(shards) - alone["n"]
+
+        def begins(a: Column, x: Column) -> Column:
+            after = left - F.size(a["cuts"]) - 1
+            fair = (a["before"] + x / 2) * left > alone["rest"].cast("double") * (F.size(a["cuts"]) + 1)
+            room = F.size(rest) - a["at"] <= F.coalesce(F.get(last, after - 1), F.size(rest))
+            return (a["fill"] + x > capacity) | ((a["fill"] > 0) & (after > 0) & fair & room)
+
+        def step(a: Column, x: Column) -> Column:
+            moved = [(a["at"] + 1).alias("at"), (a["before"] + x).alias("before")]
+            new = F.struct(*moved, x.alias("fill"), F.array_append(a["cuts"], a["at"] + alone["n"]).alias("cuts"))
+            return F.when(begins(a, x), new).otherwise(F.struct(*moved, (a["fill"] + x).alias("fill"), a["cuts"].alias("cuts")))
+
+        zero = F.lit(0).cast("long")
+        begun = F.struct(F.lit(0).alias("at"), zero.alias("before"), zero.alias("fill"), F.array().cast("array<int>").alias("cuts"))
+        return F.aggregate(rest, begun, step, lambda a: a["cuts"])
+
     def needed(rest: Column, capacity: Column) -> Column:
         return F.aggregate(
             rest,
@@ -92,7 +115,11 @@ def minimax_cuts(sizes: Column, shards: int) -> Column:
     def cuts(alone: Column) -> Column:
         rest = F.slice(sizes, alone["n"] + 1, F.greatest(F.size(sizes), F.lit(1)))
         own = F.filter(F.sequence(F.lit(0), F.lit(shards)), lambda i: (i > 0) & (i <= alone["n"]))
-        return _let(rest, lambda r: F.concat(own, _let(search(r, alone), lambda c: cut(r, alone["n"], c))))
+
+        def within(r: Column, capacity: Column) -> Column:
+            return _let(filled(F.reverse(r), capacity), lambda last: cut(r, alone, capacity, last))
+
+        return _let(rest, lambda r: F.concat(own, _let(search(r, alone), lambda c: within(r, c))))
 
     return _let(alone, cuts)
 

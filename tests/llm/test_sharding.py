@@ -17,7 +17,7 @@ def _needed(sizes, capacity):
     return shards
 
 
-@pytest.mark.parametrize("sizes", [[9, 7, 5, 5, 4, 4, 3, 3, 2, 2, 1, 1], [10**12] + [5] * 30, [3], [], [100, 90, 3, 3, 3, 3, 2, 2]])
+@pytest.mark.parametrize("sizes", [[9, 7, 5, 5, 4, 4, 3, 3, 2, 2, 1, 1], [10**12] + [5] * 30, [3], [], [5] * 21, [8, 8, 8, 7, 7, 1, 1, 1], [100, 90, 3, 3, 3, 3, 2, 2]])
 def test_smallest_capacity(spark, sizes):
     shards = 4
     row = spark.createDataFrame([(sizes,)], "s array<long>").select(sharding.minimax_cuts(F.col("s"), shards)).first()
@@ -33,6 +33,30 @@ def test_smallest_capacity(spark, sizes):
     assert sum(runs, []) == sizes and len(runs) <= shards
 
 
+def test_random_sizes_keep_to_the_smallest_capacity(spark):
+    rng = random.Random(4)
+    cases = [(i, sorted((rng.randrange(1, 40) for _ in range(rng.randrange(1, 40))), reverse=True)) for i in range(300)]
+    table = spark.createDataFrame(cases, "i int, s array<long>")
+    for row in table.select("s", sharding.minimax_cuts(F.col("s"), 5).alias("cuts")).collect():
+        alone, rest = 0, sum(row.s)
+        while alone < min(4, len(row.s)) and row.s[alone] * (5 - alone) > rest:
+            rest -= row.s[alone]
+            alone += 1
+        left = row.s[alone:]
+        best = next(c for c in range(max(left, default=0), sum(left) + 1) if _needed(left, c) <= 5 - alone)
+        cuts = [0, *row.cuts, len(row.s)]
+        assert len(cuts) <= 6 and cuts == sorted(cuts)
+        assert max([sum(row.s[a:b]) for a, b in zip(cuts, cuts[1:])][alone:], default=0) == best
+
+
+@pytest.mark.parametrize("texts", [9, 20])
+def test_few_equal_sizes_leave_no_shard_empty(spark, texts):
+    docs = spark.createDataFrame([(i, f"text {i:03}") for i in range(texts)], "doc_id long, text string")
+    counts = Counter(r.shard for r in sharding.shard_documents(docs, 8).collect())
+    assert sorted(counts) == list(range(8))
+    assert max(counts.values()) - min(counts.values()) <= 1
+
+
 def test_documents(spark):
     rng = random.Random(1)
     texts = [None, "", "é" * 9] + ["copy " * 30] * 700 + ["".join(rng.choices("abc ", k=rng.randrange(200))) for _ in range(3000)]
