@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -26,10 +27,10 @@ from pyspark.sql import functions as F
 #: How byte-level vocabularies cut text into the pieces that merges stay inside.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: Pieces of texts that a Python worker remembers: so many new ones, and as many from before that.
+#: Pieces of texts that a task remembers: so many new ones, and as many from before that.
 REMEMBERED_PIECES = 125_000
 
-#: Pairs of tokens that a Python worker remembers before it starts afresh.
+#: Pairs of tokens that a task remembers before it starts afresh.
 REMEMBERED_PAIRS = 250_000
 
 #: Token ids decoded at a time, which bounds the index arrays.
@@ -78,6 +79,11 @@ class BytePairEncoder:
         self._texts = {i: t for t, i in vocabulary.items()}
         self._sizes = {i: len(t) for t, i in vocabulary.items()}
         self._shortened: dict[int, int | None] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Free what was remembered of earlier texts. Python workers outlive their tasks, and later jobs need the memory."""
+        self._compatible.clear()
         self._known: dict[str, bytes] = {}
         self._known_before: dict[str, bytes] = {}
 
@@ -222,9 +228,13 @@ def encode(spark: SparkSession, text: str | Column, definition: str) -> Column:
     """Token ids (array of int) of each whole text; a null text counts as empty."""
     shared = spark.sparkContext.broadcast(definition)
 
-    def ids_of(texts: pa.Array) -> pa.Array:
+    def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(shared.value)
-        return _id_lists([encoder.encode(t.as_py() or "") for t in texts])
+        try:
+            for texts in batches:
+                yield _id_lists([encoder.encode(t.as_py() or "") for t in texts])
+        finally:
+            encoder.forget()
 
     return F.arrow_udf(ids_of, "array<int>")(text)
 
@@ -246,10 +256,14 @@ def round_trip(spark: SparkSession, text: str | Column, definition: str) -> Colu
     """``ids`` of each whole text and the text ``decoded`` from them, by one Python process for both ways."""
     shared = spark.sparkContext.broadcast(definition)
 
-    def both_of(texts: pa.Array) -> pa.Array:
+    def both_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, decoder = _encoder(shared.value), _decoder(shared.value)
-        rows = [encoder.encode(t.as_py() or "") for t in texts]
-        decoded = [decoder.decode(np.frombuffer(r, "<i4")).decode("utf-8", "replace") for r in rows]
-        return pa.StructArray.from_arrays([_id_lists(rows), pa.array(decoded, pa.string())], ["ids", "decoded"])
+        try:
+            for texts in batches:
+                rows = [encoder.encode(t.as_py() or "") for t in texts]
+                decoded = [decoder.decode(np.frombuffer(r, "<i4")).decode("utf-8", "replace") for r in rows]
+                yield pa.StructArray.from_arrays([_id_lists(rows), pa.array(decoded, pa.string())], ["ids", "decoded"])
+        finally:
+            encoder.forget()
 
     return F.arrow_udf(both_of, "ids array<int>, decoded string")(text)
