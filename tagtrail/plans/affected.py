@@ -83,12 +83,6 @@ def _index(spark: SparkSession, name: str, report: Report) -> str:
     return index
 
 
-def _on_days(column: str, days: list[str | None]) -> Column:
-    """Picks whole partitions; None is the one of rows without a day."""
-    found = F.col(column).isin([d for d in days if d is not None])
-    return found | F.col(column).isNull() if None in days else found
-
-
 def _days(rows: DataFrame, column: str) -> list[str | None]:
     return [None if r[0] is None else str(r[0]) for r in rows.select(column).distinct().collect()]
 
@@ -131,11 +125,11 @@ def refresh_affected(
 
     # To find the days of outdated rows, only their keys and days are read.
     old_days = _days(stored.select(*keys, report.day).join(changed, keys, "left_semi"), report.day)
-    outdated = stored.where(_on_days(report.day, old_days)).join(changed, keys, "left_semi")
+    outdated = stored.where(tables.on_partitions(report.day, old_days)).join(changed, keys, "left_semi")
     fresh = _keep_unchanged(rebuilt, outdated, report.row_keys).checkpoint()
 
     days = sorted({*old_days, *_days(fresh, report.day)}, key=str)
-    survivors = stored.where(_on_days(report.day, days)).join(changed, keys, "left_anti")
+    survivors = stored.where(tables.on_partitions(report.day, days)).join(changed, keys, "left_anti")
     tables.replace_partitions(spark, name, survivors.unionByName(fresh), report.day, days, report.cluster_by)
     # A shard without any key still gets its place in the index.
     seen = spark.createDataFrame([(s,) for s in came], f"{SHARD} string")

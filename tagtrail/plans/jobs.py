@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtrail.operators import errors as err
+from tagtrail.operators import robots
 from tagtrail.operators import sessions as ses
 from tagtrail.operators import vitals as vit
 from tagtrail.plans import tables
@@ -538,3 +539,8 @@ def abandoned_carts(spark: SparkSession, root: str) -> DataFrame:
     from tagtrail.operators.customers import abandoned_carts as run
 
     return run(export(spark, root), identity_stitching(spark, root))
+
+
+def robot_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Visitors that act like programs, with what gives them away."""
+    return robots.find_robots(export(spark, root))

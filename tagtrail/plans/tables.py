@@ -27,6 +27,7 @@ import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Time of a build in its table's name, which sorts like the time.
@@ -206,6 +207,12 @@ def partition_values(spark: SparkSession, name: str) -> list[str]:
     return [r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()]
 
 
+def on_partitions(column: str, values: list[str | None]) -> Column:
+    """Picks whole partitions; None is the one of rows without a value."""
+    found = F.col(column).isin([v for v in values if v is not None])
+    return found | F.col(column).isNull() if None in values else found
+
+
 def drop_partitions(spark: SparkSession, name: str, partition_col: str, values: list[str]) -> None:
     """Drop whole partitions; other partitions are not rewritten."""
     if not values:

@@ -17,6 +17,7 @@ TABLES = [
     "net_requests",
     "notifications",
     "stored_pages",
+    "page_loads",
 ]
 
 
