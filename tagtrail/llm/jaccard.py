@@ -30,14 +30,17 @@ from tagtrail.session import fresh_path, shared_dir
 #: Counters of the frequency sketch for each document, and at most: as sent to the executors, they take 16 MB.
 COUNTERS_PER_DOCUMENT, MOST_COUNTERS = 16, 1 << 24
 
+#: Documents that one task counts, on average. More data means more tasks, not longer ones.
+DOCUMENTS_IN_TASK = 200_000
+
 #: Counters that travel in one row.
 CHUNK = 1 << 16
 
 #: Global orders under which candidates must agree.
 ORDERS = 3
 
-#: Ids that may be sent to every executor: about 200 MB as a hash table.
-BROADCAST_IDS = 4_000_000
+#: Ids that may be sent to every executor: about 50 MB as a hash table.
+BROADCAST_IDS = 1_000_000
 
 _ODD = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 _SIGNATURE = f"struct<n:int,digest:binary,{','.join(f'p{k}:array<int>' for k in range(ORDERS))}>"
@@ -100,9 +103,10 @@ def _levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _frequency_levels(texts: DataFrame, words: int) -> np.ndarray:
-    counters = min(MOST_COUNTERS, 1 << max(16, (COUNTERS_PER_DOCUMENT * texts.count()).bit_length()))
+    documents = texts.count()
+    counters = min(MOST_COUNTERS, 1 << max(16, (COUNTERS_PER_DOCUMENT * documents).bit_length()))
     # Fewer, longer tasks make fewer sketches to merge.
-    tasks = texts.select("text").coalesce(2 * texts.sparkSession.sparkContext.defaultParallelism)
+    tasks = texts.select("text").coalesce(max(2 * texts.sparkSession.sparkContext.defaultParallelism, documents // DOCUMENTS_IN_TASK))
     counts = tasks.mapInArrow(_count(words, counters), "at int, counts binary")
     merged = counts.repartition("at").sortWithinPartitions("at").mapInArrow(_levels, "at int, levels binary")
     levels = np.zeros(counters, np.uint8)

@@ -32,6 +32,9 @@ BITS_PER_LINE, MOST_BITS = 16, 1 << 29
 #: Bits set for each line.
 PROBES = 3
 
+#: Lines that one task adds to its filters, on average. More data means more tasks, not longer ones.
+LINES_IN_TASK = 2_000_000
+
 #: Bytes of a filter that travel in one row.
 CHUNK = 1 << 20
 
@@ -153,7 +156,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     n_lines = docs.agg(F.sum(F.length(text) - F.length(F.replace(text, F.lit("\n"))) + 1)).first()[0] or 1
     bits = min(MOST_BITS, 1 << max(23, (BITS_PER_LINE * n_lines - 1).bit_length()))
     # Fewer, longer tasks make fewer filters to merge.
-    texts = docs.select(raw).coalesce(2 * spark.sparkContext.defaultParallelism)
+    texts = docs.select(raw).coalesce(max(2 * spark.sparkContext.defaultParallelism, n_lines // LINES_IN_TASK))
     filters = texts.mapInArrow(_fill(bits), "chunk int, once binary, twice binary")
     merged = filters.repartition("chunk").sortWithinPartitions("chunk").mapInArrow(_merge, "chunk int, twice binary")
     twice = np.zeros(bits // 8, np.uint8)
