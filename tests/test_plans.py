@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from tagtrail.operators import errors, sessions, telemetry, vitals
+from tagtrail.operators import customers, errors, sessions, telemetry, vitals
 from tagtrail.plans import jobs
 from tagtrail.sources.telemetry import read_table
 from tagtrail.sources.export import shard_range
@@ -44,6 +44,12 @@ def test_sessions_shuffle_once(spark, small):
     assert exchanges(sessions.user_sessions(jobs.export(spark, small))) == 1
 
 
+def test_events_that_occur_once_are_not_shuffled(spark, small):
+    p = plan(customers.clean_export(jobs.export(spark, small)))
+    once = p[p.index("Union") : p.index("HashAggregate")]
+    assert "LeftAnti" in once and "Exchange hashpartitioning" not in once
+
+
 def test_projections_do_not_shuffle(spark, small):
     assert exchanges(errors.website_errors(jobs.export(spark, small))) == 0
     assert exchanges(telemetry.normalize_vitals(read_table(spark, small, "vital_beacons"))) == 0
