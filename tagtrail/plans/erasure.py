@@ -50,7 +50,7 @@ def _rewrite(spark: SparkSession, name: str, erased: Iterable[DataFrame]) -> lis
     counts = [(None if r[0] is None else str(r[0]), r[1], r[1] - (r[2] or 0)) for r in counts.select(part, "before", "after").collect()]
     touched = [p for p, _, gone in counts if gone]
     if touched:
-        tables.replace_partitions(spark, name, kept(stored.where(tables.on_partitions(part, touched))), part, touched)
+        tables.replace_partitions(spark, name, kept(stored.where(tables.on_partitions(part, touched))), part, touched, in_place=True)
     return [(name.rsplit(".", 1)[-1], *line) for line in counts]
 
 
@@ -73,8 +73,9 @@ def erase_visitors(spark: SparkSession, export: str, telemetry: Iterable[str], u
     # Cached and not checkpointed, as files with the ids of forgotten people would stay behind.
     user_ids = user_ids.select("user_id").dropna().distinct().persist()
     browsers = browsers_of(spark.table(export), user_ids).persist()
-    lines = [line for name in telemetry for line in _rewrite(spark, name, [browsers])]
-    lines += _rewrite(spark, export, [browsers, user_ids])
+    theirs = tables.for_lookup(browsers)
+    lines = [line for name in telemetry for line in _rewrite(spark, name, [theirs])]
+    lines += _rewrite(spark, export, [theirs, tables.for_lookup(user_ids)])
     browsers.unpersist()
     user_ids.unpersist()
     return spark.createDataFrame(lines, RECEIPT)

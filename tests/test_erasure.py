@@ -63,10 +63,10 @@ def test_a_stopped_erasure_is_completed(spark, stored, monkeypatch):
     export, beacons = stored
     replace = tables.replace_partitions
 
-    def stop_at_export(spark, name, *args):
+    def stop_at_export(spark, name, *args, **kwargs):
         if name == export:
             raise RuntimeError("stopped")
-        replace(spark, name, *args)
+        replace(spark, name, *args, **kwargs)
 
     with monkeypatch.context() as patched, pytest.raises(RuntimeError):
         patched.setattr(tables, "replace_partitions", stop_at_export)
@@ -77,6 +77,26 @@ def test_a_stopped_erasure_is_completed(spark, stored, monkeypatch):
     assert spark.table(export).count() == 5
 
 
+def test_kept_rows_stay_in_their_task(spark, stored, monkeypatch):
+    export, beacons = stored
+    replace, plans = tables.replace_partitions, []
+
+    def look(spark, name, rows, *args, **kwargs):
+        plans.append((rows._jdf.queryExecution().executedPlan().toString(), kwargs))
+        replace(spark, name, rows, *args, **kwargs)
+
+    monkeypatch.setattr(tables, "replace_partitions", look)
+    # Without the hint, ids would be sent to all tasks only if they were very few.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        erasure.erase_visitors(spark, export, [beacons], _asked(spark))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    joins = [p.split("BroadcastExchange")[0] for p, _ in plans]
+    assert len(joins) == 2 and all("BroadcastHashJoin" in p and "SortMergeJoin" not in p for p in joins)
+    assert all(kwargs == {"in_place": True} for _, kwargs in plans)
+
+
 def test_nobody_asked(spark, stored):
     receipt = erasure.erase_visitors(spark, *[stored[0], [stored[1]]], _asked(spark).limit(0))
     assert receipt.agg(F.sum("rows_before"), F.sum("rows_erased")).first()[:] == (16, 0)
