@@ -1,6 +1,6 @@
 """The event export read as a stream.
 
-``realtime_active_users`` keeps sliding-window state. ``late_data_refresh``
+``realtime_active_users`` keeps state by minute and forms windows on read. ``late_data_refresh``
 is a file stream over arriving daily shards that calls the batch refreshes
 from ``foreachBatch``: re-exported days replace earlier data, which keyed
 stream state cannot express, while the refreshes already handle it.
@@ -10,41 +10,57 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtrail.plans.affected import refresh_affected, sessions_report
 from tagtrail.plans.incremental import refresh_errors
 
 
-def _sliding(window_minutes: int, slide_minutes: int) -> F.Column:
-    ts = F.timestamp_micros("event_timestamp")
-    return F.window(ts, f"{window_minutes} minutes", f"{slide_minutes} minutes")
+MINUTE = 60_000_000
 
 
-def active_user_rows(events: DataFrame, window_minutes: int = 30, slide_minutes: int = 1) -> DataFrame:
-    """Rows per sliding window of event time."""
-    w = _sliding(window_minutes, slide_minutes)
-    return events.groupBy(w.alias("w")).agg(F.count(F.lit(1)).alias("events"))
+def _minute() -> Column:
+    """The minute of an event, in epoch microseconds."""
+    at = F.col("event_timestamp")
+    return (at - F.pmod(at, F.lit(MINUTE))).alias("minute")
 
 
-def active_user_counts(events: DataFrame, window_minutes: int = 30, slide_minutes: int = 1) -> DataFrame:
-    """Distinct users per sliding window; state is keyed by (window, user), not a set per window."""
-    w = _sliding(window_minutes, slide_minutes)
-    return (
-        events.where(F.col("user_pseudo_id").isNotNull())
-        .select(w.alias("w"), "user_pseudo_id")
-        .dropDuplicates(["w", "user_pseudo_id"])
-        .groupBy("w")
-        .agg(F.count(F.lit(1)).alias("active_users"))
-    )
+def rows_by_minute(events: DataFrame) -> DataFrame:
+    """Rows of each minute of event time."""
+    return events.where(F.col("event_timestamp").isNotNull()).groupBy(_minute()).agg(F.count(F.lit(1)).alias("events"))
 
 
-def finish_active_users(users: DataFrame, rows: DataFrame) -> DataFrame:
-    """Windows holding at least one user, with their distinct users and rows."""
-    return users.join(rows, "w").select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "active_users", "events"
-    )
+def active_minutes(events: DataFrame) -> DataFrame:
+    """Each minute in which a user was active, once; state is keyed by (minute, user), not by the windows they lie in."""
+    seen = events.where(F.col("event_timestamp").isNotNull() & F.col("user_pseudo_id").isNotNull())
+    return seen.select(_minute(), "user_pseudo_id").dropDuplicates(["minute", "user_pseudo_id"])
+
+
+def finish_active_users(users: DataFrame, rows: DataFrame, window_minutes: int = 30, slide_minutes: int = 1) -> DataFrame:
+    """Sliding windows holding at least one user, with their distinct users and rows.
+
+    ``users`` are :func:`active_minutes` and ``rows`` are :func:`rows_by_minute`. A
+    window counts a user at the first of their minutes in it, so each minute adds
+    them only to the windows that their minute before isn't in.
+    """
+    width, slide = window_minutes * MINUTE, slide_minutes * MINUTE
+
+    def start_after(at: Column) -> Column:
+        return at - F.pmod(at, F.lit(slide)) + F.lit(slide)
+
+    def by_window(minutes: DataFrame, after: Column, count: Column, name: str) -> DataFrame:
+        spans = minutes.select(start_after(after).alias("first"), start_after(F.col("minute")).alias("end"), count.alias("n"))
+        spans = spans.where(F.col("first") < F.col("end")).groupBy("first", "end").agg(F.sum("n").alias("n"))
+        starts = F.explode(F.sequence("first", F.col("end") - F.lit(slide), F.lit(slide))).alias("start")
+        return spans.select(starts, "n").groupBy("start").agg(F.sum("n").alias(name))
+
+    before = F.lag("minute").over(Window.partitionBy("user_pseudo_id").orderBy("minute"))
+    oldest = F.col("minute") - F.lit(width)
+    active = by_window(users.withColumn("before", before), F.greatest(oldest, F.col("before")), F.lit(1), "active_users")
+    counted = active.join(by_window(rows, oldest, F.col("events"), "events"), "start")
+    start, end = F.timestamp_micros("start"), F.timestamp_micros(F.col("start") + F.lit(width))
+    return counted.select(start.alias("window_start"), end.alias("window_end"), "active_users", "events")
 
 
 def shard_refresher(spark: SparkSession, sessions_table: str, errors_table: str, export_path: str):

@@ -7,11 +7,12 @@ import urllib.parse
 import pytest
 from compare import assert_same
 from pyspark.sql import functions as F
+from rows import event, frame
 
 from tagtrail.plans import jobs
 from tagtrail.schema import NOTIFICATIONS
 from tagtrail.sources.telemetry import read_table
-from tagtrail.streaming import notifications as notes
+from tagtrail.streaming import export, notifications as notes
 from tagtrail.streaming.export import SQL as EXPORT_STREAM_SQL
 from tagtrail.streaming.runner import append_to_folder, drain
 from tagtrail.streaming.telemetry import SQL as TELEMETRY_STREAM_SQL
@@ -124,6 +125,19 @@ def test_realtime_active_users(spark, small):
     assert _same(got, exp)
 
 
+def test_active_users_are_kept_by_minute(spark):
+    at = ["10:00:05", "10:00:50", "10:20:00", "11:00:00"]
+    events = frame(spark, [event("page_view", f"2024-01-01T{t}", user=u) for t in at for u in ("a", None)])
+    minutes = export.active_minutes(events)
+    assert minutes.count() == 3
+    got = export.finish_active_users(minutes, export.rows_by_minute(events), 30, 10).collect()
+    seen = sorted((f"{r.window_start:%H:%M}", r.active_users, r.events) for r in got)
+    assert seen == [
+        ("09:40", 1, 4), ("09:50", 1, 4), ("10:00", 1, 6), ("10:10", 1, 2), ("10:20", 1, 2),
+        ("10:40", 1, 2), ("10:50", 1, 2), ("11:00", 1, 2),
+    ]
+
+
 def test_stream_vitals_p75_rank_error(spark, medium):
     got = jobs.stream_vitals_p75_hourly(spark, medium)
     b = read_table(spark, medium, "vital_beacons").dropDuplicates(["beacon_id"]).withColumn(
