@@ -117,11 +117,8 @@ def refresh_affected(
     others = listed.where(~F.col(SHARD).isin(moved)).join(changed, keys, "left_semi")
     shards = came + [r[0] for r in others.select(SHARD).distinct().collect()]
 
-    wanted = changed.select(*(F.col(k).alias(f"_{k}") for k in keys))
-    belongs = F.lit(True)
-    for key, column in report.keys.items():
-        belongs &= column == F.col(f"_{key}")
-    rebuilt = report.build(events.where(F.col(SHARD).isin(shards)).join(wanted, belongs, "left_semi"))
+    # Picked after the build, as events are far wider than what reports make of them.
+    rebuilt = report.build(events.where(F.col(SHARD).isin(shards))).join(changed, keys, "left_semi")
 
     # To find the days of outdated rows, only their keys and days are read.
     old_days = _days(stored.select(*keys, report.day).join(changed, keys, "left_semi"), report.day)
@@ -139,7 +136,8 @@ def refresh_affected(
 
 def _keep_unchanged(fresh: DataFrame, stored: DataFrame, row_keys: list[str]) -> DataFrame:
     """``fresh`` with the ``last_updated`` of those ``stored`` rows that equal it in all other columns."""
-    content = F.to_json(F.struct(*(c for c in stored.columns if c != "last_updated")), {"ignoreNullFields": "false"})
+    text = F.to_json(F.struct(*(c for c in stored.columns if c != "last_updated")), {"ignoreNullFields": "false"})
+    content = F.sha2(text, 256)
     before = stored.select(*(F.col(k).alias(f"_{k}") for k in row_keys), content.alias("_was"), F.col("last_updated").alias("_since"))
     same = F.col("_is") == F.col("_was")
     for k in row_keys:
