@@ -36,7 +36,6 @@ from tagtrail.functions.web import (
     rating_class,
     trunc_toward_zero,
 )
-from tagtrail.session import shared_dir
 
 METRICS = ["LCP", "FID", "CLS", "TTFB", "FCP", "INP"]
 # Events that only feed the session labels of the summary.
@@ -133,18 +132,12 @@ def web_vitals_summary(events: DataFrame, per_user: bool = False, seconds: bool
     name = F.col("event_name")
     is_label = name.isin(LABEL_EVENTS)
 
-    # One aggregate over the rows. The session labels are derived from its
-    # (much smaller) output, which is stored so that the export is read once.
-    shared_dir(events.sparkSession)
-
     def largest(*reported: str) -> Column:
         """Columns of the largest report that has the first of them."""
         return F.max(F.when(F.col(reported[0]).isNotNull(), F.struct("value", "event_timestamp", *reported)))
 
     groups = rows.groupBy(*group_key).agg(
         F.max(F.when(is_label, 1).otherwise(0)).alias("_has_label_row"),
-        F.max((name == "first_visit").cast("int")).alias("_fv"),
-        F.max("engaged").alias("_eng"),
         F.min(F.when(~is_label, name)).alias("metric_name"),
         F.max("value").alias("metric_value"),
         F.max("event_timestamp").alias("_max_ts"),
@@ -177,9 +170,10 @@ def web_vitals_summary(events: DataFrame, per_user: bool = False, seconds: bool
             ]
         ],
     )
-    groups = groups.select("*", "_rated.metric_rating", "_aimed.debug_target", "_aimed.debug_target2").checkpoint()
-    labels = groups.groupBy(*session_key).agg(
-        F.max("_fv").alias("_first_visit"), F.max("_eng").alias("_engaged")
+    groups = groups.select("*", "_rated.metric_rating", "_aimed.debug_target", "_aimed.debug_target2")
+    # The labels need few columns, so reading these again moves far less than storing the wide instances would.
+    labels = rows.groupBy(*session_key).agg(
+        F.max((name == "first_visit").cast("int")).alias("_first_visit"), F.max("engaged").alias("_engaged")
     )
     joined = groups.where(
         (F.col("_has_label_row") == 0) & F.col("metric_name").isNotNull()

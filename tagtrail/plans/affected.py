@@ -106,6 +106,8 @@ def refresh_affected(
     stored, listed, keys = spark.table(name), spark.table(index), list(report.keys)
 
     counted, known = counted_shards(events), set(tables.partition_values(spark, index))
+    if not known:
+        tables.forget_half_load(spark, name, report.day)
     came = sorted((set(counted) - known) | (set(arrived) & set(counted)))
     moved = came + sorted(known - set(counted))
     if not moved:
@@ -113,6 +115,19 @@ def refresh_affected(
 
     found = events.where(F.col(SHARD).isin(came)).select(*(c.alias(k) for k, c in report.keys.items()), SHARD)
     found = found.distinct().checkpoint()
+    # A shard without any key still gets its place in the index.
+    seen = spark.createDataFrame([(s,) for s in came], f"{SHARD} string")
+    keys_by_shard = found.unionByName(seen, allowMissingColumns=True)
+
+    if not known and not tables.partition_values(spark, name):
+        # Nothing is stored that could be compared or has to stay.
+        rows = report.build(events.where(F.col(SHARD).isin(came))).dropna(subset=keys)
+        with tables.compiled_code(spark):
+            tables.load_first(rows, name, report.day, report.cluster_by)
+        tables.replace_partitions(spark, index, keys_by_shard, SHARD, moved)
+        filled = (None if v == tables.NO_DAY else v for v in tables.partition_values(spark, name))
+        return {"came": came, "went": [], "days": sorted(filled, key=str)}
+
     changed = listed.where(F.col(SHARD).isin(moved)).unionByName(found).select(*keys).dropna().distinct().checkpoint()
     others = listed.where(~F.col(SHARD).isin(moved)).join(changed, keys, "left_semi")
     shards = came + [r[0] for r in others.select(SHARD).distinct().collect()]
@@ -123,14 +138,13 @@ def refresh_affected(
     # To find the days of outdated rows, only their keys and days are read.
     old_days = _days(stored.select(*keys, report.day).join(changed, keys, "left_semi"), report.day)
     outdated = stored.where(tables.on_partitions(report.day, old_days)).join(changed, keys, "left_semi")
-    fresh = _keep_unchanged(rebuilt, outdated, report.row_keys).checkpoint()
+    with tables.compiled_code(spark):
+        fresh = _keep_unchanged(rebuilt, outdated, report.row_keys).checkpoint()
 
     days = sorted({*old_days, *_days(fresh, report.day)}, key=str)
     survivors = stored.where(tables.on_partitions(report.day, days)).join(changed, keys, "left_anti")
     tables.replace_partitions(spark, name, survivors.unionByName(fresh), report.day, days, report.cluster_by)
-    # A shard without any key still gets its place in the index.
-    seen = spark.createDataFrame([(s,) for s in came], f"{SHARD} string")
-    tables.replace_partitions(spark, index, found.unionByName(seen, allowMissingColumns=True), SHARD, moved)
+    tables.replace_partitions(spark, index, keys_by_shard, SHARD, moved)
     return {"came": came, "went": moved[len(came) :], "days": days}
 
 

@@ -85,6 +85,30 @@ def test_stopped_refresh_is_done_again(spark, monkeypatch):
     assert _same(spark, name, user_sessions(df))
 
 
+def test_first_load_writes_its_rows_once(spark, monkeypatch):
+    df, name, staged = frame(spark, [_view(1), _view(2, "b", 2)]), _name("sessions"), []
+    replace = tables.replace_partitions
+
+    def note(spark, table, *rest):
+        staged.append(table)
+        replace(spark, table, *rest)
+
+    monkeypatch.setattr(tables, "replace_partitions", note)
+    done = refresh_affected(spark, df, name, sessions_report())
+    assert staged == [f"{name}__keys"]
+    assert done == {"came": ["20240101", "20240102"], "went": [], "days": ["2024-01-01", "2024-01-02"]}
+    assert _same(spark, name, user_sessions(df))
+
+
+def test_first_load_that_stopped_is_done_again(spark):
+    df, name = frame(spark, [_view(1), _view(2, "b", 2)]), _name("sessions")
+    refresh_affected(spark, df.limit(0), name, sessions_report())
+    tables.load_first(user_sessions(frame(spark, [_view(5, "gone", 9)])), name, "session_date_pt")
+    tables.set_table_property(spark, name, tables.LOADING_KEY, "running")
+    refresh_affected(spark, df, name, sessions_report())
+    assert _same(spark, name, user_sessions(df))
+
+
 def _vital(day, session, metric, value, suffix=None):
     params = [("metric_id", metric), ("metric_value", float(value)), ("metric_rating", "good")]
     return event("LCP", f"2024-01-{day:02d}T12:00:00", user=f"u{session}", session=session, params=params, suffix=suffix)
