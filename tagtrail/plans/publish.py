@@ -78,9 +78,11 @@ def publish(spark: SparkSession, events: DataFrame, namespace: str, reports: Map
     shards = [r[0] for r in events.select("table_suffix").distinct().collect()]  # later ones wait for the next build
     fixed = events.where(F.col("table_suffix").isin(shards))
     for name, report in reports.items():
-        rows, table = report(fixed), _builds_table(namespace, name)
-        placed = rows.select("*", F.lit(build).alias("build"), _day(rows).alias("day"))
-        placed.hint("rebalance", "day").write.mode("append").partitionBy("build", "day").saveAsTable(table)
+        table = _builds_table(namespace, name)
+        with tables.compiled_code(spark):
+            rows = report(fixed)
+            placed = rows.select("*", F.lit(build).alias("build"), _day(rows).alias("day"))
+            placed.hint("rebalance", "day").write.mode("append").partitionBy("build", "day").saveAsTable(table)
         shown = ", ".join(f"`{c}`" for c in rows.columns)
         of_live = f"SELECT {shown} FROM {table} WHERE build = (SELECT build FROM {namespace}.live_build)"
         spark.sql(f"CREATE VIEW IF NOT EXISTS {namespace}.{name} AS {of_live}")

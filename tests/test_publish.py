@@ -50,6 +50,18 @@ def test_reports_go_live_together(spark):
     assert publish.fall_back(spark, namespace) == 4
 
 
+def test_reports_are_built_from_compiled_code(spark):
+    key, seen = "spark.sql.codegen.hugeMethodLimit", []
+    before = spark.conf.get(key)
+
+    def views(events):
+        seen.append(spark.conf.get(key))
+        return REPORTS["views"](events)
+
+    publish.publish(spark, _events(spark, 1), f"published_{uuid.uuid4().hex[:8]}", {"views": views})
+    assert (seen, spark.conf.get(key)) == (["8000"], before)
+
+
 def test_no_build_to_fall_back_to(spark):
     namespace = f"published_{uuid.uuid4().hex[:8]}"
     publish.publish(spark, _events(spark, 1), namespace, REPORTS)
